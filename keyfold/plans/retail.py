@@ -61,7 +61,8 @@ def running_rewards(purchases: DataFrame, width: int = ordered.DEFAULT_WIDTH) ->
     """Per customer, each purchase's points and the running total of points
     in arrival order (the purchase itself included)."""
     r = rewards(purchases.where(F.col("customer_id").isNotNull()))
-    return ordered.running_total(r, "customer_id", "points", "total_points", width=width)
+    return ordered.running_total(r, "customer_id", "points", "total_points", width=width).select(
+        "seq", "customer_id", "member", "purchase_total", "points", "total_points")
 
 
 def _coffee_and_electronics(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
