@@ -13,7 +13,7 @@ from keyfold import schemas
 from keyfold.functions import upper_text
 from keyfold.sources import decode
 from keyfold.sources.tables import read_table
-from keyfold.sources.topics import topic_from, topics_matching
+from keyfold.sources.topics import distinct_records, topic_from, topics_matching
 
 PURCHASE_TOPIC, TRADE_TOPIC, CLICK_TOPIC = "shop.purchases", "mkt.trades", "mkt.clicks"
 JSON_TOPICS = (PURCHASE_TOPIC, TRADE_TOPIC, CLICK_TOPIC)
@@ -48,21 +48,22 @@ def decode_clicks(records: DataFrame) -> DataFrame:
         "click_ts", decode.click_time("timestamp")).drop("timestamp")
 
 
+def classified_topics(records: DataFrame, topics: tuple[str, ...] = JSON_TOPICS) -> DataFrame:
+    """Distinct records of several JSON topics with their ``record_class``,
+    in one scan and one de-duplication."""
+    wanted = distinct_records(records.where(F.col("topic").isin(*topics)))
+    return decode.classify_by_topic(wanted, {t: schemas.PAYLOADS[t] for t in topics})
+
+
 def rejects(records: DataFrame, topics: tuple[str, ...] = JSON_TOPICS) -> DataFrame:
     """Records that cannot be decoded, raw payload kept as is."""
-    parts = [classified(records, t).where(F.col("record_class") == decode.REJECT) for t in topics]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("topic", "src_partition", "src_offset", "payload", "record_ts")
+    return (classified_topics(records, topics).where(F.col("record_class") == decode.REJECT)
+            .select("topic", "src_partition", "src_offset", "payload", "record_ts"))
 
 
 def class_counts(records: DataFrame, topics: tuple[str, ...] = JSON_TOPICS) -> DataFrame:
-    parts = [classified(records, t).select("topic", "record_class") for t in topics]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("topic").agg(
+    """Per topic, the number of decoded, rejected and deleted records."""
+    return classified_topics(records, topics).groupBy("topic").agg(
         F.count_if(F.col("record_class") == decode.DECODED).alias("decoded"),
         F.count_if(F.col("record_class") == decode.REJECT).alias("rejected"),
         F.count_if(F.col("record_class") == decode.DELETE).alias("deletes"))

@@ -465,9 +465,12 @@ def custom_aggregate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _add_trades(state: dict, rows) -> dict:
-    ok = rows["shares"].notna() & rows["share_price"].notna()
-    state["total_shares"] += int(rows["shares"].fillna(0).sum())
-    state["total_price"] += float((rows.loc[ok, "shares"] * rows.loc[ok, "share_price"]).sum())
+    import numpy as np
+    shares = rows["shares"].to_numpy(dtype="float64", na_value=np.nan)
+    prices = rows["share_price"].to_numpy(dtype="float64", na_value=np.nan)
+    both = ~np.isnan(shares) & ~np.isnan(prices)
+    state["total_shares"] += int(np.nansum(shares))
+    state["total_price"] += float((shares[both] * prices[both]).sum())
     return state
 
 

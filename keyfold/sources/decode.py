@@ -15,7 +15,7 @@ expressions evaluated in the JVM; no Python code touches a record.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,23 +52,43 @@ def _kind_ok(t: Column, kind: str) -> Column:
     return t.isNull() | (t == F.lit("VOID")) | fits
 
 
-def classify(records: DataFrame, fields: Sequence[Field], payload: str = "payload") -> DataFrame:
-    """Add ``_v`` (the parsed payload) and ``record_class``."""
-    parsed = records.withColumn("_v", F.expr(f"try_parse_json({payload})"))
-    top = F.expr("schema_of_variant(_v)")
-    ok = F.col("_v").isNotNull() & top.startswith("OBJECT")
+def fields_ok(fields: Sequence[Field], variant: str = "_v") -> Column:
+    """True when the parsed payload is one JSON object whose declared fields
+    all hold values of their declared JSON type (or are null or missing)."""
+    ok = F.col(variant).isNotNull() & F.expr(f"schema_of_variant({variant})").startswith("OBJECT")
     for json_name, _, kind, spark_type in fields:
-        ok = ok & _kind_ok(_json_type("_v", f"$.{json_name}"), kind)
+        ok = ok & _kind_ok(_json_type(variant, f"$.{json_name}"), kind)
         if kind == "object":
             for sub in spark_type.fields:
-                ok = ok & _kind_ok(_json_type("_v", f"$.{json_name}.{sub.name}"), "int")
+                ok = ok & _kind_ok(_json_type(variant, f"$.{json_name}.{sub.name}"), "int")
+    return F.coalesce(ok, F.lit(False))
+
+
+def _with_class(parsed: DataFrame, ok: Column, payload: str) -> DataFrame:
     return parsed.withColumn(
         "record_class",
         F.when(F.col(payload).isNull(), F.lit(DELETE))
-        .when(F.coalesce(ok, F.lit(False)), F.lit(DECODED))
+        .when(ok, F.lit(DECODED))
         .otherwise(F.lit(REJECT)))
 
 
+def classify(records: DataFrame, fields: Sequence[Field], payload: str = "payload") -> DataFrame:
+    """Add ``_v`` (the parsed payload) and ``record_class``."""
+    parsed = records.withColumn("_v", F.expr(f"try_parse_json({payload})"))
+    return _with_class(parsed, fields_ok(fields), payload)
+
+
+def classify_by_topic(records: DataFrame, payloads: Mapping[str, Sequence[Field]],
+                      payload: str = "payload") -> DataFrame:
+    """``classify`` for records of several topics in one pass, each topic
+    checked against its own declared fields."""
+    parsed = records.withColumn("_v", F.expr(f"try_parse_json({payload})"))
+    ok = F.lit(False)
+    for topic, fields in reversed(list(payloads.items())):
+        ok = F.when(F.col("topic") == F.lit(topic), fields_ok(fields)).otherwise(ok)
+    return _with_class(parsed, ok, payload)
+
+
 def field_value(json_name: str, spark_type, default=None) -> Column:
     type_name = spark_type.simpleString()
     value = F.expr(f"try_variant_get(_v, '$.{json_name}', '{type_name}')")
