@@ -65,7 +65,7 @@ def running_rewards(purchases: DataFrame, width: int = ordered.DEFAULT_WIDTH) ->
         "seq", "customer_id", "member", "purchase_total", "points", "total_points")
 
 
-def _coffee_and_electronics(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
+def coffee_and_electronics(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
     routed = with_route(purchases.where(F.col("customer_id").isNotNull()
                                         & F.col("purchase_date").isNotNull()))
     side = ["seq", "customer_id", "item_purchased", "price", "purchase_date"]
@@ -76,7 +76,7 @@ def _coffee_and_electronics(purchases: DataFrame) -> tuple[DataFrame, DataFrame]
     return coffee, electronics
 
 
-def _correlated(df: DataFrame) -> DataFrame:
+def correlated_record(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("c_seq").alias("coffee_seq"), F.col("e_seq").alias("electronics_seq"),
         F.coalesce("c_customer_id", "e_customer_id").alias("customer_id"),
@@ -89,24 +89,24 @@ def _correlated(df: DataFrame) -> DataFrame:
 def correlate(purchases: DataFrame, within_seconds: float = CORRELATION_WINDOW_SECONDS) -> DataFrame:
     """Every (coffee, electronics) pair of one customer at most ``within``
     apart, merged into one correlated purchase record."""
-    coffee, electronics = _coffee_and_electronics(purchases)
+    coffee, electronics = coffee_and_electronics(purchases)
     pairs = interval_join(coffee, electronics, "c_customer_id", "e_customer_id",
                           "c_purchase_date", "e_purchase_date", within_seconds)
-    return _correlated(pairs)
+    return correlated_record(pairs)
 
 
 def correlate_outer(purchases: DataFrame,
                     within_seconds: float = CORRELATION_WINDOW_SECONDS) -> DataFrame:
     """As ``correlate``, plus one row per coffee or electronics purchase that
     found no partner (its missing side null)."""
-    coffee, electronics = _coffee_and_electronics(purchases)
+    coffee, electronics = coffee_and_electronics(purchases)
     pairs = interval_join(coffee, electronics, "c_customer_id", "e_customer_id",
                           "c_purchase_date", "e_purchase_date", within_seconds).cache()
     lonely_coffee = coffee.join(pairs.select("c_seq").distinct(), "c_seq", "left_anti")
     lonely_electronics = electronics.join(pairs.select("e_seq").distinct(), "e_seq", "left_anti")
     both = (pairs.unionByName(lonely_coffee, allowMissingColumns=True)
             .unionByName(lonely_electronics, allowMissingColumns=True))
-    return _correlated(both)
+    return correlated_record(both)
 
 
 def route_beer_sales(orders: DataFrame, width: int = ordered.DEFAULT_WIDTH) -> DataFrame:
