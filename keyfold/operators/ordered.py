@@ -106,18 +106,20 @@ def with_trailing_rows(df: DataFrame, keys: str | Sequence[str], carry_cols: Seq
     keys = _keys(keys)
     cols = [order, *[c for c in carry_cols if c != order]]
     b = with_seq_bucket(df, order, width)
-    wb = Window.partitionBy(*keys, BUCKET)
-    # The last n rows of every bucket, and the bucket's row count.
+    # The last n rows of every bucket.  A bare row_number() <= n is planned as
+    # a window group limit, applied before the shuffle as well as after it.
     tails = (b.select(*keys, BUCKET, *cols)
-             .withColumn("_tr_desc", F.row_number().over(wb.orderBy(F.col(order).desc())))
-             .withColumn("_tr_cnt", F.count(F.lit(1)).over(wb))
+             .withColumn("_tr_desc", F.row_number().over(
+                 Window.partitionBy(*keys, BUCKET).orderBy(F.col(order).desc())))
              .where(F.col("_tr_desc") <= n))
+    counts = b.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_tr_cnt"))
     # Over the tails only (at most n rows per bucket): the last n rows up to
-    # and including each bucket, and the running count of rows.
+    # and including each bucket; then the running row count per key.
     wk = Window.partitionBy(*keys).orderBy(BUCKET, order)
     upto = (tails
             .withColumn("_tr_upto", F.collect_list(F.struct(*cols)).over(wk.rowsBetween(1 - n, 0)))
-            .where(F.col("_tr_desc") == 1))
+            .where(F.col("_tr_desc") == 1)
+            .join(counts, [*keys, BUCKET]))
     wkb = Window.partitionBy(*keys).orderBy(BUCKET)
     halos = (upto
              .withColumn("_tr_cum", F.sum("_tr_cnt").over(wkb.rowsBetween(Window.unboundedPreceding, 0)))
