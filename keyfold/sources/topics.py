@@ -14,6 +14,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from keyfold import schemas
 
@@ -68,3 +69,48 @@ def next_offsets(records: DataFrame) -> DataFrame:
     """Per (topic, partition), the offset a restarted reader continues from."""
     return records.groupBy("topic", "src_partition").agg(
         (F.max("src_offset") + 1).alias("next_offset"))
+
+
+def saved_offsets(spark: SparkSession, offsets_path: str, topic: str) -> dict[int, int]:
+    """Next offset per partition saved by earlier runs of ``read_new_records``."""
+    try:
+        rows = (spark.read.parquet(offsets_path).where(F.col("topic") == F.lit(topic))
+                .groupBy("src_partition").agg(F.max("next_offset").alias("next_offset")).collect())
+    except AnalysisException:
+        return {}
+    return {int(r.src_partition): int(r.next_offset) for r in rows}
+
+
+def read_new_records(spark: SparkSession, records: DataFrame, topic: str, offsets_path: str,
+                     handle) -> int:
+    """Pass the records of ``topic`` not read by earlier runs to ``handle``,
+    then save the next offset per partition, so a restart continues there.
+    Returns the number of records handled.  The saved offsets form one row per
+    (topic, partition) per run; only a handful of rows per partition, however
+    large the topic."""
+    start = saved_offsets(spark, offsets_path, topic)
+    batch = topic_from(records, topic, start or "earliest").cache()
+    n = batch.count()
+    if n:
+        handle(batch)
+        next_offsets(batch).coalesce(1).write.mode("append").parquet(offsets_path)
+    batch.unpersist()
+    return n
+
+
+def kafka_records(spark: SparkSession, bootstrap_servers: str, subscribe_pattern: str | None = None,
+                  topics: str | None = None, starting_offsets: str = "earliest",
+                  streaming: bool = True) -> DataFrame:
+    """Records of a Kafka cluster in the log-record layout (requires the
+    Spark Kafka connector on the classpath).  ``starting_offsets`` takes
+    ``earliest``, ``latest`` or Spark's JSON per-partition form."""
+    reader = spark.readStream if streaming else spark.read
+    reader = reader.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    reader = (reader.option("subscribePattern", subscribe_pattern) if subscribe_pattern
+              else reader.option("subscribe", topics))
+    raw = reader.option("startingOffsets", starting_offsets).load()
+    return raw.select("topic", F.col("partition").alias("src_partition"),
+                      F.col("offset").alias("src_offset"),
+                      F.col("key").cast("string").alias("record_key"),
+                      F.col("value").cast("string").alias("payload"),
+                      F.col("timestamp").alias("record_ts"))

@@ -136,3 +136,19 @@ def test_classify_is_column_only(spark):
     with contextlib.redirect_stdout(buf):
         decode.classify(recs, schemas.TRADE_PAYLOAD).explain()
     assert "Python" not in buf.getvalue()
+
+
+def test_topic_reader_resumes_after_saved_offsets(spark):
+    from keyfold.sources.topics import read_new_records
+    rows = [("mkt.trades", p, o, None, f"{p}-{o}", T) for p in range(2) for o in range(6)]
+    offsets = tempfile.mkdtemp(prefix="keyfold-offsets-") + "/offsets"
+    seen = []
+
+    def handle(batch):
+        seen.extend(r.payload for r in batch.collect())
+
+    first = records(spark, [r for r in rows if r[2] < 4] + [rows[0]])
+    assert read_new_records(spark, first, "mkt.trades", offsets, handle) == 8
+    assert read_new_records(spark, records(spark, rows), "mkt.trades", offsets, handle) == 4
+    assert read_new_records(spark, records(spark, rows), "mkt.trades", offsets, handle) == 0
+    assert sorted(seen) == sorted(r[4] for r in rows)
