@@ -12,3 +12,9 @@ Structured Streaming inputs.  Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+from pyspark import cloudpickle as _cloudpickle
+
+# User functions and stateful processors defined in this package are shipped
+# to the Python workers by value, so executors need not have it installed.
+_cloudpickle.register_pickle_by_value(__import__(__name__))

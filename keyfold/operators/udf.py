@@ -20,17 +20,10 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-import keyfold
-
-# Ship this library's functions to the Python workers by value, so that user
-# functions defined in it run on executors where the package is not installed.
-cloudpickle.register_pickle_by_value(keyfold)
-
 
 def map_values(df: DataFrame, keys: Sequence[str],
                fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:

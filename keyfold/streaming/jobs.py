@@ -19,7 +19,8 @@ from keyfold.plans.results import sector_counts
 from keyfold.sources.tables import stream_table
 from keyfold.sources.topics import stream_topics
 from keyfold.streaming.sinks import fan_out, write_once
-from keyfold.streaming.stateful import moving_stats_stream, running_points_stream
+from keyfold.streaming.stateful import (moving_stats_stream, performance_alerts_stream,
+                                        running_points_stream)
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
@@ -87,6 +88,17 @@ def start_moving_stats(spark: SparkSession, feeds: str, out: str, checkpoint: st
     return _start(moving_stats_stream(trades), checkpoint, trigger, batch_fn=_batches_to(out))
 
 
+def start_performance_alerts(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+                             delay: str = "1 hour", period_ms: int = 15_000, threshold_pct: float = 0.02,
+                             trigger: dict | None = None,
+                             files_per_batch: int | None = None) -> StreamingQuery:
+    """Per-symbol statistics kept in state across restarts; alerts written on
+    every 15-second tick the watermark passes."""
+    trades = stream_table(spark, feeds, "trades", files_per_batch)
+    alerts = performance_alerts_stream(trades, delay, period_ms, threshold_pct)
+    return _start(alerts, checkpoint, trigger, batch_fn=_batches_to(out))
+
+
 def start_sector_counts(spark: SparkSession, feeds: str, out: str, checkpoint: str,
                         trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
     """Sector counts in update mode; each batch's changed rows go to a

@@ -83,6 +83,106 @@ class MovingStats(StatefulProcessor):
         pass
 
 
+ALERT_OUTPUT = ("symbol string, tick_ts timestamp, last_seq long, current_price double, "
+                "current_volume int, price_differential double, share_differential double, "
+                "average_price double, average_volume double")
+_SNAPSHOT = ("seq long, price double, volume int, price_differential double, "
+             "share_differential double, average_price double, average_volume double")
+
+
+class PerformanceAlerts(StatefulProcessor):
+    """Per symbol: moving statistics per trade and alerts on event-time ticks.
+
+    Ticks are multiples of ``period_ms`` on the arrival time.  For every tick
+    in which the symbol received trades, the statistics of its latest trade
+    (greatest ``seq``) in that tick are kept as a pending snapshot, with a
+    timer at the tick.  When the watermark passes ticks, they are processed
+    in order up to the watermark: the state is the latest of the previous
+    state and the pending snapshots up to the tick, and every alerting state
+    is emitted at every tick, so idle symbols keep alerting.  A timer after
+    the watermark keeps an alerting symbol going.  Rows behind the watermark
+    are late and ignored.
+    """
+
+    def __init__(self, period_ms: int = 15_000, threshold_pct: float = 0.02, n: int = 20):
+        self.period_ms, self.threshold, self.n = period_ms, threshold_pct, n
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.window = handle.getValueState(
+            "window", "count long, prices array<double>, volumes array<double>")
+        self.pending = handle.getMapState("pending", "tick long", _SNAPSHOT)
+        self.current = handle.getValueState("current", _SNAPSHOT)
+        self.done = handle.getValueState("done", "tick long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        n, p = self.n, self.period_ms
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        if self.window.exists():
+            count, prices, volumes = self.window.get()
+            prices, volumes = list(prices), list(volumes)
+        else:
+            count, prices, volumes = 0, [], []
+        for seq, price, shares, arrival_us in zip(pdf["seq"].tolist(), pdf["share_price"].tolist(),
+                                                  pdf["shares"].tolist(), pdf["arrival_us"].tolist()):
+            count += 1
+            volume = float(shares)
+            before_p, before_v = prices[-n:], volumes[-n:]
+            prices, volumes = (prices + [price])[-n:], (volumes + [volume])[-n:]
+            snap = (int(seq), float(price), int(shares),
+                    _differential(price, before_p) if count > n else 0.0,
+                    _differential(volume, before_v) if count > n else 0.0,
+                    _mean(prices) if count >= n else None,
+                    _mean(volumes) if count >= n else None)
+            tick = (int(arrival_us) // (p * 1000) + 1) * p
+            held = self.pending.getValue((tick,)) if self.pending.containsKey((tick,)) else None
+            if held is None or held[0] < snap[0]:
+                self.pending.updateValue((tick,), snap)
+                self.handle.registerTimer(tick)
+        self.window.update((count, prices, volumes))
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        p = self.period_ms
+        watermark = timerValues.getCurrentWatermarkInMs()
+        last = max(expiredTimerInfo.getExpiryTimeInMs(), (watermark // p) * p)
+        done = self.done.get()[0] if self.done.exists() else None
+        if done is not None and done >= last:
+            return iter([])
+        ready = sorted((t, snap) for (t,), snap in self.pending.iterator() if t <= last)
+        state = self.current.get() if self.current.exists() else None
+        tick = ready[0][0] if done is None and ready else (done + p if done is not None else last)
+        out: list[tuple] = []
+        for t, snap in ready:
+            if state is not None and _alerts(state, self.threshold):
+                out.extend((tk, state) for tk in range(tick, t, p))
+            if state is None or snap[0] > state[0]:
+                state = snap
+            self.pending.removeKey((t,))
+            tick = max(tick, t)
+        if state is not None:
+            if _alerts(state, self.threshold):
+                out.extend((tk, state) for tk in range(tick, last + 1, p))
+                self.handle.registerTimer(last + p)
+            self.current.update(state)
+        self.done.update((last,))
+        if not out:
+            return iter([])
+        cols = ["last_seq", "current_price", "current_volume", "price_differential",
+                "share_differential", "average_price", "average_volume"]
+        frame = pd.DataFrame([s for _, s in out], columns=cols)
+        frame.insert(0, "tick_ts", pd.to_datetime([t for t, _ in out], unit="ms"))
+        frame.insert(0, "symbol", key[0])
+        return iter([frame])
+
+    def close(self) -> None:
+        pass
+
+
+def _alerts(state: tuple, threshold: float) -> bool:
+    return any(d is not None and d >= threshold for d in (state[3], state[4]))
+
+
 def _mean(xs: list[float]) -> float:
     total = 0.0
     for x in xs:
@@ -106,3 +206,15 @@ def moving_stats_stream(trades: DataFrame, n: int = 20) -> DataFrame:
     base = trades.where("symbol IS NOT NULL AND share_price IS NOT NULL AND shares IS NOT NULL").select(
         "symbol", "seq", "share_price", "shares")
     return base.groupBy("symbol").transformWithStateInPandas(MovingStats(n), STATS_OUTPUT, "Append", "None")
+
+
+def performance_alerts_stream(trades: DataFrame, delay: str = "1 hour", period_ms: int = 15_000,
+                              threshold_pct: float = 0.02) -> DataFrame:
+    """Alerts on a stream of trades; ticks follow the arrival-time watermark."""
+    from pyspark.sql import functions as F
+    base = (trades.where("symbol IS NOT NULL AND share_price IS NOT NULL AND shares IS NOT NULL")
+            .withWatermark("record_ts", delay)
+            .select("symbol", "seq", "share_price", "shares", "record_ts",
+                    F.unix_micros("record_ts").alias("arrival_us")))
+    return base.groupBy("symbol").transformWithStateInPandas(
+        PerformanceAlerts(period_ms, threshold_pct), ALERT_OUTPUT, "Append", "EventTime")

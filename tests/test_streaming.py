@@ -146,3 +146,16 @@ def test_tap_reports_counts(spark, feeds):
     total = read_table(spark, data_dir("sf0.001"), "trades").count()
     assert sum(counts) == total
     assert spark.read.parquet(out).count() == total
+
+
+def test_performance_alerts_on_event_time_ticks(spark):
+    feeds = chunked_feeds(spark, ["trades"], chunks=6)
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    run(jobs.start_performance_alerts(spark, feeds, out, ckpt, delay="2 days", trigger=AVAILABLE_NOW,
+                                      files_per_batch=1))
+    root = data_dir("sf0.001")
+    want = markets.performance_alerts(read_table(spark, root, "trades"))
+    got = spark.read.parquet(out).drop("batch_id") if _has_rows(spark, out) else None
+    assert got is not None and got.count() > 0
+    last = got.agg(F.max("tick_ts")).first()[0]
+    assert same_rows(got, want.where(F.col("tick_ts") <= F.lit(last)).select(*got.columns))
