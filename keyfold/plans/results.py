@@ -34,14 +34,15 @@ def key_bucket(col: str, n: int = RESULT_BUCKETS) -> F.Column:
 
 
 def write_results(trades: DataFrame, path: str, n: int = RESULT_BUCKETS) -> None:
-    """Store the three results as tables readable by key."""
+    """Store the three results as tables readable by key: the window and
+    session tables in one folder per key bucket, so a point query reads one
+    folder.  Each task writes its rows into the bucket folders itself."""
     sector_counts(trades).write.mode("overwrite").parquet(f"{path}/sector_counts")
-    (keyed_share_sums(trades).withColumn("key_bucket", key_bucket("symbol", n))
-     .repartition("key_bucket").write.mode("overwrite").partitionBy("key_bucket")
-     .parquet(f"{path}/share_sums"))
-    (account_sessions(trades).withColumn("key_bucket", key_bucket("customer_id", n))
-     .repartition("key_bucket").write.mode("overwrite").partitionBy("key_bucket")
-     .parquet(f"{path}/account_sessions"))
+    for name, df, key in (("share_sums", keyed_share_sums(trades), "symbol"),
+                          ("account_sessions", account_sessions(trades), "customer_id")):
+        (df.withColumn("key_bucket", key_bucket(key, n))
+         .sortWithinPartitions("key_bucket", key)
+         .write.mode("overwrite").partitionBy("key_bucket").parquet(f"{path}/{name}"))
 
 
 def window_range(share_sums: DataFrame, symbol: str, start: _dt.datetime, end: _dt.datetime,

@@ -194,8 +194,14 @@ def partition_purchases_by_customer(spark: SparkSession, root: str, n: int = 16)
         "seq", "customer_id", customer_bucket("customer_id", n).alias("bucket"))
 
 
-def write_partitioned_by_customer(purchases: DataFrame, path: str, n: int = 16) -> None:
-    """Write purchases so that a customer's rows share one bucket folder."""
+def write_partitioned_by_customer(purchases: DataFrame, path: str, n: int = 16,
+                                  max_records_per_file: int = 5_000_000) -> None:
+    """Write purchases so that a customer's rows share one bucket folder.
+
+    Every task writes its own rows into the bucket folders (sorted first, so
+    a task holds one open file at a time); no bucket is funnelled through a
+    single task, however large the feed."""
     (purchases.withColumn("bucket", customer_bucket("customer_id", n))
-     .repartition(n, "bucket")
-     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+     .sortWithinPartitions("bucket")
+     .write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
+     .partitionBy("bucket").parquet(path))
