@@ -125,3 +125,10 @@ def query_customer_sessions(spark: SparkSession, root: str, customer_id: str | N
     sessions = (spark.read.parquet(f"{results}/account_sessions") if results
                 else account_sessions(trades))
     return customer_sessions(sessions, customer_id)
+
+
+def sector_counts_from_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """All entries of a running sector-count query read from its checkpointed
+    state (every state partition, each key once), without stopping it."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key.sector").alias("sector"), F.col("value.count").alias("trade_count"))

@@ -230,3 +230,77 @@ def start_tap(spark: SparkSession, feeds: str, out: str, checkpoint: str, label:
     trades = stream_table(spark, feeds, "trades", files_per_batch)
     tapped = trades.observe(label, F.count(F.lit(1)).alias("rows"))
     return _start(tapped, checkpoint, trigger, batch_fn=_batches_to(out))
+
+
+def start_leaderboard(spark: SparkSession, feeds: str, out: str, checkpoint: str, k: int = 5,
+                      trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    """Top-k leaderboard per industry kept current as trades arrive.
+
+    Per-symbol totals run in update mode.  Each batch's changed totals replace
+    the symbols' earlier totals in a compacted snapshot (``<out>/volumes``, one
+    version per batch), which retracts a symbol's old contribution; only the
+    industries that a changed symbol belongs to are ranked again, and their
+    leaderboards are written to ``<out>/leaderboards``.  The per-symbol table
+    holds one row per symbol, whatever the number of trades.
+    """
+    from keyfold.operators.ranking import render_leaderboard, top_k
+    trades = stream_table(spark, feeds, "trades", files_per_batch)
+    totals = (trades.where(F.col("symbol").isNotNull()).groupBy("symbol")
+              .agg(F.min_by(F.struct("industry"), F.col("seq"))["industry"].alias("industry"),
+                   F.sum("shares").cast("long").alias("shares")))
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        previous = _latest_version(spark, f"{out}/volumes", batch_id)
+        snapshot = changed.select("symbol", "industry", "shares")
+        if previous is not None:
+            snapshot = previous.join(changed.select("symbol"), "symbol", "left_anti").unionByName(snapshot)
+        write_once(snapshot, f"{out}/volumes", batch_id)
+        current = spark.read.parquet(f"{out}/volumes/batch_id={batch_id}")
+        touched = changed.where(F.col("industry").isNotNull()).select("industry").distinct()
+        ranked = top_k(current.join(touched, "industry", "left_semi"), "industry",
+                       [F.col("shares").desc_nulls_last(), F.col("symbol")], k)
+        write_once(render_leaderboard(ranked, "industry", "rank", "symbol", "shares"),
+                   f"{out}/leaderboards", batch_id)
+
+    return _start(totals, checkpoint, trigger, mode="update", batch_fn=publish)
+
+
+def _latest_version(spark: SparkSession, path: str, before: int) -> DataFrame | None:
+    """The newest committed snapshot version older than batch ``before``."""
+    from keyfold.streaming.sinks import is_committed
+    for b in range(before - 1, -1, -1):
+        if is_committed(spark, f"{path}/batch_id={b}"):
+            return spark.read.parquet(f"{path}/batch_id={b}")
+    return None
+
+
+def start_performance_snapshot(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+                               trigger: dict | None = None,
+                               files_per_batch: int | None = None) -> StreamingQuery:
+    """Moving statistics kept in state; each batch writes the latest row of
+    every symbol it touched to a changelog, read as the current snapshot with
+    ``sinks.read_latest(spark, out, "symbol")``."""
+    stats = moving_stats_stream(stream_table(spark, feeds, "trades", files_per_batch))
+
+    def latest(batch: DataFrame, batch_id: int) -> None:
+        cols = [c for c in batch.columns if c != "symbol"]
+        snap = (batch.groupBy("symbol").agg(F.max_by(F.struct(*cols), F.col("seq")).alias("_l"),
+                                            F.count(F.lit(1)).alias("_n"))
+                .select("symbol", "_l.*"))
+        write_once(snap, out, batch_id)
+
+    return _start(stats, checkpoint, trigger, batch_fn=latest)
+
+
+def start_performance_alerts_clock(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+                                   period_ms: int = 10_000, threshold_pct: float = 0.02,
+                                   delay: str = "0 seconds",
+                                   files_per_batch: int | None = None) -> StreamingQuery:
+    """Alerts on the wall clock: trades are stamped with the time they are
+    taken in, and the ticks follow that clock (every 10 s at 0.02 %, or pass
+    ``period_ms=5000, threshold_pct=0.05``)."""
+    trades = markets.stamp_processing_time(stream_table(spark, feeds, "trades", files_per_batch))
+    alerts = performance_alerts_stream(trades.withColumn("record_ts", F.col("processed_ts")), delay,
+                                       period_ms, threshold_pct)
+    return _start(alerts, checkpoint, {"processingTime": f"{period_ms // 1000} seconds"},
+                  batch_fn=_batches_to(out))

@@ -159,3 +159,37 @@ def test_performance_alerts_on_event_time_ticks(spark):
     assert got is not None and got.count() > 0
     last = got.agg(F.max("tick_ts")).first()[0]
     assert same_rows(got, want.where(F.col("tick_ts") <= F.lit(last)).select(*got.columns))
+
+
+def test_leaderboard_stream_retracts_old_totals(spark, feeds):
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    run(jobs.start_leaderboard(spark, feeds, out, ckpt, trigger=AVAILABLE_NOW, files_per_batch=1))
+    boards = spark.read.parquet(f"{out}/leaderboards")
+    latest = read_latest(spark, f"{out}/leaderboards", "industry")
+    want = markets.market_top_volume_leaderboard(spark, data_dir("sf0.001"))
+    assert boards.select("batch_id").distinct().count() == 4
+    assert same_rows(latest, want)
+
+
+def test_snapshot_stream_and_state_reader(spark, feeds):
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    run(jobs.start_performance_snapshot(spark, feeds, out, ckpt, AVAILABLE_NOW, files_per_batch=1))
+    snap = read_latest(spark, out, "symbol")
+    want = markets.moving_stats(read_table(spark, data_dir("sf0.001"), "trades"))
+    want = want.groupBy("symbol").agg(F.max("seq").alias("seq"))
+    assert same_rows(snap.select("symbol", "seq"), want)
+    counts_out, counts_ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    run(jobs.start_sector_counts(spark, feeds, counts_out, counts_ckpt, AVAILABLE_NOW, files_per_batch=2))
+    from keyfold.plans.results import sector_counts_from_state
+    got = sector_counts_from_state(spark, counts_ckpt)
+    assert same_rows(got, sector_counts(read_table(spark, data_dir("sf0.001"), "trades")))
+
+
+def test_clock_alerts_run(spark, feeds):
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    q = jobs.start_performance_alerts_clock(spark, feeds, out, ckpt, period_ms=1000, files_per_batch=2)
+    q.processAllAvailable()
+    time.sleep(2.5)
+    q.processAllAvailable()
+    q.stop()
+    assert q.exception() is None
