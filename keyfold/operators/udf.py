@@ -68,16 +68,26 @@ def fold_per_key(df: DataFrame, keys: Sequence[str], initial: Callable[[], dict]
 
     partials = df.mapInPandas(fold_partition, partial_schema)
     done = finish or (lambda s: s)
+    out_columns = [f.strip().split(" ")[0] for f in schema.split(",")]
 
-    def merge_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        state = initial()
-        for s in pdf["_state"]:
-            state = merge(state, json.loads(s))
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(done(state))
-        return pd.DataFrame([row])
-
-    return partials.groupBy(*keys).applyInPandas(merge_key, schema)
+    def merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A key's partial states all land in one shuffle partition; there are
+        # at most as many per key as the input had partitions.
+        states: dict[tuple, dict] = {}
+        for pdf in batches:
+            keys_seen = pdf[keys].itertuples(index=False, name=None)
+            for key, raw in zip(keys_seen, pdf["_state"].tolist()):
+                key = tuple(None if pd.isna(k) else k for k in key)
+                part = json.loads(raw)
+                states[key] = merge(states[key], part) if key in states else merge(initial(), part)
+        rows = []
+        for key, state in states.items():
+            row = dict(zip(keys, key))
+            row.update(done(state))
+            rows.append(row)
+        yield pd.DataFrame(rows, columns=out_columns)
+
+    return partials.repartition(*keys).mapInPandas(merge_partition, schema)
 
 
 def stateful_per_key(df: DataFrame, key: str, order: str,
