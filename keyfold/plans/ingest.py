@@ -186,7 +186,9 @@ def topic_ingest_to_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sql_tumbling_share_sum(spark: SparkSession, root: str) -> DataFrame:
-    trade_stream_view(spark, read_table(spark, root, "topic_records"))
+    """Registers the trade topic as a typed stream view and as a table view
+    keyed by symbol, then sums shares per symbol in 10-second windows."""
+    trade_table_view(spark, read_table(spark, root, "topic_records"))
     return spark.sql(TUMBLING_SHARE_SUM_STATEMENT)
 
 
@@ -229,3 +231,38 @@ def append_trades_to_db(spark: SparkSession, root: str) -> DataFrame:
     base = table.agg(F.max("txn_id")).first()[0] or 0
     return rows_for_table(read_table(spark, root, "trades"), int(base))
 
+
+
+# --- database ingest and append runs ------------------------------------------------------
+
+def ingest_trade_rows(spark: SparkSession, source: DataFrame, topic_path: str, marks_path: str,
+                      run_id: str) -> int:
+    """One incremental run over the operational trades table: rows above the
+    saved id mark are reshaped into keyed trades and appended to the keyed
+    trades topic (a Parquet folder); the mark is saved only after the write.
+    Returns the number of rows ingested (0 when nothing is new)."""
+    from keyfold.sources.incremental import ingest_new_rows
+
+    def write(batch: DataFrame) -> None:
+        reshape_rows(batch).write.mode("append").parquet(topic_path)
+
+    return ingest_new_rows(spark, source, "txn_id", marks_path, write, run_id)
+
+
+def ingested_totals(spark: SparkSession, topic_path: str) -> DataFrame:
+    """Total shares per symbol over everything ingested so far."""
+    return totals_by_symbol(spark.read.parquet(topic_path))
+
+
+def append_trades(spark: SparkSession, trades: DataFrame, table_path: str, batch_id: str) -> bool:
+    """Append trades to the operational table (a Parquet table) as batch
+    ``batch_id``, with identities above the table's current largest id; a
+    retried batch is not appended twice.  Returns True if rows were added."""
+    from pyspark.sql.utils import AnalysisException
+
+    from keyfold.sources.incremental import append_once
+    try:
+        base = spark.read.parquet(table_path).agg(F.max("txn_id")).first()[0] or 0
+    except AnalysisException:
+        base = 0
+    return append_once(rows_for_table(trades, int(base)), table_path, batch_id)

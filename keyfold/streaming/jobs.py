@@ -304,3 +304,63 @@ def start_performance_alerts_clock(spark: SparkSession, feeds: str, out: str, ch
                                        period_ms, threshold_pct)
     return _start(alerts, checkpoint, {"processingTime": f"{period_ms // 1000} seconds"},
                   batch_fn=_batches_to(out))
+
+
+def start_ticker(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+                 trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    """Ticker updates published twice: every update unchanged to
+    ``<out>/stream``, and the table's changes to ``<out>/table_changes`` --
+    per batch (commit interval) only the last update per symbol, deletes
+    included; ``sinks.read_latest`` on it, minus deletes, is the table."""
+    updates = stream_table(spark, feeds, "ticker_updates", files_per_batch)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_once(batch, f"{out}/stream", batch_id)
+            changes = (batch.where(F.col("symbol").isNotNull()).groupBy("symbol")
+                       .agg(F.max_by(F.struct("seq", "price", "record_ts"), F.col("seq")).alias("_l"))
+                       .select("symbol", "_l.*"))
+            write_once(changes, f"{out}/table_changes", batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(updates, checkpoint, trigger, batch_fn=publish)
+
+
+def start_latest_table(spark: SparkSession, feeds: str, feed: str, key: str, columns: list[str],
+                       out: str, checkpoint: str, trigger: dict | None = None,
+                       files_per_batch: int | None = None) -> StreamingQuery:
+    """A changelog feed kept as a latest-value table: each batch writes the
+    changed keys' latest rows (by ``seq``) to ``out``; ``sinks.read_latest``
+    gives the current table (drop rows whose value is null: deletes)."""
+    changes = stream_table(spark, feeds, feed, files_per_batch).where(F.col(key).isNotNull())
+    latest = (changes.groupBy(key)
+              .agg(F.max_by(F.struct(*columns), F.col("seq")).alias("_l"))
+              .select(key, "_l.*"))
+    return _start(latest, checkpoint, trigger, mode="update", batch_fn=_batches_to(out))
+
+
+def start_topic_ingest(spark: SparkSession, topics_path: str, out: str, checkpoint: str,
+                       delay: str = "1 day", trigger: dict | None = None) -> StreamingQuery:
+    """Raw log records to typed purchase, trade and click tables plus a
+    quarantine table.  Copies of a record (same topic, partition, offset) are
+    dropped across batches while within ``delay`` of the watermark; the
+    checkpoint makes a restart continue after the committed records."""
+    from keyfold.plans import ingest as plans_ingest
+    records = (stream_topics(spark, topics_path, "|".join(
+        t.replace(".", "\\.") for t in plans_ingest.JSON_TOPICS))
+        .withWatermark("record_ts", delay)
+        .dropDuplicatesWithinWatermark(["topic", "src_partition", "src_offset"]))
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_once(plans_ingest.decode_purchases(batch), f"{out}/purchases", batch_id)
+            write_once(plans_ingest.decode_trades(batch), f"{out}/trades", batch_id)
+            write_once(plans_ingest.decode_clicks(batch), f"{out}/click_events", batch_id)
+            write_once(plans_ingest.rejects(batch), f"{out}/quarantine", batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(records, checkpoint, trigger, batch_fn=route)

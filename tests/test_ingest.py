@@ -152,3 +152,24 @@ def test_topic_reader_resumes_after_saved_offsets(spark):
     assert read_new_records(spark, records(spark, rows), "mkt.trades", offsets, handle) == 4
     assert read_new_records(spark, records(spark, rows), "mkt.trades", offsets, handle) == 0
     assert sorted(seen) == sorted(r[4] for r in rows)
+
+
+def test_database_ingest_runs_and_appends(spark):
+    root = data_dir("sf0.001")
+    rows = ingest.read_table(spark, root, "trade_rows")
+    work = tempfile.mkdtemp(prefix="keyfold-db-")
+    half = rows.where(F.col("txn_id") <= rows.agg(F.percentile_approx("txn_id", 0.5)).first()[0])
+    assert ingest.ingest_trade_rows(spark, half, f"{work}/topic", f"{work}/marks", "a") > 0
+    ingest.ingest_trade_rows(spark, rows, f"{work}/topic", f"{work}/marks", "b")
+    assert ingest.ingest_trade_rows(spark, rows, f"{work}/topic", f"{work}/marks", "c") == 0
+    want = ingest.db_trade_ingest_totals(spark, root)
+    got = ingest.ingested_totals(spark, f"{work}/topic")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    trades = ingest.read_table(spark, root, "trades")
+    table = f"{work}/table"
+    assert ingest.append_trades(spark, trades, table, "1") is True
+    first_max = spark.read.parquet(table).agg(F.max("txn_id")).first()[0]
+    assert ingest.append_trades(spark, trades, table, "1") is False
+    assert ingest.append_trades(spark, trades.limit(10), table, "2") is True
+    second = spark.read.parquet(table).where(F.col("batch_id") == 2)
+    assert second.agg(F.min("txn_id")).first()[0] > first_max

@@ -36,6 +36,13 @@ def same_rows(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def same_collected(a, b):
+    """Multiset equality on the driver, for small frames whose plans
+    ``exceptAll`` cannot handle."""
+    from collections import Counter
+    return Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
+
+
 @pytest.fixture(scope="module")
 def feeds(spark):
     return chunked_feeds(spark, ["trades", "purchases", "click_events"])
@@ -193,3 +200,46 @@ def test_clock_alerts_run(spark, feeds):
     q.processAllAvailable()
     q.stop()
     assert q.exception() is None
+
+
+def test_ticker_stream_and_table(spark):
+    feeds = chunked_feeds(spark, ["ticker_updates"], chunks=3)
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    run(jobs.start_ticker(spark, feeds, out, ckpt, AVAILABLE_NOW, files_per_batch=1))
+    root = data_dir("sf0.001")
+    updates = read_table(spark, root, "ticker_updates")
+    assert same_rows(spark.read.parquet(f"{out}/stream").drop("batch_id"), updates)
+    table = read_latest(spark, f"{out}/table_changes", "symbol").where(F.col("price").isNotNull())
+    want = markets.ticker_table(updates).select("symbol", "price", F.col("last_seq").alias("seq"))
+    assert same_rows(table.select("symbol", "price", "seq"), want)
+    per_batch = spark.read.parquet(f"{out}/table_changes").groupBy("batch_id", "symbol").count()
+    assert per_batch.where("count > 1").count() == 0
+
+
+def test_latest_table_stream(spark):
+    feeds = chunked_feeds(spark, ["customer_names"], chunks=3)
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    run(jobs.start_latest_table(spark, feeds, "customer_names", "customer_id",
+                                ["customer_name", "seq", "record_ts"], out, ckpt, AVAILABLE_NOW,
+                                files_per_batch=1))
+    got = read_latest(spark, out, "customer_id").where(F.col("customer_name").isNotNull())
+    want = markets.latest_customer_names(spark, data_dir("sf0.001"))
+    assert same_rows(got.select(*want.columns), want)
+
+
+def test_topic_ingest_stream_drops_copies(spark):
+    from keyfold.plans import ingest
+    root = data_dir("odd")
+    records = read_table(spark, root, "topic_records")
+    topics = tempfile.mkdtemp(prefix="keyfold-topics-")
+    for lo, hi in ((0, 40), (40, 10**9)):
+        part = records.where((F.col("src_offset") >= lo) & (F.col("src_offset") < hi))
+        part.write.mode("append").partitionBy("topic").parquet(topics)
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    run(jobs.start_topic_ingest(spark, topics, out, ckpt, trigger=AVAILABLE_NOW))
+    for name, want in (("purchases", ingest.decode_purchases(records)),
+                       ("trades", ingest.decode_trades(records)),
+                       ("click_events", ingest.decode_clicks(records)),
+                       ("quarantine", ingest.rejects(records))):
+        got = spark.read.parquet(f"{out}/{name}").drop("batch_id")
+        assert same_collected(got.select(*want.columns), want), name
