@@ -50,13 +50,13 @@ def window_range(share_sums: DataFrame, symbol: str, start: _dt.datetime, end: _
     """One key's windows with ``start <= window_start <= end``."""
     out = share_sums
     if "key_bucket" in share_sums.columns:
-        out = out.where(F.col("key_bucket") == key_bucket_of(symbol, n, share_sums))
+        out = out.where(F.col("key_bucket") == key_bucket_of(symbol, n))
     return (out.where((F.col("symbol") == F.lit(symbol))
                       & F.col("window_start").between(F.lit(start), F.lit(end)))
             .select("symbol", "window_start", "total_shares"))
 
 
-def key_bucket_of(value: str, n: int, df: DataFrame) -> F.Column:
+def key_bucket_of(value: str, n: int = RESULT_BUCKETS) -> F.Column:
     """Bucket of a literal key, evaluated by Spark so it matches ``key_bucket``."""
     return F.pmod(F.xxhash64(F.lit(value)), F.lit(n)).cast("int")
 
@@ -65,7 +65,7 @@ def customer_sessions(sessions: DataFrame, customer_id: str, n: int = RESULT_BUC
     """One account's sessions with New York local start and end times."""
     out = sessions
     if "key_bucket" in sessions.columns:
-        out = out.where(F.col("key_bucket") == key_bucket_of(customer_id, n, sessions))
+        out = out.where(F.col("key_bucket") == key_bucket_of(customer_id, n))
     return (out.where(F.col("customer_id") == F.lit(customer_id))
             .select("session_start", "session_end",
                     local_time_text("session_start", pattern="HH:mm:ss").alias("local_start"),

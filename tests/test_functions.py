@@ -15,6 +15,7 @@ def one_col(spark, values, expr, dtype="string"):
 
 
 def test_mask_card(spark):
+    # Made-up card numbers for the test.
     cards = ["1111-2222-3333-4444", "1-2-3-4-5", "1-2-3", "1-2-3-", None, "1111 2222 3333 4444",
              "1111-2222-3333-4444---", "", "1--3-4", "xxxx-xxxx-xxxx-4444"]
     assert one_col(spark, cards, mask_card) == [
