@@ -234,14 +234,18 @@ def start_tap(spark: SparkSession, feeds: str, out: str, checkpoint: str, label:
 
 def start_leaderboard(spark: SparkSession, feeds: str, out: str, checkpoint: str, k: int = 5,
                       trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-    """Top-k leaderboard per industry kept current as trades arrive.
+    """Per-symbol volumes regrouped by industry and ranked, kept current as
+    trades arrive.
 
     Per-symbol totals run in update mode.  Each batch's changed totals replace
     the symbols' earlier totals in a compacted snapshot (``<out>/volumes``, one
-    version per batch), which retracts a symbol's old contribution; only the
-    industries that a changed symbol belongs to are ranked again, and their
-    leaderboards are written to ``<out>/leaderboards``.  The per-symbol table
-    holds one row per symbol, whatever the number of trades.
+    version per batch), which retracts a symbol's old contribution.  Only the
+    industries touched by the batch -- a changed symbol's new industry and,
+    should its first trade have changed, its old one -- are recomputed, and
+    written per batch to ``<out>/ranked`` (top-k rows), ``<out>/leaderboards``
+    and ``<out>/industry_totals`` (an industry left empty is written with a
+    null leaderboard and zero symbols).  The snapshot holds one row per symbol,
+    whatever the number of trades.
     """
     from keyfold.operators.ranking import render_leaderboard, top_k
     trades = stream_table(spark, feeds, "trades", files_per_batch)
@@ -250,17 +254,29 @@ def start_leaderboard(spark: SparkSession, feeds: str, out: str, checkpoint: str
                    F.sum("shares").cast("long").alias("shares")))
 
     def publish(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.select("symbol", "industry", "shares")
         previous = _latest_version(spark, f"{out}/volumes", batch_id)
-        snapshot = changed.select("symbol", "industry", "shares")
+        snapshot, touched = changed, changed.select("industry")
         if previous is not None:
-            snapshot = previous.join(changed.select("symbol"), "symbol", "left_anti").unionByName(snapshot)
+            snapshot = previous.join(changed.select("symbol"), "symbol", "left_anti").unionByName(changed)
+            touched = touched.unionByName(
+                previous.join(changed.select("symbol"), "symbol", "left_semi").select("industry"))
         write_once(snapshot, f"{out}/volumes", batch_id)
-        current = spark.read.parquet(f"{out}/volumes/batch_id={batch_id}")
-        touched = changed.where(F.col("industry").isNotNull()).select("industry").distinct()
-        ranked = top_k(current.join(touched, "industry", "left_semi"), "industry",
-                       [F.col("shares").desc_nulls_last(), F.col("symbol")], k)
-        write_once(render_leaderboard(ranked, "industry", "rank", "symbol", "shares"),
-                   f"{out}/leaderboards", batch_id)
+        current = spark.read.parquet(f"{out}/volumes/batch_id={batch_id}").drop("batch_id")
+        touched = touched.where(F.col("industry").isNotNull()).distinct()
+        members = current.join(touched, "industry", "left_semi").cache()
+        ranked = top_k(members, "industry", [F.col("shares").desc_nulls_last(), F.col("symbol")], k)
+        write_once(ranked.select("industry", "rank", "symbol", "shares"), f"{out}/ranked", batch_id)
+        # A touched industry left without members is written as a delete
+        # (null leaderboard, zero symbols), so readers of the latest rows drop it.
+        boards = render_leaderboard(ranked, "industry", "rank", "symbol", "shares")
+        write_once(touched.join(boards, "industry", "left"), f"{out}/leaderboards", batch_id)
+        regrouped = members.groupBy("industry").agg(
+            F.count("symbol").alias("symbol_count"), F.sum("shares").cast("long").alias("total_shares"))
+        regrouped = touched.join(regrouped, "industry", "left").select(
+            "industry", F.coalesce("symbol_count", F.lit(0)).alias("symbol_count"), "total_shares")
+        write_once(regrouped, f"{out}/industry_totals", batch_id)
+        members.unpersist()
 
     return _start(totals, checkpoint, trigger, mode="update", batch_fn=publish)
 

@@ -172,10 +172,12 @@ def test_leaderboard_stream_retracts_old_totals(spark, feeds):
     out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
     run(jobs.start_leaderboard(spark, feeds, out, ckpt, trigger=AVAILABLE_NOW, files_per_batch=1))
     boards = spark.read.parquet(f"{out}/leaderboards")
-    latest = read_latest(spark, f"{out}/leaderboards", "industry")
+    latest = read_latest(spark, f"{out}/leaderboards", "industry").where(F.col("leaderboard").isNotNull())
     want = markets.market_top_volume_leaderboard(spark, data_dir("sf0.001"))
     assert boards.select("batch_id").distinct().count() == 4
     assert same_rows(latest, want)
+    regrouped = read_latest(spark, f"{out}/industry_totals", "industry").where(F.col("symbol_count") > 0)
+    assert same_rows(regrouped, markets.industry_volume_regroup(spark, data_dir("sf0.001")))
 
 
 def test_snapshot_stream_and_state_reader(spark, feeds):
