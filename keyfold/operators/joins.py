@@ -63,8 +63,8 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: Column | st
     row with the same ``by`` and the greatest ``(right_time, right_order)``
     such that ``right_time <= left_time``; null if none or if ``by`` is null.
 
-    The left frame must not contain columns named like ``by`` plus the
-    ``values``... except ``by`` itself, which is the shared key.
+    Only ``by`` is shared between the two frames; the right row's values
+    come back inside ``out``, so left columns never clash with them.
     """
     lt = F.col(left_time) if isinstance(left_time, str) else left_time
     bw = F.lit(_micros(bucket_seconds))

@@ -131,11 +131,12 @@ def windowed_trade_counts(trades: DataFrame, size: str = COUNT_WINDOW,
 
 
 def keyed_share_sums(trades: DataFrame, size: str = SHARE_SUM_WINDOW) -> DataFrame:
-    """Shares per message key in tumbling windows of arrival time."""
-    keyed = trades.where(F.col("record_key").isNotNull()).withColumnRenamed("symbol", "_payload_symbol")
-    out = window_aggregate(keyed.withColumnRenamed("record_key", "symbol"), ["symbol"], "record_ts",
-                           size, {"total_shares": F.coalesce(F.sum("shares"), F.lit(0)).cast("long")})
-    return out
+    """Shares per message key in tumbling windows of arrival time; the key
+    is reported as ``symbol``."""
+    keyed = trades.where(F.col("record_key").isNotNull()).select(
+        F.col("record_key").alias("symbol"), "shares", "record_ts")
+    return window_aggregate(keyed, ["symbol"], "record_ts", size,
+                            {"total_shares": F.coalesce(F.sum("shares"), F.lit(0)).cast("long")})
 
 
 # --- enrichment -----------------------------------------------------------------------------
@@ -514,15 +515,12 @@ def map_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _price_and_mask(values):
+    """The user function of ``map_values``: card mask and amount, on a
+    pandas batch of values."""
+    import numpy as np
     import pandas as pd
     cards = values["credit_card_number"]
-
-    def mask(c):
-        if c is None or (isinstance(c, float) and pd.isna(c)):
-            return None
-        parts = c.rstrip("-").split("-")
-        return "xxxx" if len(parts) < 4 else "xxxx-xxxx-xxxx-" + parts[3]
-
-    return pd.DataFrame({"masked_card": cards.map(mask),
+    parts = cards.str.replace(r"-+$", "", regex=True).str.split("-")
+    masked = np.where(parts.str.len() < 4, "xxxx", "xxxx-xxxx-xxxx-" + parts.str[3].fillna(""))
+    return pd.DataFrame({"masked_card": pd.Series(masked, dtype=object).where(cards.notna(), None),
                          "amount": values["price"] * values["quantity"]})
-
