@@ -6,9 +6,10 @@
   side copied into the neighbouring buckets) keeps the work per join key to
   the rows of three buckets, and lets AQE split a skewed key.
 * ``asof_join`` gives each left row the right row of its key that was current
-  at the left row's time.  Rows are bucketed by time; within a (key, bucket) a
-  window picks the latest right row, and the value carried in from earlier
-  buckets comes from a per-bucket summary, so no task ever holds a whole key.
+  at the left row's time.  The right rows become validity intervals, cut at
+  time-bucket edges, and the left rows are equi-joined to them on (key,
+  bucket) with a range condition: no window runs over the left side, and a
+  skewed (key, bucket) can be split by AQE.
 * ``lookup_join`` adds columns from a lookup table.  The table is broadcast
   only after its row count is checked against a bound; beyond the bound a
   shuffle join is planned instead.
@@ -65,40 +66,48 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: Column | st
 
     Only ``by`` is shared between the two frames; the right row's values
     come back inside ``out``, so left columns never clash with them.
+
+    Each right row is valid from its time until the next right row of its
+    key.  These validity intervals are built from the right side alone
+    (windows per key and time bucket, plus a per-bucket summary to link
+    buckets), cut at bucket edges, and equi-joined to the left rows on
+    (key, bucket) with a range condition.  No window ever runs over the left
+    side, a left row matches at most one interval, and the join is broadcast
+    or skew-split by AQE as sizes dictate.
     """
     lt = F.col(left_time) if isinstance(left_time, str) else left_time
-    bw = F.lit(_micros(bucket_seconds))
-    payload = F.struct(*[F.col(v) for v in values])
-    lrows = (left.withColumn("_aj_t", lt)
-             .withColumn("_aj_b", F.floor(F.unix_micros("_aj_t") / bw).cast("long"))
-             .withColumn("_aj_side", F.lit(1)))
-    rrows = (right.where(F.col(by).isNotNull() & F.col(right_time).isNotNull())
-             .select(F.col(by), F.col(right_time).alias("_aj_t"), F.col(right_order).alias("_aj_o"),
-                     payload.alias("_aj_v"))
-             .withColumn("_aj_b", F.floor(F.unix_micros("_aj_t") / bw).cast("long"))
-             .withColumn("_aj_side", F.lit(0)))
-    # Latest right row per (key, bucket), then carried forward over buckets.
-    last_in_bucket = rrows.groupBy(by, "_aj_b").agg(
-        F.max_by(F.struct(F.lit(True).alias("_present"), F.col("_aj_v").alias("v")),
-                 F.struct("_aj_t", "_aj_o")).alias("_aj_last"))
-    left_buckets = lrows.where(F.col(by).isNotNull() & F.col("_aj_t").isNotNull()).select(
-        by, "_aj_b").distinct()
-    wb = Window.partitionBy(by).orderBy("_aj_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (left_buckets.join(last_in_bucket, [by, "_aj_b"], "full")
-             .select(by, "_aj_b", F.last("_aj_last", ignorenulls=True).over(wb).alias("_aj_carry")))
-    # Within a (key, bucket): right rows sort before left rows of equal time.
-    both = lrows.unionByName(rrows, allowMissingColumns=True)
-    w = (Window.partitionBy(by, "_aj_b").orderBy("_aj_t", "_aj_side", "_aj_o")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    found = F.last(F.when(F.col("_aj_side") == 0,
-                          F.struct(F.lit(True).alias("_present"), F.col("_aj_v").alias("v"))),
-                   ignorenulls=True).over(w)
-    scanned = both.withColumn("_aj_in", found).where(F.col("_aj_side") == 1)
-    joined = scanned.join(carry, [by, "_aj_b"], "left")
-    chosen = F.coalesce(F.col("_aj_in"), F.col("_aj_carry"))
-    result = F.when(F.col(by).isNotNull() & F.col("_aj_t").isNotNull(), chosen["v"])
-    return (joined.withColumn(out, result)
-            .drop("_aj_t", "_aj_b", "_aj_side", "_aj_o", "_aj_v", "_aj_in", "_aj_carry"))
+    bw = _micros(bucket_seconds)
+    lrows = left.withColumn("_aj_t", F.unix_micros(lt))
+    hi = lrows.agg(F.max("_aj_t")).first()[0]
+    if hi is None:
+        return lrows.withColumn(out, F.lit(None).cast(
+            right.select(F.struct(*[F.col(v) for v in values])).schema[0].dataType)).drop("_aj_t")
+    r = (right.where(F.col(by).isNotNull() & F.col(right_time).isNotNull())
+         .select(F.col(by).alias("_aj_by"), F.unix_micros(right_time).alias("_aj_from"),
+                 F.col(right_order).alias("_aj_o"), F.struct(*[F.col(v) for v in values]).alias("_aj_v"))
+         .withColumn("_aj_b", F.floor(F.col("_aj_from") / F.lit(bw)).cast("long")))
+    # Next right row within the bucket, else the first one of a later bucket.
+    within = Window.partitionBy("_aj_by", "_aj_b").orderBy("_aj_from", "_aj_o")
+    r = r.withColumn("_aj_next", F.lead("_aj_from").over(within))
+    firsts = r.groupBy("_aj_by", "_aj_b").agg(F.min("_aj_from").alias("_aj_first"))
+    later = firsts.select(
+        "_aj_by", "_aj_b",
+        F.lead("_aj_first").over(Window.partitionBy("_aj_by").orderBy("_aj_b")).alias("_aj_later"))
+    open_end = (hi // bw + 1) * bw
+    intervals = (r.join(later, ["_aj_by", "_aj_b"])
+                 .select("_aj_by", "_aj_from", "_aj_v",
+                         F.coalesce("_aj_next", "_aj_later", F.lit(open_end)).alias("_aj_to"))
+                 .where(F.col("_aj_to") > F.col("_aj_from")))
+    # Cut every interval at bucket edges, one row per bucket it covers.
+    pieces = intervals.withColumn("_aj_b", F.explode(F.sequence(
+        F.floor(F.col("_aj_from") / F.lit(bw)).cast("long"),
+        F.floor((F.col("_aj_to") - 1) / F.lit(bw)).cast("long"))))
+    lkeyed = lrows.withColumn("_aj_lb", F.floor(F.col("_aj_t") / F.lit(bw)).cast("long"))
+    cond = ((lkeyed[by] == pieces["_aj_by"]) & (lkeyed["_aj_lb"] == pieces["_aj_b"])
+            & (pieces["_aj_from"] <= lkeyed["_aj_t"]) & (lkeyed["_aj_t"] < pieces["_aj_to"]))
+    joined = lkeyed.join(pieces, cond, "left")
+    return (joined.withColumn(out, F.col("_aj_v"))
+            .drop("_aj_t", "_aj_lb", "_aj_by", "_aj_b", "_aj_from", "_aj_to", "_aj_v"))
 
 
 def checked_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
