@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Lookup tables up to this many rows are copied whole to every executor.
-MAX_BROADCAST_ROWS = 5_000_000
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def _micros(seconds: float) -> int:

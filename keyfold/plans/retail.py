@@ -125,6 +125,13 @@ def route_beer_sales(orders: DataFrame, width: int = ordered.DEFAULT_WIDTH) -> D
         "number_cases", "beer_type", "event_ms")
 
 
+def write_beer_routes(routed: DataFrame, path: str) -> None:
+    """Write routed beer sales as two outputs, ``route=domestic`` and
+    ``route=international``, each task writing its own rows."""
+    (routed.sortWithinPartitions("route").write.mode("overwrite")
+     .partitionBy("route").parquet(path))
+
+
 def customer_bucket(customer: str = "customer_id", n: int = 16) -> F.Column:
     """Bucket 0..n-1 of a customer id from a fixed hash, so it depends on
     nothing but the id; all null ids share one bucket."""

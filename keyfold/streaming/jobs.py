@@ -380,3 +380,55 @@ def start_topic_ingest(spark: SparkSession, topics_path: str, out: str, checkpoi
             batch.unpersist()
 
     return _start(records, checkpoint, trigger, batch_fn=route)
+
+
+def _session_counts_stream(spark: SparkSession, feeds: str, delay: str,
+                           files_per_batch: int | None) -> DataFrame:
+    """Closed 20-second trade sessions per (account, symbol, industry) on
+    event time, emitted once the watermark passes their end."""
+    trades = (stream_table(spark, feeds, "trades", files_per_batch)
+              .where(F.col("customer_id").isNotNull() & F.col("symbol").isNotNull())
+              .withColumn("event_time", event_time())
+              .withWatermark("event_time", delay))
+    return (trades.groupBy(*markets.SUMMARY_KEYS, F.session_window("event_time", "20 seconds"))
+            .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+                 F.count(F.lit(1)).alias("trade_count"))
+            .select(*markets.SUMMARY_KEYS, "session_start", "session_end", "trade_count"))
+
+
+def start_session_news(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+                       delay: str = "1 hour", trigger: dict | None = None,
+                       files_per_batch: int | None = None) -> StreamingQuery:
+    """Closed trade sessions re-keyed by industry and given the headline the
+    industry had at the session's end (news as stored when the batch runs),
+    written as keyed JSON messages (key = industry)."""
+    from keyfold.functions import format_news_message
+    sessions = _session_counts_stream(spark, feeds, delay, files_per_batch)
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        news = read_table_like(spark, feeds, "industry_news")
+        rows = markets.with_news(batch, news, "session_end").withColumn(
+            "message", format_news_message("trade_count", "symbol", "headline"))
+        write_once(rows.select(F.col("industry").alias("key"), "*"), out, batch_id)
+
+    return _start(sessions, checkpoint, trigger, batch_fn=enrich)
+
+
+def start_session_names(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+                        delay: str = "1 hour", trigger: dict | None = None,
+                        files_per_batch: int | None = None) -> StreamingQuery:
+    """Closed trade sessions with company and account holder names from the
+    lookup tables (copied whole to every worker when their size allows)."""
+    sessions = _session_counts_stream(spark, feeds, delay, files_per_batch)
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        rows = markets.with_names(batch, read_table_like(spark, feeds, "company_names"),
+                                  read_table_like(spark, feeds, "customer_names"))
+        write_once(rows, out, batch_id)
+
+    return _start(sessions, checkpoint, trigger, batch_fn=enrich)
+
+
+def read_table_like(spark: SparkSession, feeds: str, name: str) -> DataFrame:
+    from keyfold.sources.tables import read_table
+    return read_table(spark, feeds, name)

@@ -51,3 +51,13 @@ def test_customer_buckets_on_disk(spark):
     assert per_customer.where("b > 1").count() == 0
     listed = retail.partition_purchases_by_customer(spark, root, n=8)
     assert same_rows(listed, stored.select("seq", "customer_id", "bucket"))
+
+
+def test_beer_routes_written_as_two_outputs(spark):
+    root = data_dir("odd")
+    routed = retail.beer_currency_routing(spark, root)
+    out = tempfile.mkdtemp(prefix="keyfold-beer-") + "/sales"
+    retail.write_beer_routes(routed, out)
+    stored = spark.read.parquet(out)
+    assert sorted(r.route for r in stored.select("route").distinct().collect()) == ["domestic", "international"]
+    assert same_rows(stored.select(*routed.columns), routed)

@@ -245,3 +245,25 @@ def test_topic_ingest_stream_drops_copies(spark):
                        ("quarantine", ingest.rejects(records))):
         got = spark.read.parquet(f"{out}/{name}").drop("batch_id")
         assert same_collected(got.select(*want.columns), want), name
+
+
+def test_session_enrichment_streams(spark):
+    feeds = chunked_feeds(spark, ["trades", "industry_news", "company_names", "customer_names"], chunks=3)
+    root = data_dir("sf0.001")
+    news_out, news_ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    run(jobs.start_session_news(spark, feeds, news_out, news_ckpt, delay="3 days", trigger=AVAILABLE_NOW,
+                                files_per_batch=1))
+    names_out, names_ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    run(jobs.start_session_names(spark, feeds, names_out, names_ckpt, delay="3 days",
+                                 trigger=AVAILABLE_NOW, files_per_batch=1))
+    keys = [*markets.SUMMARY_KEYS, "session_start"]
+
+    def by_key(df, cols):
+        return {tuple(r[k] for k in keys): tuple(r[c] for c in cols) for r in df.collect()}
+
+    for out, want in ((news_out, markets.market_session_news_enrichment(spark, root)),
+                      (names_out, markets.market_session_name_enrichment(spark, root))):
+        got = by_key(spark.read.parquet(out), want.columns)
+        expected = by_key(want, want.columns)
+        # Every closed session the stream wrote is a batch session, enriched alike.
+        assert got and all(expected.get(k) == v for k, v in got.items())
