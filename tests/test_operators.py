@@ -215,3 +215,43 @@ def test_alerts_repeat_for_idle_symbols(spark):
     assert got == [("S", at(30000)), ("S", at(45000)), ("S", at(60000))]
     falling = moving_stats(_trades(spark, [100.0] * 20 + [90.0]), keep=("record_ts",))
     assert alerts_on_ticks(falling, at(20000)).count() == 0
+
+
+def _purchases(spark, rows):
+    # Made-up purchases: (seq, customer, department, item, quantity, price, minutes after T0).
+    return spark.createDataFrame(
+        [(s, "Doe", "Jo", c, "1111-2222-3333-4444", item, dep, "123456", q, p, at(m * 60_000), "1", "S1", at(0))
+         for s, c, dep, item, q, p, m in rows],
+        "seq long, last_name string, first_name string, customer_id string, credit_card_number string, "
+        "item_purchased string, department string, employee_id string, quantity int, price double, "
+        "purchase_date timestamp, zip_code string, store_id string, record_ts timestamp")
+
+
+def test_running_rewards_example(spark):
+    from keyfold.plans.retail import running_rewards
+    df = _purchases(spark, [(1, "c1", "Toys", "a", 3, 9.99, 0), (2, "c1", "Toys", "b", 1, 0.99, 1),
+                            (3, "c1", "Toys", "c", 2, 5.50, 2), (4, "c2", "Toys", "d", 1, 7.0, 3),
+                            (5, "c1", "Toys", "e", None, 1.0, 4)])
+    got = {r.seq: (r.points, r.total_points, r.member) for r in running_rewards(df, width=2).collect()}
+    assert got == {1: (29, 29, "Doe,Jo"), 2: (0, 29, "Doe,Jo"), 3: (11, 40, "Doe,Jo"),
+                   4: (7, 7, "Doe,Jo"), 5: (None, 40, "Doe,Jo")}
+
+
+def test_correlated_total_uses_unit_prices(spark):
+    from keyfold.plans.retail import correlate, correlate_outer
+    df = _purchases(spark, [(1, "c", "COFFEE", "latte", 2, 4.0, 0), (2, "c", "electronics", "phone", 3, 100.0, 5),
+                            (3, "c", "Electronics", "cable", 1, None, 21), (4, "d", "coffee", None, 1, 2.0, 0)])
+    pairs = {(r.coffee_seq, r.electronics_seq): (r.items_purchased, r.total_amount) for r in correlate(df).collect()}
+    assert pairs == {(1, 2): (["latte", "phone"], 104.0)}
+    outer = {(r.coffee_seq, r.electronics_seq): r.total_amount for r in correlate_outer(df).collect()}
+    assert outer == {(1, 2): 104.0, (None, 3): 0.0, (4, None): 2.0}
+
+
+def test_account_session_average_price(spark):
+    from keyfold.plans.markets import account_sessions
+    df = spark.createDataFrame([("a", 100, 10.0, at(0)), ("a", 300, 20.0, at(60_000)),
+                                ("a", None, 5.0, at(120_000)), ("b", 0, 3.0, at(0))],
+                               "customer_id string, shares int, share_price double, record_ts timestamp")
+    got = {r.customer_id: (r.total_shares, r.total_price, r.average_price)
+           for r in account_sessions(df).collect()}
+    assert got == {"a": (400, 7000.0, 17.5), "b": (0, 0.0, None)}
