@@ -5,8 +5,9 @@ Running totals, carry-forward of the last valid value and trailing frames
 ``Window.partitionBy(key).orderBy(seq)`` sends every row of a key to one task,
 so a key holding a third of the table would serialize the whole job.
 
-Here each row also gets a *sequence bucket* ``floor(seq / width)``.  Because
-``seq`` is unique, a bucket holds at most ``width`` rows, whatever the key.
+Here the rows of a hot key (more than ``width`` rows) also get a *sequence
+bucket* ``floor(seq / width)``; because ``seq`` is unique, a bucket holds at
+most ``width`` rows, whatever the key.  Other keys stay whole.
 Windows run per (key, bucket); what a bucket needs from earlier buckets is a
 small summary (a count, a sum, a last value, or the last ``n`` rows) that is
 computed per bucket, carried forward over the bucket summaries (one row per
@@ -29,8 +30,24 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def with_seq_bucket(df: DataFrame, order: str = "seq", width: int = DEFAULT_WIDTH) -> DataFrame:
-    return df.withColumn(BUCKET, F.floor(F.col(order) / F.lit(width)).cast("long"))
+def with_seq_bucket(df: DataFrame, order: str = "seq", width: int = DEFAULT_WIDTH,
+                    keys: Sequence[str] = ()) -> DataFrame:
+    """Add the sequence bucket.  Only *hot* keys -- those with more than
+    ``width`` rows -- are split into ``floor(order / width)`` buckets; every
+    other key stays whole in bucket 0, which then holds at most ``width``
+    rows and needs nothing carried in.  There are at most ``rows / width``
+    hot keys, so their list is broadcast with a proven size bound.  Without
+    ``keys`` the whole table is one key and is always split."""
+    keys = list(keys)
+    split = F.floor(F.col(order) / F.lit(width)).cast("long")
+    if not keys:
+        return df.withColumn(BUCKET, split)
+    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_sb_rows"))
+           .where(F.col("_sb_rows") > F.lit(width))
+           .select(*keys, F.lit(True).alias("_sb_hot")))
+    marked = df.join(F.broadcast(hot), on=keys, how="left")
+    return (marked.withColumn(BUCKET, F.when(F.col("_sb_hot"), split).otherwise(F.lit(0).cast("long")))
+            .drop("_sb_hot"))
 
 
 _RUNNING = {"sum": F.sum, "max": F.max, "min": F.min}
@@ -46,7 +63,7 @@ def running_total(df: DataFrame, keys: str | Sequence[str], value: Column | str,
     keys = _keys(keys)
     agg = _RUNNING[how]
     value = F.col(value) if isinstance(value, str) else value
-    b = with_seq_bucket(df, order, width).withColumn("_rt_v", value)
+    b = with_seq_bucket(df, order, width, keys).withColumn("_rt_v", value)
     per_bucket = b.groupBy(*keys, BUCKET).agg(agg("_rt_v").alias("_rt_b"))
     prior = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, BUCKET, agg("_rt_b").over(prior).alias("_rt_carry"))
@@ -74,7 +91,7 @@ def carry_forward(df: DataFrame, keys: str | Sequence[str], value: Column | str,
     key's latest earlier row (by ``order``) where it held; null if none."""
     keys = _keys(keys)
     value = F.col(value) if isinstance(value, str) else value
-    b = (with_seq_bucket(df, order, width)
+    b = (with_seq_bucket(df, order, width, keys)
          .withColumn("_cf_v", F.when(valid, value))
          .withColumn("_cf_ok", valid & value.isNotNull()))
     last_in_bucket = b.groupBy(*keys, BUCKET).agg(
@@ -105,7 +122,7 @@ def with_trailing_rows(df: DataFrame, keys: str | Sequence[str], carry_cols: Seq
     """
     keys = _keys(keys)
     cols = [order, *[c for c in carry_cols if c != order]]
-    b = with_seq_bucket(df, order, width)
+    b = with_seq_bucket(df, order, width, keys)
     # The last n rows of every bucket.  A bare row_number() <= n is planned as
     # a window group limit, applied before the shuffle as well as after it.
     tails = (b.select(*keys, BUCKET, *cols)

@@ -28,15 +28,15 @@ def test_job_matches_reference_sql(spark, name, sf):
                                   "stock_performance_alerts", "retail_running_rewards",
                                   "beer_currency_routing"])
 def test_narrow_sequence_buckets_give_the_same_result(spark, name):
-    """With tiny sequence buckets every key spans many buckets, so the
-    carried-in summaries and halo rows decide the result."""
+    """With tiny sequence buckets the busier keys count as hot and span many
+    buckets, so the carried-in summaries and halo rows decide the result."""
     root = data_dir("sf0.001")
-    job = {"moving_average": lambda: markets.moving_average(spark, root, width=700),
-           "moving_differential": lambda: markets.moving_differential(spark, root, width=1300),
-           "performance_snapshot": lambda: markets.performance_snapshot(spark, root, width=900),
-           "stock_performance_alerts": lambda: markets.stock_performance_alerts(spark, root, width=2100),
+    job = {"moving_average": lambda: markets.moving_average(spark, root, width=40),
+           "moving_differential": lambda: markets.moving_differential(spark, root, width=130),
+           "performance_snapshot": lambda: markets.performance_snapshot(spark, root, width=90),
+           "stock_performance_alerts": lambda: markets.stock_performance_alerts(spark, root, width=210),
            "retail_running_rewards": lambda: retail.running_rewards(
-               retail.read_table(spark, root, "purchases"), width=500),
+               retail.read_table(spark, root, "purchases"), width=5),
            "beer_currency_routing": lambda: retail.route_beer_sales(
-               retail.read_table(spark, root, "beer_orders"), width=300)}[name]
+               retail.read_table(spark, root, "beer_orders"), width=10)}[name]
     assert compare(job(), root, load_sql(name)) is None
