@@ -122,13 +122,12 @@ def checked_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, left_key: str, lookup_key: str,
-                columns: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS,
-                fixed_size: bool = False) -> DataFrame:
+                columns: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Left join ``columns`` of ``lookup`` (unique on ``lookup_key``) onto ``df``.
 
-    No row of ``df`` is dropped or repeated.  ``fixed_size`` marks a lookup
-    whose size does not grow with the data; it is broadcast without a count.
+    No row of ``df`` is dropped or repeated.  Every lookup is counted before
+    it is broadcast, small as it may look: no table promises a bound.
     """
     right = lookup.select(F.col(lookup_key).alias("_lk_key"), *columns)
-    right = F.broadcast(right) if fixed_size else checked_broadcast(right, max_rows)
+    right = checked_broadcast(right, max_rows)
     return df.join(right, df[left_key] == right["_lk_key"], "left").drop("_lk_key")

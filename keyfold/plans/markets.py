@@ -160,7 +160,7 @@ def with_names(df: DataFrame, company_names: DataFrame, customer_names: DataFram
     """Add company and account holder names from the two lookup tables."""
     companies = latest_companies(company_names)
     customers = latest_customers(customer_names)
-    out = lookup_join(df, companies, "symbol", "symbol", ["company_name"], fixed_size=True)
+    out = lookup_join(df, companies, "symbol", "symbol", ["company_name"])
     return lookup_join(out, customers, "customer_id", "customer_id", ["customer_name"])
 
 
