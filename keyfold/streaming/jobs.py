@@ -2,7 +2,8 @@
 
 Each ``start_*`` function reads its feed folder(s) as a stream, applies the
 same transforms as the batch job and starts a query with a checkpoint under
-``checkpoint``; outputs are written exactly once per micro-batch.  Pass
+``checkpoint`` (by default a folder per job under the session's
+``spark.checkpoint.dir``); outputs are written exactly once per micro-batch.  Pass
 ``trigger={"availableNow": True}`` to process what is there and stop.
 """
 
@@ -16,6 +17,7 @@ from keyfold.functions import event_time, upper_text
 from keyfold.operators.joins import interval_join
 from keyfold.plans import markets, retail
 from keyfold.plans.results import sector_counts
+from keyfold.session import checkpoint_root
 from keyfold.sources.tables import stream_table
 from keyfold.sources.topics import stream_topics
 from keyfold.streaming.sinks import fan_out, write_once
@@ -25,6 +27,12 @@ from keyfold.streaming.stateful import (moving_stats_stream, performance_alerts_
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 
+def _checkpoint(spark: SparkSession, checkpoint: str | None, job: str) -> str:
+    """The given checkpoint folder, else ``<spark.checkpoint.dir>/streams/<job>``
+    on the cluster's shared storage."""
+    return checkpoint or f"{checkpoint_root(spark)}/streams/{job}"
+
+
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "append",
            batch_fn=None, path: str | None = None, fmt: str = "parquet",
            name: str | None = None) -> StreamingQuery:
@@ -43,9 +51,10 @@ def _batches_to(path: str):
     return run
 
 
-def start_masked_fanout(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+def start_masked_fanout(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
                         trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
     """Mask each purchase once, then write masked purchases, patterns and rewards."""
+    checkpoint = _checkpoint(spark, checkpoint, "masked_fanout")
     masked = retail.masked(stream_table(spark, feeds, "purchases", files_per_batch))
     outputs = {"purchases": (lambda b: b, f"{out}/purchases"),
                "patterns": (retail.patterns, f"{out}/patterns"),
@@ -53,11 +62,12 @@ def start_masked_fanout(spark: SparkSession, feeds: str, out: str, checkpoint: s
     return _start(masked, checkpoint, trigger, batch_fn=fan_out(outputs))
 
 
-def start_advanced_routing(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+def start_advanced_routing(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
                            trigger: dict | None = None,
                            files_per_batch: int | None = None) -> StreamingQuery:
     """Masked purchases to patterns, rewards, purchases above 5.00 keyed by
     epoch milliseconds, one output per department route, and audit rows."""
+    checkpoint = _checkpoint(spark, checkpoint, "advanced_routing")
     masked = retail.masked(stream_table(spark, feeds, "purchases", files_per_batch))
     def keyed(b: DataFrame) -> DataFrame:
         return retail.above_min_price(b).withColumn("key_ms", F.unix_millis("purchase_date"))
@@ -74,51 +84,58 @@ def start_advanced_routing(spark: SparkSession, feeds: str, out: str, checkpoint
     return _start(masked, checkpoint, trigger, batch_fn=fan_out(outputs))
 
 
-def start_running_rewards(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+def start_running_rewards(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
                           trigger: dict | None = None,
                           files_per_batch: int | None = None) -> StreamingQuery:
+    checkpoint = _checkpoint(spark, checkpoint, "running_rewards")
     purchases = stream_table(spark, feeds, "purchases", files_per_batch)
     rewards = retail.rewards(purchases.where(F.col("customer_id").isNotNull()))
     return _start(running_points_stream(rewards), checkpoint, trigger, batch_fn=_batches_to(out))
 
 
-def start_moving_stats(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+def start_moving_stats(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
                        trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    checkpoint = _checkpoint(spark, checkpoint, "moving_stats")
     trades = stream_table(spark, feeds, "trades", files_per_batch)
     return _start(moving_stats_stream(trades), checkpoint, trigger, batch_fn=_batches_to(out))
 
 
-def start_performance_alerts(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+def start_performance_alerts(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
                              delay: str = "1 hour", period_ms: int = 15_000, threshold_pct: float = 0.02,
                              trigger: dict | None = None,
                              files_per_batch: int | None = None) -> StreamingQuery:
     """Per-symbol statistics kept in state across restarts; alerts written on
     every 15-second tick the watermark passes."""
+    checkpoint = _checkpoint(spark, checkpoint, "performance_alerts")
     trades = stream_table(spark, feeds, "trades", files_per_batch)
     alerts = performance_alerts_stream(trades, delay, period_ms, threshold_pct)
     return _start(alerts, checkpoint, trigger, batch_fn=_batches_to(out))
 
 
-def start_sector_counts(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+def start_sector_counts(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
                         trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
     """Sector counts in update mode; each batch's changed rows go to a
     changelog that ``sinks.read_latest`` turns into the current table."""
+    checkpoint = _checkpoint(spark, checkpoint, "sector_counts")
     counts = sector_counts(stream_table(spark, feeds, "trades", files_per_batch))
     return _start(counts, checkpoint, trigger, mode="update", batch_fn=_batches_to(out))
 
 
-def start_share_sums(spark: SparkSession, feeds: str, out: str, checkpoint: str, delay: str = "2 hours",
+def start_share_sums(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
+                     delay: str = "2 hours",
                      trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
     """10-second share sums per message key; a window is written once the
     watermark (greatest arrival time minus ``delay``) has passed its end."""
+    checkpoint = _checkpoint(spark, checkpoint, "share_sums")
     trades = stream_table(spark, feeds, "trades", files_per_batch).withWatermark("record_ts", delay)
     return _start(markets.keyed_share_sums(trades), checkpoint, trigger, batch_fn=_batches_to(out))
 
 
-def start_account_sessions(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+def start_account_sessions(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
                            delay: str = "2 hours", trigger: dict | None = None,
                            files_per_batch: int | None = None) -> StreamingQuery:
     """Closed 60-minute account sessions (append mode)."""
+    checkpoint = _checkpoint(spark, checkpoint, "account_sessions")
     trades = (stream_table(spark, feeds, "trades", files_per_batch)
               .where(F.col("customer_id").isNotNull()).withWatermark("record_ts", delay))
     valued = F.when(F.col("shares").isNotNull() & F.col("share_price").isNotNull(),
@@ -133,11 +150,12 @@ def start_account_sessions(spark: SparkSession, feeds: str, out: str, checkpoint
     return _start(sessions, checkpoint, trigger, batch_fn=_batches_to(out))
 
 
-def start_late_tolerant_counts(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+def start_late_tolerant_counts(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
                                retention: str = "15 minutes", trigger: dict | None = None,
                                files_per_batch: int | None = None) -> StreamingQuery:
     """20-second trade counts that accept late trades until the watermark,
     ``retention`` behind the greatest event time, passes the window."""
+    checkpoint = _checkpoint(spark, checkpoint, "late_tolerant_counts")
     trades = (stream_table(spark, feeds, "trades", files_per_batch)
               .where(F.col("customer_id").isNotNull() & F.col("symbol").isNotNull())
               .withColumn("event_time", event_time())
@@ -146,11 +164,12 @@ def start_late_tolerant_counts(spark: SparkSession, feeds: str, out: str, checkp
     return _start(counts, checkpoint, trigger, batch_fn=_batches_to(out))
 
 
-def start_correlated_purchases(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+def start_correlated_purchases(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
                                delay: str = "1 hour", trigger: dict | None = None,
                                files_per_batch: int | None = None) -> StreamingQuery:
     """Coffee and electronics purchases within 20 minutes, joined stream to
     stream; state is dropped once both watermarks pass."""
+    checkpoint = _checkpoint(spark, checkpoint, "correlated_purchases")
     purchases = retail.masked(stream_table(spark, feeds, "purchases", files_per_batch))
     coffee, electronics = retail.coffee_and_electronics(purchases)
     coffee = coffee.withWatermark("c_purchase_date", delay)
@@ -160,11 +179,13 @@ def start_correlated_purchases(spark: SparkSession, feeds: str, out: str, checkp
     return _start(retail.correlated_record(pairs), checkpoint, trigger, batch_fn=_batches_to(out))
 
 
-def start_cogroup(spark: SparkSession, feeds: str, out: str, checkpoint: str, delay: str = "1 minute",
+def start_cogroup(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
+                  delay: str = "1 minute",
                   period: str = "15 seconds", trigger: dict | None = None,
                   files_per_batch: int | None = None) -> StreamingQuery:
     """Clicks and trades per symbol and period of arrival time, emitted once
     the period has closed (the tick is the period's end)."""
+    checkpoint = _checkpoint(spark, checkpoint, "cogroup")
     clicks = stream_table(spark, feeds, "click_events", files_per_batch)
     trades = stream_table(spark, feeds, "trades", files_per_batch)
     c = clicks.where(F.col("symbol").isNotNull()).select(
@@ -182,10 +203,11 @@ def start_cogroup(spark: SparkSession, feeds: str, out: str, checkpoint: str, de
     return _start(grouped, checkpoint, trigger, batch_fn=_batches_to(out))
 
 
-def start_cogroup_clock(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+def start_cogroup_clock(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
                         period: str = "15 seconds", files_per_batch: int | None = None) -> StreamingQuery:
     """Co-grouping flushed on the wall clock: every ``period`` the rows taken
     in since the last flush are grouped per symbol and emitted together."""
+    checkpoint = _checkpoint(spark, checkpoint, "cogroup_clock")
     clicks = stream_table(spark, feeds, "click_events", files_per_batch)
     trades = stream_table(spark, feeds, "trades", files_per_batch)
     c = clicks.select("symbol", F.struct("seq", "link", "click_ts").alias("click"),
@@ -206,33 +228,36 @@ def start_cogroup_clock(spark: SparkSession, feeds: str, out: str, checkpoint: s
     return _start(c.unionByName(t), checkpoint, {"processingTime": period}, batch_fn=flush)
 
 
-def start_shout_uppercase(spark: SparkSession, topics_path: str, out: str, checkpoint: str,
+def start_shout_uppercase(spark: SparkSession, topics_path: str, out: str, checkpoint: str | None = None,
                           regex: str = r"shout\..*", trigger: dict | None = None) -> StreamingQuery:
     """Upper-case the lines of every matching ``topic=`` folder, including
     folders that appear while the query runs."""
+    checkpoint = _checkpoint(spark, checkpoint, "shout_uppercase")
     records = stream_topics(spark, topics_path, regex)
     lines = records.select("topic", "src_partition", "src_offset", upper_text("payload").alias("value"))
     return _start(lines, checkpoint, trigger, batch_fn=_batches_to(out))
 
 
-def start_trade_json(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+def start_trade_json(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
                      trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
     """Keyed JSON trade records to a JSON file sink; the checkpoint and the
     sink's log make a restart repeat no record."""
+    checkpoint = _checkpoint(spark, checkpoint, "trade_json")
     encoded = markets.trade_json(stream_table(spark, feeds, "trades", files_per_batch))
     return _start(encoded, checkpoint, trigger, path=out, fmt="json")
 
 
-def start_tap(spark: SparkSession, feeds: str, out: str, checkpoint: str, label: str = "trades",
+def start_tap(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None, label: str = "trades",
               trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
     """Pass trades through unchanged; each batch's row count is reported
     under ``label`` in ``query.lastProgress['observedMetrics']``."""
+    checkpoint = _checkpoint(spark, checkpoint, "tap")
     trades = stream_table(spark, feeds, "trades", files_per_batch)
     tapped = trades.observe(label, F.count(F.lit(1)).alias("rows"))
     return _start(tapped, checkpoint, trigger, batch_fn=_batches_to(out))
 
 
-def start_leaderboard(spark: SparkSession, feeds: str, out: str, checkpoint: str, k: int = 5,
+def start_leaderboard(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None, k: int = 5,
                       trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
     """Per-symbol volumes regrouped by industry and ranked, kept current as
     trades arrive.
@@ -247,6 +272,7 @@ def start_leaderboard(spark: SparkSession, feeds: str, out: str, checkpoint: str
     null leaderboard and zero symbols).  The snapshot holds one row per symbol,
     whatever the number of trades.
     """
+    checkpoint = _checkpoint(spark, checkpoint, "leaderboard")
     from keyfold.operators.ranking import render_leaderboard, top_k
     trades = stream_table(spark, feeds, "trades", files_per_batch)
     totals = (trades.where(F.col("symbol").isNotNull()).groupBy("symbol")
@@ -290,12 +316,13 @@ def _latest_version(spark: SparkSession, path: str, before: int) -> DataFrame |
     return None
 
 
-def start_performance_snapshot(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+def start_performance_snapshot(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
                                trigger: dict | None = None,
                                files_per_batch: int | None = None) -> StreamingQuery:
     """Moving statistics kept in state; each batch writes the latest row of
     every symbol it touched to a changelog, read as the current snapshot with
     ``sinks.read_latest(spark, out, "symbol")``."""
+    checkpoint = _checkpoint(spark, checkpoint, "performance_snapshot")
     stats = moving_stats_stream(stream_table(spark, feeds, "trades", files_per_batch))
 
     def latest(batch: DataFrame, batch_id: int) -> None:
@@ -308,13 +335,14 @@ def start_performance_snapshot(spark: SparkSession, feeds: str, out: str, checkp
     return _start(stats, checkpoint, trigger, batch_fn=latest)
 
 
-def start_performance_alerts_clock(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+def start_performance_alerts_clock(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
                                    period_ms: int = 10_000, threshold_pct: float = 0.02,
                                    delay: str = "0 seconds",
                                    files_per_batch: int | None = None) -> StreamingQuery:
     """Alerts on the wall clock: trades are stamped with the time they are
     taken in, and the ticks follow that clock (every 10 s at 0.02 %, or pass
     ``period_ms=5000, threshold_pct=0.05``)."""
+    checkpoint = _checkpoint(spark, checkpoint, "performance_alerts_clock")
     trades = markets.stamp_processing_time(stream_table(spark, feeds, "trades", files_per_batch))
     alerts = performance_alerts_stream(trades.withColumn("record_ts", F.col("processed_ts")), delay,
                                        period_ms, threshold_pct)
@@ -322,12 +350,13 @@ def start_performance_alerts_clock(spark: SparkSession, feeds: str, out: str, ch
                   batch_fn=_batches_to(out))
 
 
-def start_ticker(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+def start_ticker(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
                  trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
     """Ticker updates published twice: every update unchanged to
     ``<out>/stream``, and the table's changes to ``<out>/table_changes`` --
     per batch (commit interval) only the last update per symbol, deletes
     included; ``sinks.read_latest`` on it, minus deletes, is the table."""
+    checkpoint = _checkpoint(spark, checkpoint, "ticker")
     updates = stream_table(spark, feeds, "ticker_updates", files_per_batch)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -345,11 +374,12 @@ def start_ticker(spark: SparkSession, feeds: str, out: str, checkpoint: str,
 
 
 def start_latest_table(spark: SparkSession, feeds: str, feed: str, key: str, columns: list[str],
-                       out: str, checkpoint: str, trigger: dict | None = None,
+                       out: str, checkpoint: str | None = None, trigger: dict | None = None,
                        files_per_batch: int | None = None) -> StreamingQuery:
     """A changelog feed kept as a latest-value table: each batch writes the
     changed keys' latest rows (by ``seq``) to ``out``; ``sinks.read_latest``
     gives the current table (drop rows whose value is null: deletes)."""
+    checkpoint = _checkpoint(spark, checkpoint, "latest_table")
     changes = stream_table(spark, feeds, feed, files_per_batch).where(F.col(key).isNotNull())
     latest = (changes.groupBy(key)
               .agg(F.max_by(F.struct(*columns), F.col("seq")).alias("_l"))
@@ -357,12 +387,13 @@ def start_latest_table(spark: SparkSession, feeds: str, feed: str, key: str, col
     return _start(latest, checkpoint, trigger, mode="update", batch_fn=_batches_to(out))
 
 
-def start_topic_ingest(spark: SparkSession, topics_path: str, out: str, checkpoint: str,
+def start_topic_ingest(spark: SparkSession, topics_path: str, out: str, checkpoint: str | None = None,
                        delay: str = "1 day", trigger: dict | None = None) -> StreamingQuery:
     """Raw log records to typed purchase, trade and click tables plus a
     quarantine table.  Copies of a record (same topic, partition, offset) are
     dropped across batches while within ``delay`` of the watermark; the
     checkpoint makes a restart continue after the committed records."""
+    checkpoint = _checkpoint(spark, checkpoint, "topic_ingest")
     from keyfold.plans import ingest as plans_ingest
     records = (stream_topics(spark, topics_path, "|".join(
         t.replace(".", "\\.") for t in plans_ingest.JSON_TOPICS))
@@ -396,12 +427,13 @@ def _session_counts_stream(spark: SparkSession, feeds: str, delay: str,
             .select(*markets.SUMMARY_KEYS, "session_start", "session_end", "trade_count"))
 
 
-def start_session_news(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+def start_session_news(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
                        delay: str = "1 hour", trigger: dict | None = None,
                        files_per_batch: int | None = None) -> StreamingQuery:
     """Closed trade sessions re-keyed by industry and given the headline the
     industry had at the session's end (news as stored when the batch runs),
     written as keyed JSON messages (key = industry)."""
+    checkpoint = _checkpoint(spark, checkpoint, "session_news")
     from keyfold.functions import format_news_message
     sessions = _session_counts_stream(spark, feeds, delay, files_per_batch)
 
@@ -414,11 +446,12 @@ def start_session_news(spark: SparkSession, feeds: str, out: str, checkpoint: st
     return _start(sessions, checkpoint, trigger, batch_fn=enrich)
 
 
-def start_session_names(spark: SparkSession, feeds: str, out: str, checkpoint: str,
+def start_session_names(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
                         delay: str = "1 hour", trigger: dict | None = None,
                         files_per_batch: int | None = None) -> StreamingQuery:
     """Closed trade sessions with company and account holder names from the
     lookup tables (copied whole to every worker when their size allows)."""
+    checkpoint = _checkpoint(spark, checkpoint, "session_names")
     sessions = _session_counts_stream(spark, feeds, delay, files_per_batch)
 
     def enrich(batch: DataFrame, batch_id: int) -> None:

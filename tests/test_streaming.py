@@ -1,5 +1,6 @@
 """Streaming forms equal the batch jobs when the feed arrives in chunks."""
 
+import os
 import tempfile
 import time
 
@@ -143,6 +144,14 @@ def test_new_topic_folders_are_discovered(spark):
                          + [("shout.beta", v) for v in ["SIX", "SEVEN", "ÇA", "NINE"]])
 
 
+def test_default_checkpoint_is_under_the_shared_folder(spark, feeds):
+    out = tempfile.mkdtemp()
+    run(jobs.start_trade_json(spark, feeds, out, trigger=AVAILABLE_NOW, files_per_batch=1))
+    root = spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    assert os.path.isdir(f"{root}/streams/trade_json/offsets")
+    assert spark.read.json(out).count() == read_table(spark, data_dir("sf0.001"), "trades").count()
+
+
 def test_tap_reports_counts(spark, feeds):
     out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
     q = jobs.start_tap(spark, feeds, out, ckpt, trigger=AVAILABLE_NOW, files_per_batch=1)
