@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 # Lookup tables up to this many rows are copied whole to every executor.
 MAX_BROADCAST_ROWS = 2_000_000
+# End of the last interval of each key in an as-of join: valid for ever.
+OPEN_END = (1 << 63) - 1
 
 
 def _micros(seconds: float) -> int:
@@ -73,19 +75,27 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: Column | st
     buckets), cut at bucket edges, and equi-joined to the left rows on
     (key, bucket) with a range condition.  No window ever runs over the left
     side, a left row matches at most one interval, and the join is broadcast
-    or skew-split by AQE as sizes dictate.
+    or skew-split by AQE as sizes dictate.  Left times past the right side's
+    last bucket share one tail bucket, so the number of pieces depends on the
+    right side's time span alone and the left side is never scanned ahead of
+    the join.
     """
     lt = F.col(left_time) if isinstance(left_time, str) else left_time
     bw = _micros(bucket_seconds)
     lrows = left.withColumn("_aj_t", F.unix_micros(lt))
-    hi = lrows.agg(F.max("_aj_t")).first()[0]
-    if hi is None:
-        return lrows.withColumn(out, F.lit(None).cast(
-            right.select(F.struct(*[F.col(v) for v in values])).schema[0].dataType)).drop("_aj_t")
     r = (right.where(F.col(by).isNotNull() & F.col(right_time).isNotNull())
          .select(F.col(by).alias("_aj_by"), F.unix_micros(right_time).alias("_aj_from"),
-                 F.col(right_order).alias("_aj_o"), F.struct(*[F.col(v) for v in values]).alias("_aj_v"))
-         .withColumn("_aj_b", F.floor(F.col("_aj_from") / F.lit(bw)).cast("long")))
+                 F.col(right_order).alias("_aj_o"), F.struct(*[F.col(v) for v in values]).alias("_aj_v")))
+    # The one eager step reads the right side only (the smaller, slower feed);
+    # the left side is planned once and never scanned twice.
+    rhi = r.agg(F.max("_aj_from")).first()[0]
+    if rhi is None:
+        return lrows.withColumn(out, F.lit(None).cast(
+            right.select(F.struct(*[F.col(v) for v in values])).schema[0].dataType)).drop("_aj_t")
+    # Buckets after the last right row's bucket all fold into ``tail``, which
+    # only the open-ended last interval of each key reaches.
+    tail = rhi // bw + 1
+    r = r.withColumn("_aj_b", F.floor(F.col("_aj_from") / F.lit(bw)).cast("long"))
     # Next right row within the bucket, else the first one of a later bucket.
     within = Window.partitionBy("_aj_by", "_aj_b").orderBy("_aj_from", "_aj_o")
     r = r.withColumn("_aj_next", F.lead("_aj_from").over(within))
@@ -93,16 +103,16 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: Column | st
     later = firsts.select(
         "_aj_by", "_aj_b",
         F.lead("_aj_first").over(Window.partitionBy("_aj_by").orderBy("_aj_b")).alias("_aj_later"))
-    open_end = (hi // bw + 1) * bw
     intervals = (r.join(later, ["_aj_by", "_aj_b"])
                  .select("_aj_by", "_aj_from", "_aj_v",
-                         F.coalesce("_aj_next", "_aj_later", F.lit(open_end)).alias("_aj_to"))
+                         F.coalesce("_aj_next", "_aj_later", F.lit(OPEN_END)).alias("_aj_to"))
                  .where(F.col("_aj_to") > F.col("_aj_from")))
     # Cut every interval at bucket edges, one row per bucket it covers.
     pieces = intervals.withColumn("_aj_b", F.explode(F.sequence(
         F.floor(F.col("_aj_from") / F.lit(bw)).cast("long"),
-        F.floor((F.col("_aj_to") - 1) / F.lit(bw)).cast("long"))))
-    lkeyed = lrows.withColumn("_aj_lb", F.floor(F.col("_aj_t") / F.lit(bw)).cast("long"))
+        F.least(F.floor((F.col("_aj_to") - 1) / F.lit(bw)).cast("long"), F.lit(tail)))))
+    lkeyed = lrows.withColumn(
+        "_aj_lb", F.least(F.floor(F.col("_aj_t") / F.lit(bw)).cast("long"), F.lit(tail)))
     cond = ((lkeyed[by] == pieces["_aj_by"]) & (lkeyed["_aj_lb"] == pieces["_aj_b"])
             & (pieces["_aj_from"] <= lkeyed["_aj_t"]) & (lkeyed["_aj_t"] < pieces["_aj_to"]))
     joined = lkeyed.join(pieces, cond, "left")

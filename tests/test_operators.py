@@ -114,6 +114,28 @@ def test_asof_join_example_and_ties(spark):
                    8: "second"}
 
 
+def test_asof_join_matches_brute_force_across_many_buckets(spark):
+    """Ten-second buckets: news intervals span many buckets, and a third of
+    the trades come after the last headline of their industry."""
+    import random
+    rng = random.Random(7)
+    news = [(i, rng.choice("IJK"), f"h{i}", rng.randrange(0, 600)) for i in range(40)]
+    news += [(40, "I", "tie-a", 300), (41, "I", "tie-b", 300), (42, None, "no-key", 5)]
+    trades = [(i, rng.choice(["I", "J", "K", "L", None]), rng.randrange(-50, 900)) for i in range(300)]
+    n_df = spark.createDataFrame([(a, b, c, at(d * 1000)) for a, b, c, d in news],
+                                 "seq long, industry string, headline string, news_ts timestamp")
+    t_df = spark.createDataFrame([(a, b, at(c * 1000)) for a, b, c in trades],
+                                 "tid long, industry string, t timestamp")
+    out = asof_join(t_df, n_df, "industry", "t", "news_ts", "seq", ["headline"], out="n", bucket_seconds=10)
+    got = {r.tid: r.n.headline if r.n else None for r in out.collect()}
+    want = {}
+    for tid, ind, t in trades:
+        best = max(((ts, seq, h) for seq, i, h, ts in news if i == ind and ind is not None and ts <= t),
+                   default=None)
+        want[tid] = best[2] if best else None
+    assert got == want
+
+
 def test_lookup_join_keeps_every_row(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id long, k string")
     dim = spark.createDataFrame([("a", "A")], "k string, name string")
