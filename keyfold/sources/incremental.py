@@ -49,7 +49,10 @@ def ingest_new_rows(spark: SparkSession, source: DataFrame, id_col: str, marks_p
     if stats["n"] == 0:
         batch.unpersist()
         return 0
-    write(batch)
+    # Bounded by the mark about to be saved: if a lost executor makes Spark
+    # recompute the batch from a source that has grown meanwhile, the write
+    # still holds exactly the rows the new mark covers.
+    write(batch.where(F.col(id_col) <= F.lit(stats["hi"])))
     save_mark(spark, marks_path, run_id, stats["hi"])
     batch.unpersist()
     return int(stats["n"])
