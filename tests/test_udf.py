@@ -41,6 +41,23 @@ def test_fold_per_key_spread_over_partitions(spark):
     assert got == [(k, len(range(k, 1000, 3)), sum(range(k, 1000, 3))) for k in range(3)]
 
 
+def test_fold_per_window_equals_window_sums(spark):
+    """The same user aggregate per (account, 10-second window): the window
+    start is just another key column."""
+    trades = markets.read_table(spark, data_dir("odd"), "trades").where(F.col("customer_id").isNotNull())
+    keyed = trades.select("customer_id", F.window("record_ts", "10 seconds").start.alias("window_start"),
+                          "shares", "share_price")
+    out = fold_per_key(keyed, ["customer_id", "window_start"], lambda: {"trades": 0, "shares": 0},
+                       lambda st, rows: {"trades": st["trades"] + len(rows),
+                                         "shares": st["shares"] + int(rows["shares"].fillna(0).sum())},
+                       lambda a, b: {"trades": a["trades"] + b["trades"], "shares": a["shares"] + b["shares"]},
+                       "customer_id string, window_start timestamp, trades long, shares long")
+    want = keyed.groupBy("customer_id", "window_start").agg(
+        F.count(F.lit(1)).alias("trades"), F.coalesce(F.sum("shares"), F.lit(0)).cast("long").alias("shares"))
+    assert out.count() == want.count()
+    assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
+
+
 def test_stateful_per_key_equals_sequential_scan(spark):
     root = data_dir("sf0.001")
     got = sorted(tuple(r) for r in markets.keyed_stateful_transform(spark, root).collect())
