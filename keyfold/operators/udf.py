@@ -8,6 +8,9 @@ column cannot state.
   Each input partition folds its own rows first (map-side combine), so the
   final merge of a key sees at most one partial state per input partition,
   however many rows the key has.
+* ``fold_batches``: the same aggregate written batch-wise: ``add`` turns a
+  batch of rows into partial rows (one per key), ``merge`` combines partial
+  rows.  No Python runs per group, so it suits many small groups (windows).
 * ``stateful_per_key``: user logic with per-key state that must see a key's
   rows in order.  Rows are hash-partitioned by key and sorted within each
   partition, then streamed through the function batch by batch; memory holds
@@ -90,6 +93,53 @@ def fold_per_key(df: DataFrame, keys: Sequence[str], initial: Callable[[], dict]
     return partials.repartition(*keys).mapInPandas(merge_partition, schema)
 
 
+def fold_batches(df: DataFrame, keys: Sequence[str], add: Callable[[pd.DataFrame], pd.DataFrame],
+                 merge: Callable[[pd.DataFrame], pd.DataFrame], partial_schema: str,
+                 schema: str | None = None,
+                 finish: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
+    """Aggregate per key with batch-wise user functions.
+
+    ``add(rows)`` maps a pandas batch of input rows to partial rows (the keys
+    and state columns of ``partial_schema``, at most one row per key);
+    ``merge(partials)`` maps any frame of partial rows to one row per key.
+    An empty aggregate is the initial value.  Each input partition merges its
+    partials before the shuffle, and after it each shuffle partition merges
+    what arrives, so memory holds one partial row per key present, never a
+    group's rows.  ``finish`` maps merged partials to ``schema`` (default:
+    the partial rows themselves).
+    """
+    keys = list(keys)
+
+    def merged(acc: pd.DataFrame | None, pending: list[pd.DataFrame]) -> pd.DataFrame | None:
+        frames = ([acc] if acc is not None else []) + pending
+        return merge(pd.concat(frames, ignore_index=True)) if frames else acc
+
+    def combine(parts: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
+        # Merge when the pending partials outgrow the merged ones, so each
+        # partial row is merged a logarithmic number of times at most.
+        acc, pending, waiting = None, [], 0
+        for part in parts:
+            if len(part):
+                pending.append(part)
+                waiting += len(part)
+            if waiting > max(len(acc) if acc is not None else 0, 65536):
+                acc, pending, waiting = merged(acc, pending), [], 0
+        return merged(acc, pending)
+
+    def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = combine(add(pdf) for pdf in batches)
+        if acc is not None and len(acc):
+            yield acc
+
+    def merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = combine(batches)
+        if acc is not None and len(acc):
+            yield finish(acc) if finish else acc
+
+    partials = df.mapInPandas(fold_partition, partial_schema)
+    return partials.repartition(*keys).mapInPandas(merge_partition, schema or partial_schema)
+
+
 def stateful_per_key(df: DataFrame, key: str, order: str,
                      step: Callable[[object, pd.DataFrame, object], tuple[list, object]],
                      schema: str, partitions: int | None = None) -> DataFrame:

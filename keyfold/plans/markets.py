@@ -465,6 +465,35 @@ def custom_aggregate(spark: SparkSession, root: str) -> DataFrame:
         schema="customer_id string, total_shares long, total_price double")
 
 
+def custom_aggregate_per_window(spark: SparkSession, root: str) -> DataFrame:
+    """Shares per message key and 10-second window of arrival time, folded by
+    user-supplied add and merge functions written batch-wise (see
+    ``keyfold.operators.udf.fold_batches``): windows are small groups, so no
+    Python runs per group.  Partial sums merge per input partition before the
+    shuffle.  Equals ``tumbling_share_sum`` by construction."""
+    from keyfold.operators.udf import fold_batches
+    trades = read_table(spark, root, "trades").where(F.col("record_key").isNotNull())
+    window = F.window("record_ts", SHARE_SUM_WINDOW)
+    keyed = trades.select(F.col("record_key").alias("symbol"), window.start.alias("window_start"),
+                          window.end.alias("window_end"), "shares")
+    return fold_batches(keyed, WINDOW_KEYS, _add_window_shares, _merge_window_shares,
+                        "symbol string, window_start timestamp, window_end timestamp, "
+                        "total_shares long")
+
+
+WINDOW_KEYS = ["symbol", "window_start", "window_end"]
+
+
+def _add_window_shares(rows):
+    """Partial sums of one batch: nulls ignored, 0 when all are null."""
+    out = rows.groupby(WINDOW_KEYS, sort=False)["shares"].sum().reset_index()
+    return out.rename(columns={"shares": "total_shares"}).astype({"total_shares": "int64"})
+
+
+def _merge_window_shares(partials):
+    return partials.groupby(WINDOW_KEYS, sort=False)["total_shares"].sum().reset_index()
+
+
 def _add_trades(state: dict, rows) -> dict:
     import numpy as np
     shares = rows["shares"].to_numpy(dtype="float64", na_value=np.nan)

@@ -3,7 +3,7 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
-from keyfold.operators.udf import fold_per_key, map_values, stateful_per_key
+from keyfold.operators.udf import fold_batches, fold_per_key, map_values, stateful_per_key
 from keyfold.plans import markets
 from tests.conftest import data_dir
 
@@ -58,6 +58,35 @@ def test_fold_per_window_equals_window_sums(spark):
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
 
 
+def test_fold_per_window_job_equals_built_in_window_sums(spark):
+    root = data_dir("odd")
+    got = markets.custom_aggregate_per_window(spark, root)
+    want = markets.tumbling_share_sum(spark, root)
+    assert got.columns == want.columns
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_fold_batches_many_keys_across_partitions(spark):
+    """About three rows per key over three partitions: partials are merged
+    both before and after the shuffle, and in several rounds per partition."""
+    df = spark.range(0, 300_000, numPartitions=3).select(
+        (F.col("id") % 100_003).alias("k"), F.col("id").alias("v"),
+        F.when(F.col("id") % 7 == 0, None).otherwise(F.col("id") % 5).alias("w"))
+
+    def add(rows):
+        g = rows.groupby("k", sort=False)
+        return pd.DataFrame({"n": g.size(), "s": g["v"].sum(), "w": g["w"].sum()}).reset_index()
+
+    def merge(parts):
+        return parts.groupby("k", sort=False)[["n", "s", "w"]].sum().reset_index()
+
+    out = fold_batches(df, ["k"], add, merge, "k long, n long, s long, w long")
+    want = df.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("s"),
+                               F.coalesce(F.sum("w"), F.lit(0)).alias("w"))
+    assert out.count() == 100_003
+    assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
+
+
 def test_stateful_per_key_equals_sequential_scan(spark):
     root = data_dir("sf0.001")
     got = sorted(tuple(r) for r in markets.keyed_stateful_transform(spark, root).collect())
