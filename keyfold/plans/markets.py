@@ -247,17 +247,25 @@ def performance_alerts_clock(spark: SparkSession, root: str, period_seconds: flo
     """Alerts on the clock rather than on record time: ticks follow the time
     each trade was taken in (its ingest time).  On replay the log append time
     stands in for the ingest clock; the streaming form uses processing-time
-    timers.  The reference settings are every 10 s at 0.02 % and every 5 s at
+    timers.  Typical settings are every 10 s at 0.02 % and every 5 s at
     0.05 %."""
     return performance_alerts(read_table(spark, root, "trades"), period_seconds, threshold_pct)
 
 
-def alert_list_flatten(spark: SparkSession, root: str) -> DataFrame:
-    """Alerts emitted as one list per tick, flattened to one record each."""
+def alert_list_flatten(spark: SparkSession, root: str, list_buckets: int | None = None) -> DataFrame:
+    """Alerts emitted as lists per tick, flattened to one record each.
+
+    As a stateful task emits the alerts of the symbols it holds, each list is
+    one tick's alerts for one hash bucket of symbols (by default as many
+    buckets as shuffle partitions).  A symbol gives at most one alert per
+    tick, so a list holds at most its bucket's symbols, however many trades a
+    hot symbol has; no task gathers every symbol of a tick."""
     alerts = performance_alerts(read_table(spark, root, "trades"))
-    per_tick = alerts.groupBy("tick_ts").agg(
-        F.collect_list(F.struct(*[c for c in alerts.columns if c != "tick_ts"])).alias("alerts"))
-    return flatten_lists(per_tick, "alerts", keep=["tick_ts"])
+    buckets = list_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_list = alerts.groupBy(
+        "tick_ts", F.pmod(F.xxhash64("symbol"), F.lit(buckets)).alias("symbol_bucket")
+    ).agg(F.collect_list(F.struct(*[c for c in alerts.columns if c != "tick_ts"])).alias("alerts"))
+    return flatten_lists(per_list, "alerts", keep=["tick_ts"])
 
 
 def flatten_lists(df: DataFrame, list_col: str, keep: list[str]) -> DataFrame:

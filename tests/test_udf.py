@@ -1,6 +1,7 @@
 """User-function operators against brute-force results."""
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from keyfold.operators.udf import fold_batches, fold_per_key, map_values, stateful_per_key
@@ -120,3 +121,16 @@ def test_map_values_on_a_plain_frame(spark):
     df = spark.createDataFrame([(1, "a", 2.0), (2, None, None)], "id long, k string, v double")
     out = map_values(df, ["id", "k"], lambda p: pd.DataFrame({"w": p["v"] * 2}), "id long, k string, w double")
     assert sorted(out.collect()) == [(1, "a", 4.0), (2, None, None)]
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_flattened_alert_lists_give_back_every_alert_once(spark, sf, buckets):
+    """Alerts are gathered into lists per tick and symbol bucket, then
+    flattened: the result is the same multiset as the alerts themselves."""
+    root = data_dir(sf)
+    got = markets.alert_list_flatten(spark, root, list_buckets=buckets)
+    want = markets.performance_alerts(markets.read_table(spark, root, "trades")).select(*got.columns)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+    assert want.exceptAll(got).count() == 0
