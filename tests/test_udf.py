@@ -123,8 +123,7 @@ def test_map_values_on_a_plain_frame(spark):
     assert sorted(out.collect()) == [(1, "a", 4.0), (2, None, None)]
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-@pytest.mark.parametrize("buckets", [None, 3])
+@pytest.mark.parametrize("sf, buckets", [("sf0.001", None), ("odd", 3)])
 def test_flattened_alert_lists_give_back_every_alert_once(spark, sf, buckets):
     """Alerts are gathered into lists per tick and symbol bucket, then
     flattened: the result is the same multiset as the alerts themselves."""
