@@ -22,6 +22,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -156,16 +157,16 @@ def stateful_per_key(df: DataFrame, key: str, order: str,
         current, state = None, None
         for pdf in batches:
             out: list = []
-            start = 0
-            values = pdf[key].tolist()
-            for i in range(1, len(values) + 1):
-                if i == len(values) or values[i] != values[start]:
-                    k = values[start]
-                    if k != current:
-                        current, state = k, None
-                    records, state = step(k, pdf.iloc[start:i], state)
-                    out.extend(records)
-                    start = i
+            values = pdf[key].to_numpy()
+            cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
+            for start, end in zip(cuts[:-1], cuts[1:]):
+                if start == end:
+                    continue
+                k = values[start]
+                if k != current:
+                    current, state = k, None
+                records, state = step(k, pdf.iloc[start:end], state)
+                out.extend(records)
             yield pd.DataFrame(out, columns=columns)
 
     return ordered.mapInPandas(run, schema)
