@@ -69,7 +69,7 @@ def latest_performance(stats: DataFrame, time: str = "record_ts") -> DataFrame:
 
 def alerts_on_ticks(stats: DataFrame, final_tick_source_max: object, time: str = "record_ts",
                     period_seconds: float = 15.0, threshold_pct: float = 0.02,
-                    cutoff: object = None) -> DataFrame:
+                    cutoff: object = None, list_buckets: int | None = None) -> DataFrame:
     """Alerts per (symbol, tick) from per-trade ``stats``.
 
     ``final_tick_source_max`` is the greatest arrival time of the whole feed;
@@ -77,6 +77,11 @@ def alerts_on_ticks(stats: DataFrame, final_tick_source_max: object, time: str =
     (if given) emit nothing.  The per-symbol state table has one row per tick
     in which the symbol traded, so its window is bounded by the number of
     ticks, and idle ticks are generated only for alerting states.
+
+    With ``list_buckets`` each alert also gets ``symbol_bucket``, a hash
+    bucket of its symbol, and the alerting states are placed by that bucket
+    before their ticks are expanded, so grouping the alerts by (bucket, tick)
+    needs no second shuffle: only the states move, not the alerts.
     """
     p_us = int(round(period_seconds * 1_000_000))
     state_fields = ["seq", "share_price", "shares", *STAT_COLUMNS]
@@ -97,8 +102,13 @@ def alerts_on_ticks(stats: DataFrame, final_tick_source_max: object, time: str =
             F.unix_micros(F.lit(cutoff).cast("timestamp")) - F.lit(1)))
     ticks = F.when(F.col("tick_ts") <= last_valid,
                    F.sequence("tick_ts", last_valid, F.expr(f"INTERVAL {p_us} MICROSECONDS")))
-    alerts = (states.where(hit)
-              .select("symbol", F.explode(ticks).alias("tick_ts"), "_state"))
+    hits = states.where(hit)
+    extra = []
+    if list_buckets:
+        hits = (hits.withColumn("symbol_bucket", F.pmod(F.xxhash64("symbol"), F.lit(list_buckets)))
+                .repartition(list_buckets, "symbol_bucket"))
+        extra = ["symbol_bucket"]
+    alerts = hits.select("symbol", F.explode(ticks).alias("tick_ts"), "_state", *extra)
     return alerts.select(
         "symbol", "tick_ts",
         F.col("_state.seq").alias("last_seq"),
@@ -107,4 +117,5 @@ def alerts_on_ticks(stats: DataFrame, final_tick_source_max: object, time: str =
         F.col("_state.price_differential").alias("price_differential"),
         F.col("_state.share_differential").alias("share_differential"),
         F.col("_state.average_price").alias("average_price"),
-        F.col("_state.average_volume").alias("average_volume"))
+        F.col("_state.average_volume").alias("average_volume"),
+        *extra)

@@ -214,9 +214,11 @@ def performance_snapshot(spark: SparkSession, root: str, width: int = ordered.DE
 def performance_alerts(trades: DataFrame, period_seconds: float = ALERT_PERIOD_SECONDS,
                        threshold_pct: float = ALERT_THRESHOLD_PCT, time: str = "record_ts",
                        stop_after_seconds: float | None = None,
-                       width: int = ordered.DEFAULT_WIDTH) -> DataFrame:
+                       width: int = ordered.DEFAULT_WIDTH,
+                       list_buckets: int | None = None) -> DataFrame:
     """Alerts per (symbol, tick); with ``stop_after_seconds`` the first trade
-    arriving that long after the feed's first arrival stops all later ticks."""
+    arriving that long after the feed's first arrival stops all later ticks.
+    ``list_buckets`` adds a ``symbol_bucket`` column (see ``alerts_on_ticks``)."""
     bounds = trades.agg(F.max(time).alias("hi"), F.min(time).alias("lo")).first()
     cutoff = None
     if stop_after_seconds is not None and bounds["lo"] is not None:
@@ -227,8 +229,9 @@ def performance_alerts(trades: DataFrame, period_seconds: float = ALERT_PERIOD_S
     stats = moving_stats(trades, MOVING_WINDOW, width, keep=(time,))
     if bounds["hi"] is None:
         return alerts_on_ticks(stats.limit(0), _dt.datetime(1970, 1, 1), time, period_seconds,
-                               threshold_pct)
-    return alerts_on_ticks(stats, bounds["hi"], time, period_seconds, threshold_pct, cutoff)
+                               threshold_pct, list_buckets=list_buckets)
+    return alerts_on_ticks(stats, bounds["hi"], time, period_seconds, threshold_pct, cutoff,
+                           list_buckets=list_buckets)
 
 
 def stock_performance_alerts(spark: SparkSession, root: str,
@@ -259,12 +262,14 @@ def alert_list_flatten(spark: SparkSession, root: str, list_buckets: int | None
     one tick's alerts for one hash bucket of symbols (by default as many
     buckets as shuffle partitions).  A symbol gives at most one alert per
     tick, so a list holds at most its bucket's symbols, however many trades a
-    hot symbol has; no task gathers every symbol of a tick."""
-    alerts = performance_alerts(read_table(spark, root, "trades"))
+    hot symbol has; no task gathers every symbol of a tick.  The alerting
+    states are placed by bucket before their ticks are expanded, so the
+    alerts themselves are never shuffled."""
     buckets = list_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    per_list = alerts.groupBy(
-        "tick_ts", F.pmod(F.xxhash64("symbol"), F.lit(buckets)).alias("symbol_bucket")
-    ).agg(F.collect_list(F.struct(*[c for c in alerts.columns if c != "tick_ts"])).alias("alerts"))
+    alerts = performance_alerts(read_table(spark, root, "trades"), list_buckets=buckets)
+    fields = [c for c in alerts.columns if c not in ("tick_ts", "symbol_bucket")]
+    per_list = alerts.groupBy("symbol_bucket", "tick_ts").agg(
+        F.collect_list(F.struct(*fields)).alias("alerts"))
     return flatten_lists(per_list, "alerts", keep=["tick_ts"])
 
 
