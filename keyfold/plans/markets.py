@@ -262,7 +262,7 @@ def alert_list_flatten(spark: SparkSession, root: str, list_buckets: int | None
     one tick's alerts for one hash bucket of symbols (by default as many
     buckets as shuffle partitions).  A symbol gives at most one alert per
     tick, so a list holds at most its bucket's symbols, however many trades a
-    hot symbol has; no task gathers every symbol of a tick.  The alerting
+    hot symbol has; no list holds every symbol of a tick.  The alerting
     states are placed by bucket before their ticks are expanded, so the
     alerts themselves are never shuffled."""
     buckets = list_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
