@@ -133,3 +133,24 @@ def test_flattened_alert_lists_give_back_every_alert_once(spark, sf, buckets):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
+
+
+def test_stateful_per_key_with_integer_keys_across_small_batches(spark):
+    """Integer keys whose runs cross Arrow batch edges, plus a null key that
+    is skipped: every key's running count matches a plain scan."""
+    rows = [(k, s) for k in (3, 1, 2) for s in range(k * 4)] + [(None, 99)]
+    df = spark.createDataFrame(rows, "k long, s long")
+
+    def step(key, chunk: pd.DataFrame, state):
+        seen = state or 0
+        out = [(int(key), int(s), seen + i + 1) for i, s in enumerate(chunk["s"].tolist())]
+        return out, seen + len(chunk)
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = sorted(tuple(r) for r in stateful_per_key(
+            df, "k", "s", step, "k long, s long, n long", partitions=2).collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = sorted((k, s, s + 1) for k in (3, 1, 2) for s in range(k * 4))
+    assert got == want
