@@ -7,13 +7,16 @@ files are split at stripe borders, so one large file is read by many tasks.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,59 +26,122 @@ from keyfold.llm.common import shared_folder
 END_ID = 2
 ORC_OPTIONS = {"compression": "zstd", "orc.stripe.size": str(16 << 20), "orc.row.index.stride": "1000",
                "orc.bloom.filter.columns": "key", "orc.bloom.filter.fpp": "0.01"}
-MEMO_PIECES = 400_000
+MEMO_WORDS = 600_000
+BATCH_TEXTS = 1024
 
 
-@lru_cache(maxsize=2)
-def load_tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"   # Spark already runs one task per core
-    return Tokenizer.from_file(path)
+# Byte-level vocabularies spell each byte as one printable character: itself, or the next one from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+SPACE = chr(BYTE_LETTERS[32])
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers the pieces.
-
-    A byte-level BPE tokenizer first cuts a text into words with their leading
-    space and never merges across a cut. A space between a non-space and a letter
-    always begins such a word, so the ids of the pieces between those places, one
-    after another, are the ids of the text. Frequent words are encoded once.
+    """Encodes texts word by word and remembers the words' ids.
+
+    A byte-level BPE tokenizer first cuts a text into pieces and never merges
+    across a cut, and a space before a non-space always begins a piece. The ids
+    of the parts between such spaces, one after another, are therefore the ids of
+    the text, and a frequent word is encoded only once. Texts with white space
+    behind a space or with a special token's name are encoded whole, as are all
+    texts of another kind of tokenizer.
     """
 
     def __init__(self, path: str):
-        self.tokenizer = load_tokenizer(path)
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"   # Spark already runs one task per core
+        self.tokenizer = Tokenizer.from_file(path)
+        rules = json.loads(self.tokenizer.to_str())
+        pre = rules["pre_tokenizer"] or {}
+        self.by_word = (rules["normalizer"] is None and pre.get("type") == "ByteLevel"
+                        and pre.get("use_regex", True) and not pre.get("add_prefix_space"))
+        self.special = [t["content"] for t in rules["added_tokens"]]
+        self.model = self.tokenizer.model
+        self.line, = self._whole(["\n"])
+        self.marks = dict(zip(".,;:!?", self._whole(list(".,;:!?"))))
         self.memo: dict[str, bytes] = {}
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
-        if len(self.memo) > MEMO_PIECES:
-            self.memo.clear()
-        cut = [[t] if any(s in t for s in self.special) else _pieces(t) for t in texts]
-        memo = self.memo
-        new = list({p for pieces in cut for p in pieces if p not in memo})
-        for at in range(0, len(new), 4096):
-            some = new[at:at + 4096]
-            for p, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                memo[p] = np.array(e.ids, "<u4").tobytes()
-        return [b"".join([memo[p] for p in pieces]) for pieces in cut]
-
-
-def _pieces(text: str) -> list[str]:
-    """The text cut before every single space that stands between a non-space and a Latin letter."""
-    parts = text.split(" ")
-    out, piece = [], parts[0]
-    before = piece
-    for part in parts[1:]:
-        if before and part and part[0] < "\u0250" and part[0].isalpha() and not before[-1].isspace():
-            out.append(piece)
-            piece = " " + part
-        else:
-            piece += " " + part
-        before = part
-    out.append(piece)
-    return out
+
+    def encode(self, texts: pa.Array, end: int | None = None) -> pa.ListArray:
+        """Ids of each text, closed by ``end`` if given. No text may be null."""
+        parts = pc.split_pattern(texts, " ") if self.by_word else pc.split_pattern(texts, "\0\0none")
+        starts = parts.offsets.to_numpy()[:-1] - parts.offsets[0].as_py()
+        distinct = parts.flatten().dictionary_encode()
+        word, names = distinct.indices.to_numpy().astype(np.int64), distinct.dictionary.to_pylist()
+        loose = np.array([not w or w[0].isspace() for w in names], bool)
+
+        # The first part has no space before it. It stands for its whole text where that can't be cut.
+        inner = loose[word]
+        inner[starts] = False
+        whole = np.add.reduceat(inner, starts, dtype=np.int64) > 0
+        for s in self.special:
+            whole |= pc.match_substring(texts, s).to_numpy(zero_copy_only=False)
+        first = parts.flatten().take(pa.array(starts)).to_pylist()
+        for i in np.flatnonzero(whole):
+            first[i] = texts[i].as_py()
+        lengths = np.diff(np.append(starts, len(word)))
+        word[np.repeat(whole, lengths)] = len(names)            # an entry without ids
+        word[starts] = len(names) + 1 + np.arange(len(first))
+
+        entries = [*self._words(names, loose), b"", *self._whole(first)]
+        ids = np.frombuffer(b"".join(entries), "<u4")
+        sizes = np.fromiter(map(len, entries), np.int64, len(entries)) // 4
+        begins, n = (np.cumsum(sizes) - sizes)[word], sizes[word]
+        ids = ids[np.repeat(begins - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+        ends = np.cumsum(np.add.reduceat(n, starts))
+        if end is not None:
+            ids, ends = np.insert(ids, ends, end), ends + np.arange(1, len(ends) + 1)
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(ids.astype("<i4")))
+
+    def _words(self, names: list[str], skip: np.ndarray) -> list[bytes]:
+        """Ids of words behind a space; those not seen before are encoded and remembered."""
+        if len(self.memo) > MEMO_WORDS:   # long words are rare, so they make room first
+            self.memo = {w: i for w, i in self.memo.items() if len(w) <= 7}
+            if len(self.memo) > MEMO_WORDS // 2:
+                self.memo = {}
+        found = [self.memo.get(w) for w in names]
+        new = [i for i, f in enumerate(found) if f is None and not skip[i]]
+        for i, coded in zip(new, self._learn([names[i] for i in new])):
+            found[i] = coded
+        return [f or b"" for f in found]
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _letters(self, word: str, space: str = SPACE) -> bytes | None:
+        """Ids of a word of letters, with or without a mark behind it; None for any other.
+
+        Such a word is a single piece (and the mark another), so the tokenizer's
+        model gets it directly.
+        """
+        mark = self.marks.get(word[-1:])
+        stem = word if mark is None else word[:-1]
+        if not stem.isalpha():
+            return None
+        if not stem.isascii():
+            stem = stem.encode().decode("latin-1").translate(BYTE_LETTERS)
+        ids = array("I", [t.id for t in self.model.tokenize(space + stem)]).tobytes()
+        return ids if mark is None else ids + mark
+
+    def _learn(self, words: list[str]) -> list[bytes]:
+        """Encode new words behind a space."""
+        out = [self._letters(w) for w in words]
+        for i, w in enumerate(words):
+            if out[i] is None and w.count("\n") == 1:   # the last word of a line and the first of the next
+                last, first = w.split("\n")
+                if (a := self._letters(last)) and (b := self._letters(first, "")):
+                    out[i] = a + self.line + b
+        other = [i for i, o in enumerate(out) if o is None]
+        for i, ids in zip(other, self._whole([" " + words[i] for i in other])):
+            out[i] = ids
+        self.memo.update(zip(words, out))
+        return out
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> PieceEncoder:
+    """One encoder for all tasks that a worker process runs."""
+    return PieceEncoder(path)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id", text: str = "text",
@@ -83,7 +149,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
     """Write each row's token ids to ORC files under ``path``, in ascending order of ``key``.
 
     Columns: key, part (number of the file in key order), first (ids in the part
-    before this text), ids (closed by ``end_id``). ``tokenizer`` is the path of a
+    before this text), n (its ids), ids (closed by ``end_id``). ``tokenizer`` is the path of a
     tokenizers JSON file that every executor can read. Null texts are empty; null
     keys come first; rows with equal keys stand in the order of their text. No
     rows give a readable table without rows.
@@ -92,24 +158,20 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
     kind = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, first = PieceEncoder(tokenizer), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<u4").tobytes()
+        encoder, part, first = worker_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for b in batches:
-            for at in range(0, b.num_rows, 512):
-                rows = b.slice(at, 512)
-                coded = [e + end for e in encoder.encode(rows.column(1).to_pylist())]
-                ends = np.cumsum([len(c) // 4 for c in coded])
-                ids = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()),
-                                               pa.array(np.frombuffer(b"".join(coded), "<i4")))
-                before = first + np.concatenate(([0], ends[:-1]))
-                first += int(ends[-1])
+            for at in range(0, b.num_rows, BATCH_TEXTS):
+                rows = b.slice(at, BATCH_TEXTS)
+                ids = encoder.encode(rows.column(1), end_id)
+                cuts = ids.offsets.to_numpy().astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array([part] * len(coded), pa.int32()), pa.array(before, pa.int64()), ids],
-                    ["key", "part", "first", "ids"])
+                    [rows.column(0), pa.array([part] * len(ids), pa.int32()), pa.array(first + cuts[:-1]),
+                     pa.array(np.diff(cuts)), ids], ["key", "part", "first", "n", "ids"])
+                first += int(cuts[-1])
 
     rows = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     (rows.repartitionByRange(files, "key").sortWithinPartitions("key", "text")
-     .mapInArrow(run, f"key {kind}, part int, first bigint, ids array<int>")
+     .mapInArrow(run, f"key {kind}, part int, first bigint, n bigint, ids array<int>")
      .write.options(**ORC_OPTIONS).orc(path))
 
 
@@ -139,7 +201,7 @@ def locate(tokens: DataFrame) -> DataFrame:
 
     rows = tokens.select("key", "part", "first", "ids").mapInArrow(
         run, f"key {kind}, part int, first bigint, n_tokens bigint, ids_crc32 bigint")
-    parts = (tokens.groupBy("part").agg(F.max(F.col("first") + F.size("ids")).alias("length"))
+    parts = (tokens.groupBy("part").agg(F.max(F.col("first") + F.col("n")).alias("length"))
              .withColumn("before", F.sum("length").over(Window.orderBy("part")) - F.col("length")))
     return (rows.join(F.broadcast(parts), "part")   # one row per file
             .select("key", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids_crc32"))
