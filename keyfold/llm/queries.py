@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import decontaminate, mixing, simhash, token_store, toxicity
+from keyfold.llm import decontaminate, kneser_ney, mixing, simhash, token_store, toxicity
 from keyfold.llm.common import fold_of, read_table, stored
 
 
@@ -25,6 +25,16 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of each document under a model of all documents outside fold 2 of 7."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = fold_of(F.col("doc_id"), 7) == 2
+    model = kneser_ney.train(docs.where(~held_out))
+    return kneser_ney.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score", "perplexity")
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document enter a mix of one and a half times the corpus, by source weights."""
     texts = stored(read_table(spark, root, "documents").select(
