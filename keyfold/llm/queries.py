@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import decontaminate, kneser_ney, mixing, simhash, token_store, toxicity
+from keyfold.llm import decontaminate, kneser_ney, mixing, pii, simhash, token_store, toxicity
 from keyfold.llm.common import fold_of, read_table, stored
 
 
@@ -64,3 +64,16 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     names = F.array_sort(F.transform("items", lambda i: i.cast("string")))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, payment cards and phone numbers."""
+    found = pii.personal_data(read_table(spark, root, "documents"))
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    rank = lambda s: F.array_position(F.array(*map(F.lit, pii.KINDS)), s["kind"])
+    every = F.transform(F.array_sort(F.transform(F.concat("base", "found"), lambda s: F.struct(
+        rank(s).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))),
+        lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in pii.KINDS],
+                        F.sha2(text(F.col("base")), 256).alias("base_sha256"), text(every).alias("spans"))
