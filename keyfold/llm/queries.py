@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import decontaminate, kneser_ney, mixing, pii, simhash, token_store, toxicity
+from keyfold.llm import decontaminate, imatch, kneser_ney, mixing, pii, simhash, token_store, toxicity
 from keyfold.llm.common import fold_of, read_table, stored
 
 
@@ -77,3 +77,9 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in pii.KINDS],
                         F.sha2(text(F.col("base")), 256).alias("base_sha256"), text(every).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """I-Match fingerprint of each document and of an edited copy, and how alike they are."""
+    docs = read_table(spark, root, "documents")
+    return imatch.fingerprint_edits(docs, imatch.lexicon(docs))
