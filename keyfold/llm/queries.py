@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import decontaminate, imatch, kneser_ney, mixing, pii, simhash, token_store, toxicity
-from keyfold.llm.common import fold_of, read_table, stored
+from keyfold.llm import decontaminate, imatch, kneser_ney, mixing, pii, quality, simhash, token_store, toxicity, warc
+from keyfold.llm.common import fold_of, read_table, shared_folder, stored
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -83,3 +83,35 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """I-Match fingerprint of each document and of an edited copy, and how alike they are."""
     docs = read_table(spark, root, "documents")
     return imatch.fingerprint_edits(docs, imatch.lexicon(docs))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Each page as it reads back from web archives in which equal pages are stored once."""
+    pages = (read_table(spark, root, "pages")
+             .select("page_id", F.col("url").alias("uri"), F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
+             .withColumn("sha", F.sha1("payload")))
+    latest = pages.groupBy("sha").agg(F.max("page_id").alias("latest"))
+    name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
+    records = pages.join(latest, "sha").withColumn("type", F.when(F.col("page_id") < F.col("latest"), "revisit").otherwise("response")).select(
+        F.concat(name("page_id"), F.lit(":"), F.monotonically_increasing_id()).alias("record_id"), "type", "uri",
+        F.when(F.col("type") == "revisit", name("latest")).alias("refers_to"), "payload")
+    path = shared_folder(spark, "archives")
+    warc.write_archives(records, path, date="2026-01-01T00:00:00Z")
+
+    number = lambda c: F.split(c, ":")[2].try_cast("bigint")
+    found = warc.reassembled(warc.read_records(spark, path)).select(
+        number("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("own_bytes"),
+        F.substring_index("digest", ":", -1).alias("payload_digest"), F.col("type").alias("record_type"), number("refers_to").alias("refers_to"), "error")
+    found = stored(found, "pages")
+    sizes = found.where("record_type = 'response'").groupBy("payload_digest").agg(F.max("own_bytes").alias("payload_bytes"))
+    return found.join(sizes, "payload_digest", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is of good quality, learnt from good labels outside fold 1 of 3."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = fold_of(F.col("doc_id"), 3) == 1
+    trusted = read_table(spark, root, "labels").where(~held_out & (F.col("quality") == 1))
+    model = quality.fit(docs, trusted.select("doc_id"), docs.where(~held_out).select("doc_id"))
+    return quality.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
