@@ -206,10 +206,9 @@ def phrase_matches(index: DataFrame, items: list[tuple[object, str]], item_type:
 
 
 def proximity_matches(index: DataFrame, terms: list[str], within: int) -> DataFrame:
-    """Texts in which all ``terms`` occur within ``within`` consecutive words: (id, first, end), word ranges.
+    """Places where all ``terms`` lie within ``within`` consecutive words: (id, first, end), word ranges.
 
-    Each range starts at an occurrence of the rarest term's nearest companions;
-    every occurrence of the rarest term gives at most one range.
+    Each range is as short as possible for its last word; ranges may overlap.
     """
     kind = index.schema["docs"].dataType.elementType.simpleString()
     codes = {w: i for i, w in enumerate(dict.fromkeys(w for t in terms for w in words_of(t)))}
@@ -217,28 +216,22 @@ def proximity_matches(index: DataFrame, terms: list[str], within: int) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for r in range(b.num_rows):
-                ids = b.column("docs")[r].values
                 starts, lengths = (np.frombuffer(b.column(c)[r].as_py(), np.int64) for c in ("starts", "lengths"))
                 postings = Postings(b.column("terms")[r].as_py(), b.column("counts")[r].as_py(),
                                     b.column("places")[r].as_py(), codes, int(starts[-1] + lengths[-1]))
-                lists = sorted((postings.places(np.array([c]))[1] for c in codes.values()), key=len)
-                if not lists or not len(lists[0]):
-                    continue
-                rows = []
-                for place in lists[0].tolist():
-                    doc = int(np.searchsorted(starts, place, side="right")) - 1
-                    low, high = int(starts[doc]), int(starts[doc] + lengths[doc])
-                    near = [x[(x > place - within) & (x < place + within) & (x >= low) & (x < high)] for x in lists]
-                    ranges = [(max(at), at) for first in sorted({int(p) for x in near for p in x if p <= place})
-                              if all(len(x[x >= first]) for x in near)
-                              for at in [[int(x[x >= first][0]) for x in near[1:]] + [place, first]]]
-                    fits = [(end - min(at) + 1, min(at), end) for end, at in ranges if end - min(at) < within]
-                    if fits:
-                        _, first, end = min(fits)
-                        rows.append((doc, first - low, end - low + 1))
+                term, place = postings.places(np.arange(len(codes)))
+                order = np.argsort(place)
+                rows, last, doc = [], {}, -1
+                for t, p in zip(term[order].tolist(), place[order].tolist()):
+                    own = int(np.searchsorted(starts, p, side="right")) - 1
+                    if own != doc:
+                        last, doc = {}, own
+                    last[t] = p
+                    if len(last) == len(codes) and p - min(last.values()) < within:
+                        rows.append((doc, min(last.values()) - int(starts[doc]), p + 1 - int(starts[doc])))
                 if rows:
-                    doc, first, end = zip(*rows)
-                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(doc)), pa.array(first), pa.array(end)],
+                    doc_at, first, end = zip(*rows)
+                    yield pa.RecordBatch.from_arrays([b.column("docs")[r].values.take(pa.array(doc_at)), pa.array(first), pa.array(end)],
                                                      ["id", "first", "end"])
 
     return index.mapInArrow(run, f"id {kind}, first bigint, end bigint")

@@ -34,14 +34,14 @@ def terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, text: str = "text", band: tuple[float, float] = BAND) -> DataFrame:
-    """(term, h0, h1, ...): terms in the band, each with its hash in every slot that keeps it.
+    """(term, h0, h1, ...): hashed terms in the band, each with its part in every slot that keeps it.
 
     The texts' mean number of distinct terms over the band's lower end bounds the
     number of rows, whatever the size of the corpus.
     """
     n = docs.count()
     counted = (docs.select(F.explode(terms(F.coalesce(F.col(text), F.lit("")))).alias("term")).where("term != ''")
-               .groupBy("term").count().where(F.col("count").between(max(2, band[0] * n), max(2, band[1] * n))))
+               .select(F.xxhash64("term").alias("term")).groupBy("term").count().where(F.col("count").between(max(2, band[0] * n), max(2, band[1] * n))))
 
     def slot(rate: int, i: int) -> Column:
         keep = F.pmod(F.xxhash64(F.lit(rate), F.lit(i), "term"), F.lit(rate)) == 0
@@ -103,28 +103,20 @@ def fingerprint_edits(docs: DataFrame, words: DataFrame, key: str = "doc_id", te
     heads = (rows.join(tops, ["block", "id"]).groupBy("block").agg(F.min("text").alias("head"))
              .withColumnRenamed("block", "next").join(after, "next").select("block", "head"))
 
+    heads = stored(heads, "heads")   # one text per block
+
     order = Window.partitionBy("block").orderBy(F.desc("id"), "text")
     n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.left("text", n - half), F.left(F.coalesce("following", "head"), half))
     pairs = (rows.withColumn("following", F.lead("text").over(order)).withColumn("turn", F.row_number().over(order))
              .join(heads, "block").withColumn("edited", edited))
-    versions = pairs.select("block", "turn", "key", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                            F.xxhash64("text").alias("own"), F.xxhash64("edited").alias("own_edited"),
-                            F.posexplode(F.array("text", "edited")).alias("version", "text"))
-    # The empty term stands in every text, so that texts without known terms keep their row.
-    found = (versions.select(*[c for c in versions.columns if c != "text"],
-                             F.explode(F.array_union(terms(F.col("text")), F.array(F.lit("")))).alias("term"))
-             .join(_known(words), "term"))
-    columns = range(len(_PAIRS))
-    part = lambda v: F.array(*[F.coalesce(F.bit_xor(F.when(F.col("version") == v, F.col(f"h{k}"))), F.lit(0)) for k in columns])
-    prints = stored(found.groupBy("block", "turn", "key", "n_chars", "edited_sha256", "own", "own_edited")
-                    .agg(part(0).alias("slots"), part(1).alias("edited_slots")), "fingerprints")
-
-    order = Window.partitionBy("block").orderBy("turn")
-    first = (prints.where("turn = 1").select(F.col("block").alias("next"), F.struct("slots", "own").alias("head"))
-             .join(after, "next").select("block", "head"))
-    near = (prints.withColumn("following", F.lead(F.struct("slots", "own")).over(order)).join(first, "block")
-            .withColumn("following", F.coalesce("following", "head")))
+    prints = _slots(pairs.select("block", "turn", "key", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                                 F.xxhash64("text").alias("own"), F.xxhash64("edited").alias("own_edited"),
+                                 F.array("text", "edited").alias("texts")), words, ["slots", "edited_slots"])
+    first = (_slots(heads.select("block", F.xxhash64("head").alias("own"), F.array("head").alias("texts")), words, ["slots"])
+             .select("block", F.struct("slots", "own").alias("head")))
+    near = (prints.withColumn("following", F.lead(F.struct("slots", "own")).over(Window.partitionBy("block").orderBy("turn")))
+            .join(first, "block").withColumn("following", F.coalesce("following", "head")))
     blank = lambda slots: ~F.exists(slots, lambda h: h != 0)
     text_of = lambda slots, own: F.when(blank(slots), F.lower(F.lpad(F.hex(own), 16, "0"))).otherwise(
         F.lower(F.array_join(F.transform(slots, lambda h: F.lpad(F.hex(h), 16, "0")), "")))
@@ -136,8 +128,23 @@ def fingerprint_edits(docs: DataFrame, words: DataFrame, key: str = "doc_id", te
                        like(F.col("following.slots"), F.col("following.own")).alias("near_next"))
 
 
+def _slots(rows: DataFrame, words: DataFrame, names: list[str]) -> DataFrame:
+    """Replace the column texts (an array) by the slots of each of its texts, under ``names``.
+
+    The other columns must tell the rows apart. Rows that lie together by one of
+    them stay where they are, as only their terms are spread out and folded again.
+    """
+    own = [c for c in rows.columns if c != "texts"]
+    # The empty term stands in every text, so that texts without known terms keep their row.
+    found = (rows.select(*own, F.posexplode("texts").alias("version", "text"))
+             .select(*own, "version", F.explode(F.array_union(terms(F.col("text")), F.array(F.lit("")))).alias("term"))
+             .withColumn("term", F.xxhash64("term")).join(_known(words), "term"))
+    part = lambda v: F.array(*[F.coalesce(F.bit_xor(F.when(F.col("version") == v, F.col(f"h{k}"))), F.lit(0)) for k in range(len(_PAIRS))])
+    return found.groupBy(*own).agg(*[part(v).alias(name) for v, name in enumerate(names)])
+
+
 def _known(words: DataFrame) -> DataFrame:
     """The lexicon and the empty term, sent to all executors if it is small enough."""
-    blank = words.sparkSession.range(1).select(F.lit("").alias("term"), *[F.lit(0).cast("bigint").alias(c) for c in words.columns[1:]])
+    blank = words.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("term"), *[F.lit(0).cast("bigint").alias(c) for c in words.columns[1:]])
     every = words.unionByName(blank)
     return F.broadcast(every) if words.count() <= LEXICON_ROWS else every

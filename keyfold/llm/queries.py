@@ -90,9 +90,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     pages = (read_table(spark, root, "pages")
              .select("page_id", F.col("url").alias("uri"), F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
              .withColumn("sha", F.sha1("payload")))
-    latest = pages.groupBy("sha").agg(F.max("page_id").alias("latest"))
+    repeated = stored(pages.groupBy("sha").agg(F.max("page_id").alias("latest"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated")
     name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
-    records = pages.join(latest, "sha").withColumn("type", F.when(F.col("page_id") < F.col("latest"), "revisit").otherwise("response")).select(
+    records = pages.join(repeated, "sha", "left").withColumn("type", F.when(F.col("page_id") < F.col("latest"), "revisit").otherwise("response")).select(
         F.concat(name("page_id"), F.lit(":"), F.monotonically_increasing_id()).alias("record_id"), "type", "uri",
         F.when(F.col("type") == "revisit", name("latest")).alias("refers_to"), "payload")
     path = shared_folder(spark, "archives")

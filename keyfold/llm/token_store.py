@@ -26,7 +26,7 @@ from keyfold.llm.common import shared_folder
 END_ID = 2
 ORC_OPTIONS = {"compression": "zstd", "orc.stripe.size": str(16 << 20), "orc.row.index.stride": "1000",
                "orc.bloom.filter.columns": "key", "orc.bloom.filter.fpp": "0.01"}
-MEMO_WORDS = 600_000
+MEMO_WORDS = 1_200_000
 BATCH_TEXTS = 1024
 
 
@@ -68,12 +68,14 @@ class PieceEncoder:
         starts = parts.offsets.to_numpy()[:-1] - parts.offsets[0].as_py()
         distinct = parts.flatten().dictionary_encode()
         word, names = distinct.indices.to_numpy().astype(np.int64), distinct.dictionary.to_pylist()
-        loose = np.array([not w or w[0].isspace() for w in names], bool)
+        coded, loose = self._words(names)
 
         # The first part has no space before it. It stands for its whole text where that can't be cut.
-        inner = loose[word]
-        inner[starts] = False
-        whole = np.add.reduceat(inner, starts, dtype=np.int64) > 0
+        whole = np.zeros(len(texts), bool)
+        if loose:
+            inner = np.isin(word, loose)
+            inner[starts] = False
+            whole = np.add.reduceat(inner, starts, dtype=np.int64) > 0
         for s in self.special:
             whole |= pc.match_substring(texts, s).to_numpy(zero_copy_only=False)
         first = parts.flatten().take(pa.array(starts)).to_pylist()
@@ -83,27 +85,37 @@ class PieceEncoder:
         word[np.repeat(whole, lengths)] = len(names)            # an entry without ids
         word[starts] = len(names) + 1 + np.arange(len(first))
 
-        entries = [*self._words(names, loose), b"", *self._whole(first)]
+        entries = [*coded, b"", *self._whole(first)]
         ids = np.frombuffer(b"".join(entries), "<u4")
         sizes = np.fromiter(map(len, entries), np.int64, len(entries)) // 4
         begins, n = (np.cumsum(sizes) - sizes)[word], sizes[word]
-        ids = ids[np.repeat(begins - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+        ids = ids[np.repeat((begins - (np.cumsum(n) - n)).astype(np.int32), n) + np.arange(n.sum(), dtype=np.int32)]
         ends = np.cumsum(np.add.reduceat(n, starts))
         if end is not None:
             ids, ends = np.insert(ids, ends, end), ends + np.arange(1, len(ends) + 1)
         return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(ids.astype("<i4")))
 
-    def _words(self, names: list[str], skip: np.ndarray) -> list[bytes]:
-        """Ids of words behind a space; those not seen before are encoded and remembered."""
+    def _words(self, names: list[str]) -> tuple[list[bytes], list[int]]:
+        """Ids of words behind a space, new ones being encoded and remembered, and which aren't words.
+
+        An empty name or one that starts with white space belongs to a longer run
+        of white space, which can't be cut.
+        """
         if len(self.memo) > MEMO_WORDS:   # long words are rare, so they make room first
             self.memo = {w: i for w, i in self.memo.items() if len(w) <= 7}
             if len(self.memo) > MEMO_WORDS // 2:
                 self.memo = {}
-        found = [self.memo.get(w) for w in names]
-        new = [i for i, f in enumerate(found) if f is None and not skip[i]]
+        found = list(map(self.memo.get, names))
+        if None not in found:
+            return found, []
+        missing = [i for i, f in enumerate(found) if f is None]
+        loose = [i for i in missing if not names[i] or names[i][0].isspace()]
+        for i in loose:
+            found[i] = b""
+        new = [i for i in missing if found[i] is None]
         for i, coded in zip(new, self._learn([names[i] for i in new])):
             found[i] = coded
-        return [f or b"" for f in found]
+        return found, loose
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
