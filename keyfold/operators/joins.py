@@ -123,11 +123,10 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: Column | st
 def checked_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast hint for ``lookup`` if it has at most ``max_rows`` rows.
 
-    The table is cached before counting so that the count and the join share
-    one computation.  Beyond the bound the hint is left out and Spark plans a
-    shuffle join (AQE may still pick a broadcast at run time).
+    Nothing is cached, so each call sees the table as it is now.  Beyond the
+    bound the hint is left out and Spark plans a shuffle join (AQE may still
+    pick a broadcast at run time).
     """
-    lookup = lookup.cache()
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 

@@ -50,6 +50,16 @@ def with_seq_bucket(df: DataFrame, order: str = "seq", width: int = DEFAULT_WIDT
             .drop("_sb_hot"))
 
 
+def _with_carried(rows: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join what each bucket gets from earlier ones; rows with a null key keep theirs too."""
+    on = [*keys, BUCKET]
+    right = carried.select(*[F.col(c).alias(f"_on_{c}") for c in on], *[c for c in carried.columns if c not in on])
+    same = F.lit(True)
+    for c in on:
+        same = same & rows[c].eqNullSafe(right[f"_on_{c}"])
+    return rows.join(right, same).drop(*[f"_on_{c}" for c in on])
+
+
 _RUNNING = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
@@ -67,7 +77,7 @@ def running_total(df: DataFrame, keys: str | Sequence[str], value: Column | str,
     per_bucket = b.groupBy(*keys, BUCKET).agg(agg("_rt_v").alias("_rt_b"))
     prior = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, BUCKET, agg("_rt_b").over(prior).alias("_rt_carry"))
-    joined = b.join(carry, on=[*keys, BUCKET], how="inner")
+    joined = _with_carried(b, carry, keys)
     within = agg("_rt_v").over(Window.partitionBy(*keys, BUCKET).orderBy(order).rowsBetween(
         Window.unboundedPreceding, 0))
     if how == "sum":
@@ -99,7 +109,7 @@ def carry_forward(df: DataFrame, keys: str | Sequence[str], value: Column | str,
     prior = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = last_in_bucket.select(*keys, BUCKET,
                                   F.last("_cf_last", ignorenulls=True).over(prior).alias("_cf_carry"))
-    joined = b.join(carry, on=[*keys, BUCKET], how="inner")
+    joined = _with_carried(b, carry, keys)
     within = Window.partitionBy(*keys, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     prev = F.coalesce(F.last(F.when(F.col("_cf_ok"), F.col("_cf_v")), ignorenulls=True).over(within),
                       F.col("_cf_carry"))

@@ -4,10 +4,11 @@ topic readers, and the operational trades database table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from keyfold import schemas
 from keyfold.functions import upper_text
@@ -34,9 +35,10 @@ def decode_purchases(records: DataFrame) -> DataFrame:
         "purchase_date", decode.parse_english_time("purchase_date"))
 
 
-def decode_trades(records: DataFrame, missing_defaults: bool = True) -> DataFrame:
+def decode_trades(records: DataFrame, missing_defaults: bool = True,
+                  fields: Sequence[decode.Field] = schemas.TRADE_PAYLOAD) -> DataFrame:
     c = classified(records, TRADE_TOPIC).where(F.col("record_class") == decode.DECODED)
-    cols = decode.decoded_columns(schemas.TRADE_PAYLOAD, missing_defaults)
+    cols = decode.decoded_columns(fields, missing_defaults)
     return (c.select("src_partition", "src_offset", "record_key", "record_ts", *cols)
             .withColumn("transaction_ts", decode.trade_time("transaction_timestamp")))
 
@@ -103,10 +105,10 @@ GROUP BY symbol, window(record_ts, '10 seconds')
 def trade_stream_view(spark: SparkSession, records: DataFrame) -> DataFrame:
     """Declare the trade topic as a typed stream for SQL: declared columns
     (shares as BIGINT, the time as text), missing fields null."""
-    decoded = decode_trades(records, missing_defaults=False).select(
-        "src_partition", "src_offset", "record_ts", "symbol", "sector", "industry",
-        F.col("shares").cast("long").alias("shares"), "share_price", "customer_id",
-        "transaction_timestamp", "purchase")
+    fields = [(*f[:3], LongType()) if f[1] == "shares" else f for f in schemas.TRADE_PAYLOAD]
+    decoded = decode_trades(records, missing_defaults=False, fields=fields).select(
+        "src_partition", "src_offset", "record_ts", "symbol", "sector", "industry", "shares",
+        "share_price", "customer_id", "transaction_timestamp", "purchase")
     decoded.createOrReplaceTempView(TRADE_STREAM_VIEW)
     return decoded
 
@@ -241,10 +243,13 @@ def ingest_trade_rows(spark: SparkSession, source: DataFrame, topic_path: str, m
     saved id mark are reshaped into keyed trades and appended to the keyed
     trades topic (a Parquet folder); the mark is saved only after the write.
     Returns the number of rows ingested (0 when nothing is new)."""
-    from keyfold.sources.incremental import ingest_new_rows
+    from keyfold.sources.incremental import ingest_new_rows, read_mark
+
+    # A run that broke off before its mark was saved is repeated into the same folder.
+    after = read_mark(spark, marks_path)
 
     def write(batch: DataFrame) -> None:
-        reshape_rows(batch).write.mode("append").parquet(topic_path)
+        reshape_rows(batch).write.mode("overwrite").parquet(f"{topic_path}/after_id={'start' if after is None else after}")
 
     return ingest_new_rows(spark, source, "txn_id", marks_path, write, run_id)
 

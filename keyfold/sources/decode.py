@@ -72,9 +72,19 @@ def _with_class(parsed: DataFrame, ok: Column, payload: str) -> DataFrame:
         .otherwise(F.lit(REJECT)))
 
 
+def parsed_object(payload: str) -> Column:
+    """The payload as VARIANT; null unless it is one whole JSON value with nothing after it.
+
+    The parser stops after the first value, so the payload is parsed as the first
+    of two elements of an array.
+    """
+    both = f"try_variant_get(try_parse_json(concat('[', {payload}, ',0]')), '$', 'array<variant>')"
+    return F.expr(f"if(size({both}) = 2, get({both}, 0), null)")
+
+
 def classify(records: DataFrame, fields: Sequence[Field], payload: str = "payload") -> DataFrame:
     """Add ``_v`` (the parsed payload) and ``record_class``."""
-    parsed = records.withColumn("_v", F.expr(f"try_parse_json({payload})"))
+    parsed = records.withColumn("_v", parsed_object(payload))
     return _with_class(parsed, fields_ok(fields), payload)
 
 
@@ -82,7 +92,7 @@ def classify_by_topic(records: DataFrame, payloads: Mapping[str, Sequence[Field]
                       payload: str = "payload") -> DataFrame:
     """``classify`` for records of several topics in one pass, each topic
     checked against its own declared fields."""
-    parsed = records.withColumn("_v", F.expr(f"try_parse_json({payload})"))
+    parsed = records.withColumn("_v", parsed_object(payload))
     ok = F.lit(False)
     for topic, fields in reversed(list(payloads.items())):
         ok = F.when(F.col("topic") == F.lit(topic), fields_ok(fields)).otherwise(ok)
@@ -92,7 +102,10 @@ def classify_by_topic(records: DataFrame, payloads: Mapping[str, Sequence[Field]
 def field_value(json_name: str, spark_type, default=None) -> Column:
     type_name = spark_type.simpleString()
     value = F.expr(f"try_variant_get(_v, '$.{json_name}', '{type_name}')")
-    return F.coalesce(value, F.lit(default)) if default is not None else value
+    if default is None:
+        return value
+    # Only a missing or null field has the default; a number out of range is null.
+    return F.when(F.expr(f"try_variant_get(_v, '$.{json_name}', 'string')").isNull(), F.lit(default)).otherwise(value)
 
 
 def decoded_columns(fields: Sequence[Field], missing_defaults: bool = True) -> list[Column]:

@@ -63,27 +63,28 @@ def jdbc_table(spark: SparkSession, url: str, table: str, id_col: str, mark: int
                upper: int | None = None) -> DataFrame:
     """Rows of a database table above ``mark``, read in ``partitions``
     parallel id ranges (the bound is pushed into each range query)."""
-    lower = (mark or 0) + 1
     props = dict(properties or {})
     if upper is None:
-        return spark.read.jdbc(url, table, properties=props).where(F.col(id_col) >= F.lit(lower))
-    return spark.read.jdbc(url, table, column=id_col, lowerBound=lower, upperBound=upper,
-                           numPartitions=partitions, properties=props
-                           ).where(F.col(id_col) >= F.lit(lower))
+        return rows_above(spark.read.jdbc(url, table, properties=props), id_col, mark)
+    # The bounds only set the ranges' width; the first and last range are open.
+    return rows_above(spark.read.jdbc(url, table, column=id_col, lowerBound=(mark or 0) + 1, upperBound=upper,
+                                      numPartitions=partitions, properties=props), id_col, mark)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a written folder has the marker that Spark leaves once a whole write is committed."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
 def append_once(df: DataFrame, table_path: str, batch_id: str) -> bool:
     """Append ``df`` to a Parquet table as batch ``batch_id`` unless that
-    batch is already there; a retried batch therefore lands once.  Returns
-    True when rows were written."""
-    spark = df.sparkSession
+    batch is already there whole; a retried batch therefore lands once, and one
+    that broke off is written anew.  Returns True when rows were written."""
     target = f"{table_path.rstrip('/')}/batch_id={batch_id}"
-    try:
-        spark.read.parquet(target).limit(1).count()
+    if is_complete(df.sparkSession, target):
         return False
-    except AnalysisException:
-        pass
-    df.write.mode("errorifexists").parquet(target)
+    df.write.mode("overwrite").parquet(target)
     return True
 
 

@@ -388,17 +388,17 @@ def start_latest_table(spark: SparkSession, feeds: str, feed: str, key: str, col
 
 
 def start_topic_ingest(spark: SparkSession, topics_path: str, out: str, checkpoint: str | None = None,
-                       delay: str = "1 day", trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None) -> StreamingQuery:
     """Raw log records to typed purchase, trade and click tables plus a
     quarantine table.  Copies of a record (same topic, partition, offset) are
-    dropped across batches while within ``delay`` of the watermark; the
-    checkpoint makes a restart continue after the committed records."""
+    dropped across all batches, however late, and no record is dropped for its
+    age; the identities seen are kept in the state store.  The checkpoint makes a
+    restart continue after the committed records."""
     checkpoint = _checkpoint(spark, checkpoint, "topic_ingest")
     from keyfold.plans import ingest as plans_ingest
     records = (stream_topics(spark, topics_path, "|".join(
         t.replace(".", "\\.") for t in plans_ingest.JSON_TOPICS))
-        .withWatermark("record_ts", delay)
-        .dropDuplicatesWithinWatermark(["topic", "src_partition", "src_offset"]))
+        .dropDuplicates(["topic", "src_partition", "src_offset"]))
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
