@@ -6,13 +6,14 @@ Running totals, carry-forward of the last valid value and trailing frames
 so a key holding a third of the table would serialize the whole job.
 
 Here the rows of a hot key (more than ``width`` rows) also get a *sequence
-bucket* ``floor(seq / width)``; because ``seq`` is unique, a bucket holds at
-most ``width`` rows, whatever the key.  Other keys stay whole.
-Windows run per (key, bucket); what a bucket needs from earlier buckets is a
-small summary (a count, a sum, a last value, or the last ``n`` rows) that is
-computed per bucket, carried forward over the bucket summaries (one row per
-key and bucket), and joined back.  All steps are plain aggregations, windows
-and equi-joins, so Catalyst plans them and AQE can coalesce or split them.
+bucket*, by default ``floor(seq / width)``; because ``seq`` is unique, such a
+bucket holds at most ``width`` rows, whatever the key.  Windows run per (key,
+bucket); what a bucket needs from earlier buckets is a small summary (a sum, a
+last value, or the last ``n`` rows), computed from the rows of hot keys alone,
+carried forward over the bucket summaries (one row per key and bucket), and
+joined back.  Other keys stay whole, and when no key is hot the plan is one
+plain window.  All steps are aggregations, windows and equi-joins, so Catalyst
+plans them and AQE can coalesce or split them.
 """
 
 from __future__ import annotations
@@ -30,34 +31,26 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def with_seq_bucket(df: DataFrame, order: str = "seq", width: int = DEFAULT_WIDTH,
-                    keys: Sequence[str] = ()) -> DataFrame:
-    """Add the sequence bucket.  Only *hot* keys -- those with more than
-    ``width`` rows -- are split into ``floor(order / width)`` buckets; every
-    other key stays whole in bucket 0, which then holds at most ``width``
-    rows and needs nothing carried in.  There are at most ``rows / width``
-    hot keys, so their list is broadcast with a proven size bound.  Without
-    ``keys`` the whole table is one key and is always split."""
-    keys = list(keys)
-    split = F.floor(F.col(order) / F.lit(width)).cast("long")
-    if not keys:
-        return df.withColumn(BUCKET, split)
+def hot_keys(df: DataFrame, keys: Sequence[str], width: int = DEFAULT_WIDTH) -> DataFrame | None:
+    """The keys with more than ``width`` rows, or None when there are none
+    (found by counting rows per key now).  There are at most ``rows / width``
+    of them, so their list may be broadcast."""
     hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_sb_rows"))
-           .where(F.col("_sb_rows") > F.lit(width))
-           .select(*keys, F.lit(True).alias("_sb_hot")))
-    marked = df.join(F.broadcast(hot), on=keys, how="left")
-    return (marked.withColumn(BUCKET, F.when(F.col("_sb_hot"), split).otherwise(F.lit(0).cast("long")))
-            .drop("_sb_hot"))
+           .where(F.col("_sb_rows") > F.lit(width)).select(*keys))
+    return None if hot.isEmpty() else hot
 
 
-def _with_carried(rows: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join what each bucket gets from earlier ones; rows with a null key keep theirs too."""
-    on = [*keys, BUCKET]
-    right = carried.select(*[F.col(c).alias(f"_on_{c}") for c in on], *[c for c in carried.columns if c not in on])
-    same = F.lit(True)
-    for c in on:
-        same = same & rows[c].eqNullSafe(right[f"_on_{c}"])
-    return rows.join(right, same).drop(*[f"_on_{c}" for c in on])
+def with_seq_bucket(df: DataFrame, keys: Sequence[str], hot: DataFrame | None, order: str = "seq",
+                    width: int = DEFAULT_WIDTH, split: Column | None = None) -> DataFrame:
+    """Add the sequence bucket: ``split`` (by default ``floor(order / width)``)
+    for rows of ``hot`` keys, null for all others.  ``split`` must never fall
+    as ``order`` rises.  Without ``keys`` the whole table is one hot key."""
+    if split is None:
+        split = F.floor(F.col(order) / F.lit(width)).cast("long")
+    if not keys:
+        return df.withColumn(BUCKET, split)
+    marked = df.join(F.broadcast(hot.withColumn("_sb_hot", F.lit(True))), on=list(keys), how="left")
+    return marked.withColumn(BUCKET, F.when(F.col("_sb_hot"), split)).drop("_sb_hot")
 
 
 _RUNNING = {"sum": F.sum, "max": F.max, "min": F.min}
@@ -73,11 +66,15 @@ def running_total(df: DataFrame, keys: str | Sequence[str], value: Column | str,
     keys = _keys(keys)
     agg = _RUNNING[how]
     value = F.col(value) if isinstance(value, str) else value
-    b = with_seq_bucket(df, order, width, keys).withColumn("_rt_v", value)
-    per_bucket = b.groupBy(*keys, BUCKET).agg(agg("_rt_v").alias("_rt_b"))
+    hot = hot_keys(df, keys, width) if keys else None
+    if keys and hot is None:
+        whole = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(out, F.coalesce(agg(value).over(whole), F.lit(empty)))
+    b = with_seq_bucket(df, keys, hot, order, width).withColumn("_rt_v", value)
+    per_bucket = b.where(F.col(BUCKET).isNotNull()).groupBy(*keys, BUCKET).agg(agg("_rt_v").alias("_rt_b"))
     prior = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, BUCKET, agg("_rt_b").over(prior).alias("_rt_carry"))
-    joined = _with_carried(b, carry, keys)
+    joined = b.join(carry, [*keys, BUCKET], "left")
     within = agg("_rt_v").over(Window.partitionBy(*keys, BUCKET).orderBy(order).rowsBetween(
         Window.unboundedPreceding, 0))
     if how == "sum":
@@ -101,15 +98,19 @@ def carry_forward(df: DataFrame, keys: str | Sequence[str], value: Column | str,
     key's latest earlier row (by ``order``) where it held; null if none."""
     keys = _keys(keys)
     value = F.col(value) if isinstance(value, str) else value
-    b = (with_seq_bucket(df, order, width, keys)
+    hot = hot_keys(df, keys, width) if keys else None
+    if keys and hot is None:
+        whole = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(out, F.last(F.when(valid, value), ignorenulls=True).over(whole))
+    b = (with_seq_bucket(df, keys, hot, order, width)
          .withColumn("_cf_v", F.when(valid, value))
          .withColumn("_cf_ok", valid & value.isNotNull()))
-    last_in_bucket = b.groupBy(*keys, BUCKET).agg(
+    last_in_bucket = b.where(F.col(BUCKET).isNotNull()).groupBy(*keys, BUCKET).agg(
         F.max_by(F.col("_cf_v"), F.when(F.col("_cf_ok"), F.col(order))).alias("_cf_last"))
     prior = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = last_in_bucket.select(*keys, BUCKET,
                                   F.last("_cf_last", ignorenulls=True).over(prior).alias("_cf_carry"))
-    joined = _with_carried(b, carry, keys)
+    joined = b.join(carry, [*keys, BUCKET], "left")
     within = Window.partitionBy(*keys, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     prev = F.coalesce(F.last(F.when(F.col("_cf_ok"), F.col("_cf_v")), ignorenulls=True).over(within),
                       F.col("_cf_carry"))
@@ -118,8 +119,8 @@ def carry_forward(df: DataFrame, keys: str | Sequence[str], value: Column | str,
 
 
 def with_trailing_rows(df: DataFrame, keys: str | Sequence[str], carry_cols: Sequence[str], n: int,
-                       order: str = "seq", width: int = DEFAULT_WIDTH,
-                       rn: str = "_row_number") -> tuple[DataFrame, Window]:
+                       order: str = "seq", width: int = DEFAULT_WIDTH, rn: str = "_row_number",
+                       split: Column | None = None) -> tuple[DataFrame, Window]:
     """Prepare ``df`` for windows that look back at most ``n`` rows per key.
 
     Returns ``(frame, w)``.  ``frame`` holds every row of ``df`` plus, in each
@@ -129,17 +130,24 @@ def with_trailing_rows(df: DataFrame, keys: str | Sequence[str], carry_cols: Seq
     rows in ``order``.  ``w`` is ordered by ``order`` and partitioned by key and
     bucket; any frame of ``w`` reaching back at most ``n`` rows sees exactly
     the rows a per-key window would.  Drop the ``_halo`` rows afterwards.
+    ``split`` cuts hot keys into buckets when ``order`` is not a number.
     """
     keys = _keys(keys)
     cols = [order, *[c for c in carry_cols if c != order]]
-    b = with_seq_bucket(df, order, width, keys)
-    # The last n rows of every bucket.  A bare row_number() <= n is planned as
+    hot = hot_keys(df, keys, width)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(order)
+    if hot is None:
+        frame = df.withColumn(BUCKET, F.lit(None).cast("long")).withColumn("_halo", F.lit(False))
+        return frame.withColumn(rn, F.row_number().over(w).cast("long")), w
+    b = with_seq_bucket(df, keys, hot, order, width, split)
+    split_rows = b.where(F.col(BUCKET).isNotNull())
+    # The last n rows of every bucket of a hot key.  A bare row_number() <= n is planned as
     # a window group limit, applied before the shuffle as well as after it.
-    tails = (b.select(*keys, BUCKET, *cols)
+    tails = (split_rows.select(*keys, BUCKET, *cols)
              .withColumn("_tr_desc", F.row_number().over(
                  Window.partitionBy(*keys, BUCKET).orderBy(F.col(order).desc())))
              .where(F.col("_tr_desc") <= n))
-    counts = b.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_tr_cnt"))
+    counts = split_rows.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_tr_cnt"))
     # Over the tails only (at most n rows per bucket): the last n rows up to
     # and including each bucket; then the running row count per key.
     wk = Window.partitionBy(*keys).orderBy(BUCKET, order)
@@ -157,7 +165,6 @@ def with_trailing_rows(df: DataFrame, keys: str | Sequence[str], carry_cols: Seq
              .withColumn("_halo", F.lit(True)))
     real = b.withColumn("_halo", F.lit(False)).withColumn("_tr_carry", F.lit(None).cast("long"))
     frame = real.unionByName(halos, allowMissingColumns=True)
-    w = Window.partitionBy(*keys, BUCKET).orderBy(order)
     frame = frame.withColumn(
         rn,
         F.coalesce(F.max("_tr_carry").over(Window.partitionBy(*keys, BUCKET)), F.lit(0))

@@ -22,20 +22,28 @@ from pyspark.sql import functions as F
 from keyfold.operators import ordered
 from keyfold.operators.cogroup import tick_after
 
+HOUR_MICROS = 3_600_000_000
 STAT_COLUMNS = ["average_price", "average_volume", "price_differential", "share_differential"]
 
 
 def moving_stats(trades: DataFrame, n: int = 20, width: int = ordered.DEFAULT_WIDTH,
-                 keep: tuple[str, ...] = ()) -> DataFrame:
+                 keep: tuple[str, ...] = (), clock: str | None = None) -> DataFrame:
     """Per trade (non-null symbol, price and shares): ``trade_number``,
-    moving averages and differentials over ``n`` trades."""
+    moving averages and differentials over ``n`` trades, in ``seq`` order.
+    With ``clock``, a time column, the order is by that time, then ``seq``;
+    a hot symbol's trades are then split by the hour."""
+    keep = tuple(dict.fromkeys([*keep, *([clock] if clock else [])]))
     cols = ["symbol", "seq", "share_price", "shares", *[c for c in keep
                                                        if c not in ("symbol", "seq", "share_price", "shares")]]
     base = (trades.where(F.col("symbol").isNotNull() & F.col("share_price").isNotNull()
                          & F.col("shares").isNotNull())
             .select(*cols))
-    frame, w = ordered.with_trailing_rows(base, "symbol", ["share_price", "shares"], n,
-                                          width=width, rn="trade_number")
+    order, split = "seq", None
+    if clock:
+        base = base.withColumn("_taken", F.struct(clock, "seq"))
+        order, split = "_taken", F.floor(F.unix_micros(clock) / F.lit(HOUR_MICROS)).cast("long")
+    frame, w = ordered.with_trailing_rows(base, "symbol", ["share_price", "shares"], n, order=order,
+                                          width=width, rn="trade_number", split=split)
     cur = w.rowsBetween(1 - n, 0)
     prev = w.rowsBetween(-n, -1)
     num = F.col("trade_number")
@@ -50,7 +58,7 @@ def moving_stats(trades: DataFrame, n: int = 20, width: int = ordered.DEFAULT_WI
              .withColumn("average_volume", F.when(num >= n, F.avg("shares").over(cur)))
              .withColumn("price_differential", differential("share_price"))
              .withColumn("share_differential", differential("shares")))
-    return ordered.drop_halo(stats)
+    return ordered.drop_halo(stats).drop("_taken")
 
 
 def latest_performance(stats: DataFrame, time: str = "record_ts") -> DataFrame:
@@ -69,7 +77,8 @@ def latest_performance(stats: DataFrame, time: str = "record_ts") -> DataFrame:
 
 def alerts_on_ticks(stats: DataFrame, final_tick_source_max: object, time: str = "record_ts",
                     period_seconds: float = 15.0, threshold_pct: float = 0.02,
-                    cutoff: object = None, list_buckets: int | None = None) -> DataFrame:
+                    cutoff: object = None, list_buckets: int | None = None,
+                    by_time: bool = False) -> DataFrame:
     """Alerts per (symbol, tick) from per-trade ``stats``.
 
     ``final_tick_source_max`` is the greatest arrival time of the whole feed;
@@ -78,17 +87,21 @@ def alerts_on_ticks(stats: DataFrame, final_tick_source_max: object, time: str =
     in which the symbol traded, so its window is bounded by the number of
     ticks, and idle ticks are generated only for alerting states.
 
+    With ``by_time`` a symbol's latest trade is the one with the greatest
+    (``time``, ``seq``) instead of the greatest ``seq``.
+
     With ``list_buckets`` each alert also gets ``symbol_bucket``, a hash
     bucket of its symbol, and the alerting states are placed by that bucket
     before their ticks are expanded, so grouping the alerts by (bucket, tick)
     needs no second shuffle: only the states move, not the alerts.
     """
     p_us = int(round(period_seconds * 1_000_000))
-    state_fields = ["seq", "share_price", "shares", *STAT_COLUMNS]
+    latest = [time, "seq"] if by_time else ["seq"]
+    state_fields = [*latest, "share_price", "shares", *STAT_COLUMNS]
     per_tick = (stats.where(F.col(time).isNotNull())
                 .withColumn("tick_ts", tick_after(time, period_seconds))
                 .groupBy("symbol", "tick_ts")
-                .agg(F.max_by(F.struct(*state_fields), F.col("seq")).alias("_arrived")))
+                .agg(F.max_by(F.struct(*state_fields), F.struct(*latest)).alias("_arrived")))
     w = Window.partitionBy("symbol").orderBy("tick_ts")
     final_tick = tick_after(F.lit(final_tick_source_max).cast("timestamp"), period_seconds)
     states = (per_tick

@@ -29,6 +29,7 @@ MOVING_WINDOW = 20
 ALERT_PERIOD_SECONDS = 15.0
 ALERT_THRESHOLD_PCT = 0.02
 ALERT_STOP_AFTER_SECONDS = 15 * 60
+CLOCK_PERIOD_SECONDS = 10.0
 TRADE_SESSION_GAP_SECONDS = 20.0
 ACCOUNT_SESSION_GAP_SECONDS = 60 * 60.0
 COGROUP_PERIOD_SECONDS = 15.0
@@ -90,14 +91,15 @@ def buy_sell(trades: DataFrame) -> DataFrame:
     return trades.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(*_buy_sell_aggs())
 
 
-def recently_updated(trades: DataFrame, as_of: _dt.datetime | None = None,
+def recently_updated(intake: DataFrame, as_of: _dt.datetime | None = None,
                      limit_seconds: float = 3600.0) -> DataFrame:
-    """Buy and sell summaries whose last event time lies within ``limit`` of
-    ``as_of`` (default: the feed's greatest arrival time)."""
+    """Buy and sell summaries whose last trade was taken in at most ``limit``
+    before ``as_of`` (default: the feed's greatest intake time).  The limit
+    selects symbols, never trades within a symbol."""
     if as_of is None:
-        as_of = trades.agg(F.max("record_ts")).first()[0]
-    summary = (trades.where(F.col("symbol").isNotNull()).groupBy("symbol")
-               .agg(*_buy_sell_aggs(), F.max(event_time()).alias("last_update")))
+        as_of = intake.agg(F.max("ingest_ts")).first()[0]
+    summary = (intake.where(F.col("symbol").isNotNull()).groupBy("symbol")
+               .agg(*_buy_sell_aggs(), F.max("ingest_ts").alias("last_update")))
     floor_us = F.unix_micros(F.lit(as_of).cast("timestamp")) - F.lit(int(limit_seconds * 1_000_000))
     return summary.where(F.unix_micros("last_update") >= floor_us)
 
@@ -193,7 +195,7 @@ def buy_sell_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def recently_updated_summaries(spark: SparkSession, root: str, as_of: _dt.datetime | None = None,
                                limit_seconds: float = 3600.0) -> DataFrame:
-    return recently_updated(read_table(spark, root, "trades"), as_of, limit_seconds)
+    return recently_updated(read_table(spark, root, "trade_intake"), as_of, limit_seconds)
 
 
 def moving_average(spark: SparkSession, root: str, width: int = ordered.DEFAULT_WIDTH) -> DataFrame:
@@ -212,47 +214,53 @@ def performance_snapshot(spark: SparkSession, root: str, width: int = ordered.DE
 
 
 def performance_alerts(trades: DataFrame, period_seconds: float = ALERT_PERIOD_SECONDS,
-                       threshold_pct: float = ALERT_THRESHOLD_PCT, time: str = "record_ts",
-                       stop_after_seconds: float | None = None,
+                       threshold_pct: float = ALERT_THRESHOLD_PCT,
                        width: int = ordered.DEFAULT_WIDTH,
                        list_buckets: int | None = None) -> DataFrame:
-    """Alerts per (symbol, tick); with ``stop_after_seconds`` the first trade
-    arriving that long after the feed's first arrival stops all later ticks.
+    """Alerts per (symbol, tick) on ticks of the log append time.
     ``list_buckets`` adds a ``symbol_bucket`` column (see ``alerts_on_ticks``)."""
-    bounds = trades.agg(F.max(time).alias("hi"), F.min(time).alias("lo")).first()
-    cutoff = None
-    if stop_after_seconds is not None and bounds["lo"] is not None:
-        start_us = F.unix_micros(F.lit(bounds["lo"]).cast("timestamp"))
-        late = trades.where(F.unix_micros(time) >= start_us + F.lit(int(stop_after_seconds * 1e6)))
-        first = late.agg(F.min_by(F.col(time), F.col("seq"))).first()[0]
-        cutoff = first
-    stats = moving_stats(trades, MOVING_WINDOW, width, keep=(time,))
-    if bounds["hi"] is None:
-        return alerts_on_ticks(stats.limit(0), _dt.datetime(1970, 1, 1), time, period_seconds,
-                               threshold_pct, list_buckets=list_buckets)
-    return alerts_on_ticks(stats, bounds["hi"], time, period_seconds, threshold_pct, cutoff,
+    last = trades.agg(F.max("record_ts")).first()[0]
+    stats = moving_stats(trades, MOVING_WINDOW, width, keep=("record_ts",))
+    return alerts_on_ticks(stats, last, "record_ts", period_seconds, threshold_pct,
                            list_buckets=list_buckets)
 
 
+def clock_alerts(intake: DataFrame, period_seconds: float = CLOCK_PERIOD_SECONDS,
+                 threshold_pct: float = ALERT_THRESHOLD_PCT, stop_after_seconds: float | None = None,
+                 width: int = ordered.DEFAULT_WIDTH) -> DataFrame:
+    """Alerts per (symbol, tick) on ticks of the wall clock at which trades
+    were taken in (``ingest_ts``).  With ``stop_after_seconds`` the first trade
+    taken in that long after the start, whatever its columns hold, stops all
+    later ticks; until one comes, ticks go on."""
+    clock = F.unix_micros("ingest_ts")
+    start, last = intake.agg(F.min("ingest_ts"), F.max("ingest_ts")).first()
+    cutoff = None
+    if stop_after_seconds is not None and start is not None:
+        stop = F.unix_micros(F.lit(start).cast("timestamp")) + F.lit(int(stop_after_seconds * 1e6))
+        cutoff = intake.where(clock >= stop).agg(F.min("ingest_ts")).first()[0]
+    stats = moving_stats(intake, MOVING_WINDOW, width, clock="ingest_ts")
+    return alerts_on_ticks(stats, last, "ingest_ts", period_seconds, threshold_pct, cutoff, by_time=True)
+
+
 def stock_performance_alerts(spark: SparkSession, root: str,
                              width: int = ordered.DEFAULT_WIDTH) -> DataFrame:
     return performance_alerts(read_table(spark, root, "trades"), width=width)
 
 
-def performance_alerts_until(spark: SparkSession, root: str,
+def performance_alerts_clock(spark: SparkSession, root: str, period_seconds: float = CLOCK_PERIOD_SECONDS,
+                             threshold_pct: float = ALERT_THRESHOLD_PCT,
                              width: int = ordered.DEFAULT_WIDTH) -> DataFrame:
-    return performance_alerts(read_table(spark, root, "trades"),
-                              stop_after_seconds=ALERT_STOP_AFTER_SECONDS, width=width)
+    """Alerts on the wall clock of the job that took the trades in.  Typical
+    settings are every 10 s at 0.02 % and every 5 s at 0.05 %."""
+    return clock_alerts(read_table(spark, root, "trade_intake"), period_seconds, threshold_pct, width=width)
 
 
-def performance_alerts_clock(spark: SparkSession, root: str, period_seconds: float = 10.0,
-                             threshold_pct: float = 0.02) -> DataFrame:
-    """Alerts on the clock rather than on record time: ticks follow the time
-    each trade was taken in (its ingest time).  On replay the log append time
-    stands in for the ingest clock; the streaming form uses processing-time
-    timers.  Typical settings are every 10 s at 0.02 % and every 5 s at
-    0.05 %."""
-    return performance_alerts(read_table(spark, root, "trades"), period_seconds, threshold_pct)
+def performance_alerts_until(spark: SparkSession, root: str,
+                             width: int = ordered.DEFAULT_WIDTH) -> DataFrame:
+    """The clock alerts, stopped for good by the first trade taken in fifteen
+    minutes after the job started."""
+    return clock_alerts(read_table(spark, root, "trade_intake"),
+                        stop_after_seconds=ALERT_STOP_AFTER_SECONDS, width=width)
 
 
 def alert_list_flatten(spark: SparkSession, root: str, list_buckets: int | None = None) -> DataFrame:
@@ -355,10 +363,10 @@ def clicks_trades_cogroup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cogroup_clock(spark: SparkSession, root: str) -> DataFrame:
-    """Co-grouping flushed on the clock.  On replay each row's log append
-    time stands in for the time it was taken in; the streaming form flushes
-    on processing-time triggers."""
-    return clicks_trades_cogroup(spark, root)
+    """Co-grouping flushed on the wall clock at which clicks and trades were
+    taken in, rather than on record time."""
+    return cogroup(read_table(spark, root, "click_intake"), read_table(spark, root, "trade_intake"),
+                   time="ingest_ts")
 
 
 def drop_unkeyed_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -438,30 +446,53 @@ def stamp_processing_time(df: DataFrame, clock: Column | None = None) -> DataFra
     return df.withColumn("processed_ts", clock if clock is not None else F.current_timestamp())
 
 
+def with_stream_time(trades: DataFrame, width: int = ordered.DEFAULT_WIDTH) -> DataFrame:
+    """Keyed trades with their event time ``_t`` and ``_seen``, the greatest
+    event time (microseconds) among them and all trades before them in ``seq``
+    order: the stream time at which each was counted."""
+    keyed = trades.where(F.col("customer_id").isNotNull() & F.col("symbol").isNotNull())
+    timed = keyed.withColumn("_t", event_time()).withColumn("_tu", F.unix_micros("_t"))
+    return ordered.running_total(timed, [], "_tu", "_seen", how="max", empty=None, width=width)
+
+
 def late_tolerant_counts(trades: DataFrame, retention_seconds: float = 15 * 60.0,
                          size: str = COUNT_WINDOW, width: int = ordered.DEFAULT_WIDTH) -> DataFrame:
     """Windowed trade counts that accept a late trade while its window is
-    retained: a trade arriving (in ``seq`` order) when the stream time, the
-    greatest event time seen so far, is ``retention`` or more past its
-    window's end is dropped.  ``accepted`` counts kept rows, ``dropped`` the
-    rest."""
-    keyed = trades.where(F.col("customer_id").isNotNull() & F.col("symbol").isNotNull())
-    timed = keyed.withColumn("_t", event_time())
-    # Stream time seen before each row: running max over the whole feed in seq order.
-    seen = ordered.running_total(timed.withColumn("_tu", F.unix_micros("_t")), [], "_tu", "_seen",
-                                 how="max", empty=None, width=width)
-    win = F.window("_t", size)
-    ret_us = int(retention_seconds * 1_000_000)
-    late = (F.col("_seen") - F.unix_micros(F.col("_win.end"))) >= F.lit(ret_us)
-    return (seen.withColumn("_win", win)
+    retained: a trade is dropped when the stream time is ``retention`` or more
+    past its window's end.  ``accepted`` counts kept rows, ``dropped`` the rest."""
+    late = ((F.col("_seen") - F.unix_micros(F.col("_win.end"))) >= F.lit(int(retention_seconds * 1_000_000)))
+    return (with_stream_time(trades, width).withColumn("_win", F.window("_t", size))
             .groupBy(*SUMMARY_KEYS, "_win")
             .agg(F.count_if(~late).alias("accepted"), F.count_if(late).alias("dropped"))
             .select(*SUMMARY_KEYS, F.col("_win.start").alias("window_start"),
                     F.col("_win.end").alias("window_end"), "accepted", "dropped"))
 
 
+def late_tolerant_sessions(trades: DataFrame, retention_seconds: float = 15 * 60.0,
+                           gap_seconds: float = TRADE_SESSION_GAP_SECONDS,
+                           width: int = ordered.DEFAULT_WIDTH) -> DataFrame:
+    """Session counts under the same rule: a trade on its own would close one
+    gap after its event time, and is dropped when the stream time is
+    ``retention`` or more past that.  Accepted late trades extend and merge
+    sessions; dropped ones are counted in sessions of their own, with
+    ``accepted`` 0."""
+    closes = F.col("_tu") + F.lit(int(gap_seconds * 1_000_000))
+    late = (F.col("_seen") - closes) >= F.lit(int(retention_seconds * 1_000_000))
+    sessions = session_aggregate(with_stream_time(trades, width).withColumn("_late", late),
+                                 [*SUMMARY_KEYS, "_late"], "_t", gap_seconds,
+                                 [("trade_count", F.count(F.lit(1)), "sum")],
+                                 start="window_start", end="window_end")
+    return sessions.select(*SUMMARY_KEYS, "window_start", "window_end",
+                           F.when(F.col("_late"), 0).otherwise(F.col("trade_count")).alias("accepted"),
+                           F.when(F.col("_late"), F.col("trade_count")).otherwise(0).alias("dropped"))
+
+
 def late_data_retention(spark: SparkSession, root: str) -> DataFrame:
-    return late_tolerant_counts(read_table(spark, root, "trades"))
+    """Window and session counts (``kind``) of trades, late ones included
+    while they are retained."""
+    trades = read_table(spark, root, "trades")
+    windows = late_tolerant_counts(trades).select(F.lit("window").alias("kind"), "*")
+    return windows.unionByName(late_tolerant_sessions(trades).select(F.lit("session").alias("kind"), "*"))
 
 
 # --- user functions -----------------------------------------------------------------------

@@ -45,6 +45,14 @@ TRADE_ROWS = _s(("txn_id", LONG), ("smbl", STR), ("sctr", STR), ("indsty", STR),
 TOPIC_RECORDS = _s(("topic", STR), ("src_partition", INT), ("src_offset", LONG), ("record_key", STR),
                    ("payload", STR), ("record_ts", TS))
 
+# Feeds as one running job took them in; ``ingest_ts`` is its wall clock.
+TRADE_INTAKE = _s(("seq", LONG), ("symbol", STR), ("shares", INT), ("share_price", DBL),
+                  ("customer_id", STR), ("transaction_ts", TS), ("purchase", BOOL), ("record_ts", TS),
+                  ("ingest_ts", TS))
+
+CLICK_INTAKE = _s(("seq", LONG), ("symbol", STR), ("link", STR), ("click_ts", TS), ("record_ts", TS),
+                  ("ingest_ts", TS))
+
 TABLES: dict[str, StructType] = {
     "trades": TRADES,
     "purchases": PURCHASES,
@@ -56,6 +64,8 @@ TABLES: dict[str, StructType] = {
     "customer_names": CUSTOMER_NAMES,
     "trade_rows": TRADE_ROWS,
     "topic_records": TOPIC_RECORDS,
+    "trade_intake": TRADE_INTAKE,
+    "click_intake": CLICK_INTAKE,
 }
 
 # Payload fields per JSON topic: (json field, column, declared JSON kind, Spark type).

@@ -16,7 +16,7 @@ from collections import Counter
 import duckdb
 
 FEEDS = ["trades", "purchases", "click_events", "ticker_updates", "beer_orders", "industry_news",
-         "company_names", "customer_names", "trade_rows", "topic_records"]
+         "company_names", "customer_names", "trade_rows", "topic_records", "trade_intake", "click_intake"]
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -2,12 +2,12 @@
 
 import pytest
 
-from keyfold.plans import ingest, load_sql, markets, results, retail, sql_names
+from keyfold.plans import ingest, load_sql, markets, reports, results, retail, sql_names
 from tests.conftest import data_dir
 from tests.oracle import compare
 
 JOBS = {}
-for module in (ingest, markets, results, retail):
+for module in (ingest, markets, reports, results, retail):
     for name in sql_names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
@@ -26,7 +26,8 @@ def test_job_matches_reference_sql(spark, name, sf):
 
 @pytest.mark.parametrize("name", ["moving_average", "moving_differential", "performance_snapshot",
                                   "stock_performance_alerts", "retail_running_rewards",
-                                  "beer_currency_routing"])
+                                  "beer_currency_routing", "performance_alerts_clock",
+                                  "loyalty_voucher_issue"])
 def test_narrow_sequence_buckets_give_the_same_result(spark, name):
     """With tiny sequence buckets the busier keys count as hot and span many
     buckets, so the carried-in summaries and halo rows decide the result."""
@@ -38,5 +39,8 @@ def test_narrow_sequence_buckets_give_the_same_result(spark, name):
            "retail_running_rewards": lambda: retail.running_rewards(
                retail.read_table(spark, root, "purchases"), width=5),
            "beer_currency_routing": lambda: retail.route_beer_sales(
-               retail.read_table(spark, root, "beer_orders"), width=10)}[name]
+               retail.read_table(spark, root, "beer_orders"), width=10),
+           "performance_alerts_clock": lambda: markets.performance_alerts_clock(spark, root, width=50),
+           "loyalty_voucher_issue": lambda: reports.vouchers(
+               retail.read_table(spark, root, "purchases"), width=5)}[name]
     assert compare(job(), root, load_sql(name)) is None
