@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType
 
 from keyfold import schemas
 from keyfold.functions import upper_text
+from keyfold.session import shared_folder
 from keyfold.sources import decode
 from keyfold.sources.tables import read_table
 from keyfold.sources.topics import distinct_records, topic_from, topics_matching
@@ -31,7 +32,7 @@ def classified(records: DataFrame, topic: str) -> DataFrame:
 def decode_purchases(records: DataFrame) -> DataFrame:
     c = classified(records, PURCHASE_TOPIC).where(F.col("record_class") == decode.DECODED)
     cols = decode.decoded_columns(schemas.PURCHASE_PAYLOAD)
-    return c.select("src_partition", "src_offset", *cols).withColumn(
+    return c.select("src_partition", "src_offset", "record_ts", *cols).withColumn(
         "purchase_date", decode.parse_english_time("purchase_date"))
 
 
@@ -71,20 +72,26 @@ def class_counts(records: DataFrame, topics: tuple[str, ...] = JSON_TOPICS) -> D
         F.count_if(F.col("record_class") == decode.DELETE).alias("deletes"))
 
 
-def as_trade_table(decoded: DataFrame) -> DataFrame:
-    """Decoded trades with the columns of the ``trades`` table."""
-    return decoded.select(
-        F.lit(None).cast("long").alias("seq"), "src_partition", "record_key", "symbol", "sector",
-        "industry", "shares", "share_price", "customer_id", "transaction_ts", "purchase", "record_ts")
+def as_stored_table(decoded: DataFrame, table: str) -> DataFrame:
+    """Decoded records with the columns of the stored feed ``table``.  ``seq``
+    is the log position: unique, and rising with the offset in each partition."""
+    position = F.shiftleft(F.col("src_partition").cast("long"), 40) + F.col("src_offset")
+    return decoded.withColumn("seq", position).select(
+        *[F.col(f.name).cast(f.dataType) for f in schemas.TABLES[table]])
+
+
+def typed_tables(records: DataFrame) -> dict[str, DataFrame]:
+    """The typed purchase, trade and click tables and the quarantine table."""
+    return {"purchases": as_stored_table(decode_purchases(records), "purchases"),
+            "trades": as_stored_table(decode_trades(records), "trades"),
+            "click_events": as_stored_table(decode_clicks(records), "click_events"),
+            "quarantine": rejects(records)}
 
 
 def write_ingested_tables(records: DataFrame, path: str) -> None:
-    """Write the typed purchase, trade and click tables and the quarantine
-    table under ``path`` (one folder each)."""
-    decode_purchases(records).write.mode("overwrite").parquet(f"{path}/purchases")
-    decode_trades(records).write.mode("overwrite").parquet(f"{path}/trades")
-    decode_clicks(records).write.mode("overwrite").parquet(f"{path}/click_events")
-    rejects(records).write.mode("overwrite").parquet(f"{path}/quarantine")
+    """Write the typed and quarantine tables under ``path`` (one folder each)."""
+    for name, table in typed_tables(records).items():
+        table.write.mode("overwrite").parquet(f"{path}/{name}")
 
 
 # --- SQL views over the trade topic -------------------------------------------------------
@@ -163,7 +170,7 @@ def rows_for_table(trades: DataFrame, base_id: int) -> DataFrame:
 # --- jobs -------------------------------------------------------------------------------
 
 def decode_purchase_records(spark: SparkSession, root: str) -> DataFrame:
-    return decode_purchases(read_table(spark, root, "topic_records"))
+    return decode_purchases(read_table(spark, root, "topic_records")).drop("record_ts")
 
 
 def decode_trade_records(spark: SparkSession, root: str) -> DataFrame:
@@ -182,9 +189,12 @@ def quarantine_corrupt_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_ingest_to_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Per topic, how many records decoded, were rejected or were deletes
-    (``write_ingested_tables`` writes the typed and quarantine tables)."""
-    return class_counts(read_table(spark, root, "topic_records"))
+    """Write the typed and quarantine tables to a new shared folder; returns,
+    per topic, how many records decoded, were rejected or were deletes.
+    (``keyfold.streaming.jobs.start_topic_ingest`` keeps such tables current.)"""
+    records = read_table(spark, root, "topic_records")
+    write_ingested_tables(records, shared_folder(spark, "ingested"))
+    return class_counts(records)
 
 
 def sql_tumbling_share_sum(spark: SparkSession, root: str) -> DataFrame:
@@ -227,12 +237,13 @@ def db_trade_ingest_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_trades_to_db(spark: SparkSession, root: str) -> DataFrame:
-    """The rows an append of all trades adds to the operational table, with
-    identities above the table's current largest ``txn_id``."""
-    table = read_table(spark, root, "trade_rows")
-    base = table.agg(F.max("txn_id")).first()[0] or 0
-    return rows_for_table(read_table(spark, root, "trades"), int(base))
-
+    """Append all trades to an operational table in a new shared folder and
+    read the appended rows back.  Identities continue above the largest
+    ``txn_id`` of the rows that the stored table holds already."""
+    present = read_table(spark, root, "trade_rows").agg(F.max("txn_id")).first()[0] or 0
+    table = shared_folder(spark, "trade-rows")
+    append_trades(spark, read_table(spark, root, "trades"), table, "first", int(present))
+    return spark.read.parquet(table).drop("batch_id")
 
 
 # --- database ingest and append runs ------------------------------------------------------
@@ -259,15 +270,16 @@ def ingested_totals(spark: SparkSession, topic_path: str) -> DataFrame:
     return totals_by_symbol(spark.read.parquet(topic_path))
 
 
-def append_trades(spark: SparkSession, trades: DataFrame, table_path: str, batch_id: str) -> bool:
+def append_trades(spark: SparkSession, trades: DataFrame, table_path: str, batch_id: str,
+                  above: int = 0) -> bool:
     """Append trades to the operational table (a Parquet table) as batch
-    ``batch_id``, with identities above the table's current largest id; a
+    ``batch_id``, with identities above ``above`` and the table's largest id; a
     retried batch is not appended twice.  Returns True if rows were added."""
     from pyspark.sql.utils import AnalysisException
 
     from keyfold.sources.incremental import append_once
     try:
-        base = spark.read.parquet(table_path).agg(F.max("txn_id")).first()[0] or 0
+        base = max(above, spark.read.parquet(table_path).agg(F.max("txn_id")).first()[0] or 0)
     except AnalysisException:
-        base = 0
+        base = above
     return append_once(rows_for_table(trades, int(base)), table_path, batch_id)

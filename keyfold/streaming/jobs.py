@@ -15,16 +15,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyfold.functions import event_time, upper_text
 from keyfold.operators.joins import interval_join
+from keyfold.operators.performance import latest_performance
 from keyfold.plans import markets, retail
 from keyfold.plans.results import sector_counts
 from keyfold.session import checkpoint_root
 from keyfold.sources.tables import stream_table
 from keyfold.sources.topics import stream_topics
 from keyfold.streaming.sinks import fan_out, write_once
-from keyfold.streaming.stateful import (moving_stats_stream, performance_alerts_stream,
+from keyfold.streaming.stateful import (clock_alerts_stream, moving_stats_stream, performance_alerts_stream,
                                         running_points_stream)
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
+SNAPSHOT_COLUMNS = ["symbol", "current_price", "current_volume", "average_price", "average_volume",
+                    "price_differential", "share_differential", "trade_count", "last_update"]
 
 
 def _checkpoint(spark: SparkSession, checkpoint: str | None, job: str) -> str:
@@ -97,7 +100,7 @@ def start_moving_stats(spark: SparkSession, feeds: str, out: str, checkpoint: st
                        trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
     checkpoint = _checkpoint(spark, checkpoint, "moving_stats")
     trades = stream_table(spark, feeds, "trades", files_per_batch)
-    return _start(moving_stats_stream(trades), checkpoint, trigger, batch_fn=_batches_to(out))
+    return _start(moving_stats_stream(trades).drop("record_ts"), checkpoint, trigger, batch_fn=_batches_to(out))
 
 
 def start_performance_alerts(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
@@ -326,27 +329,22 @@ def start_performance_snapshot(spark: SparkSession, feeds: str, out: str, checkp
     stats = moving_stats_stream(stream_table(spark, feeds, "trades", files_per_batch))
 
     def latest(batch: DataFrame, batch_id: int) -> None:
-        cols = [c for c in batch.columns if c != "symbol"]
-        snap = (batch.groupBy("symbol").agg(F.max_by(F.struct(*cols), F.col("seq")).alias("_l"),
-                                            F.count(F.lit(1)).alias("_n"))
-                .select("symbol", "_l.*"))
-        write_once(snap, out, batch_id)
+        # A trade's number is the count of its symbol's trades so far.
+        snap = latest_performance(batch).drop("trade_count")
+        counts = batch.groupBy("symbol").agg(F.max("trade_number").alias("trade_count"))
+        write_once(snap.join(counts, "symbol").select(*SNAPSHOT_COLUMNS), out, batch_id)
 
     return _start(stats, checkpoint, trigger, batch_fn=latest)
 
 
 def start_performance_alerts_clock(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
                                    period_ms: int = 10_000, threshold_pct: float = 0.02,
-                                   delay: str = "0 seconds",
                                    files_per_batch: int | None = None) -> StreamingQuery:
-    """Alerts on the wall clock: trades are stamped with the time they are
-    taken in, and the ticks follow that clock (every 10 s at 0.02 %, or pass
-    ``period_ms=5000, threshold_pct=0.05``)."""
+    """Alerts on the wall clock, every 10 s at 0.02 % (or pass
+    ``period_ms=5000, threshold_pct=0.05``).  They go on while no trades arrive."""
     checkpoint = _checkpoint(spark, checkpoint, "performance_alerts_clock")
-    trades = markets.stamp_processing_time(stream_table(spark, feeds, "trades", files_per_batch))
-    alerts = performance_alerts_stream(trades.withColumn("record_ts", F.col("processed_ts")), delay,
-                                       period_ms, threshold_pct)
-    return _start(alerts, checkpoint, {"processingTime": f"{period_ms // 1000} seconds"},
+    alerts = clock_alerts_stream(stream_table(spark, feeds, "trades", files_per_batch), period_ms, threshold_pct)
+    return _start(alerts, checkpoint, {"processingTime": f"{period_ms} milliseconds"},
                   batch_fn=_batches_to(out))
 
 
@@ -403,10 +401,8 @@ def start_topic_ingest(spark: SparkSession, topics_path: str, out: str, checkpoi
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_once(plans_ingest.decode_purchases(batch), f"{out}/purchases", batch_id)
-            write_once(plans_ingest.decode_trades(batch), f"{out}/trades", batch_id)
-            write_once(plans_ingest.decode_clicks(batch), f"{out}/click_events", batch_id)
-            write_once(plans_ingest.rejects(batch), f"{out}/quarantine", batch_id)
+            for name, table in plans_ingest.typed_tables(batch).items():
+                write_once(table, f"{out}/{name}", batch_id)
         finally:
             batch.unpersist()
 

@@ -20,7 +20,8 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 REWARD_OUTPUT = ("seq long, customer_id string, member string, purchase_total double, points int, "
                  "total_points long")
 STATS_OUTPUT = ("seq long, symbol string, trade_number long, average_price double, "
-                "average_volume double, price_differential double, share_differential double")
+                "average_volume double, price_differential double, share_differential double, "
+                "share_price double, shares int, record_ts timestamp")
 
 
 class RunningPoints(StatefulProcessor):
@@ -53,7 +54,7 @@ class MovingStats(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         n = self.n
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        pdf = pd.concat(list(rows)).sort_values("seq", kind="stable", ignore_index=True)
         if self.window.exists():
             count, prices, volumes = self.window.get()
             prices, volumes = list(prices), list(volumes)
@@ -77,7 +78,8 @@ class MovingStats(StatefulProcessor):
             out["price_differential"].append(_differential(price, before_p) if count > n else 0.0)
             out["share_differential"].append(_differential(shares, before_v) if count > n else 0.0)
         self.window.update((count, prices, volumes))
-        yield pd.DataFrame(out)
+        yield pd.DataFrame(out).assign(share_price=pdf["share_price"], shares=pdf["shares"],
+                                       record_ts=pdf["record_ts"])
 
     def close(self) -> None:
         pass
@@ -168,17 +170,75 @@ class PerformanceAlerts(StatefulProcessor):
         self.done.update((last,))
         if not out:
             return iter([])
-        cols = ["last_seq", "current_price", "current_volume", "price_differential",
-                "share_differential", "average_price", "average_volume"]
-        frame = pd.DataFrame([s for _, s in out], columns=cols)
-        frame.insert(0, "tick_ts", pd.to_datetime([t for t, _ in out], unit="ms"))
-        frame.insert(0, "symbol", key[0])
-        return iter([frame])
+        return iter([_alert_rows(key[0], out)])
 
     def close(self) -> None:
         pass
 
 
+class ClockAlerts(StatefulProcessor):
+    """Per symbol: moving statistics per trade and alerts on the wall clock.
+
+    While the latest trade's statistics reach the threshold, a processing-time
+    timer stands at the next tick (a multiple of ``period_ms``).  It emits the
+    statistics known when it fires, once for every tick since the last one,
+    whether or not new trades arrived.
+    """
+
+    def __init__(self, period_ms: int = 10_000, threshold_pct: float = 0.02, n: int = 20):
+        self.period_ms, self.threshold, self.n = period_ms, threshold_pct, n
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.window = handle.getValueState("window", "count long, prices array<double>, volumes array<double>")
+        self.current = handle.getValueState("current", _SNAPSHOT)
+        self.next_tick = handle.getValueState("next_tick", "tick long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        n = self.n
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        count, prices, volumes = self.window.get() if self.window.exists() else (0, [], [])
+        prices = [*prices, *pdf["share_price"].astype(float)]
+        volumes = [*volumes, *pdf["shares"].astype(float)]
+        count += len(pdf)
+        self.current.update((
+            int(pdf["seq"].iloc[-1]), prices[-1], int(volumes[-1]),
+            _differential(prices[-1], prices[-n - 1:-1]) if count > n else 0.0,
+            _differential(volumes[-1], volumes[-n - 1:-1]) if count > n else 0.0,
+            _mean(prices[-n:]) if count >= n else None, _mean(volumes[-n:]) if count >= n else None))
+        self.window.update((count, prices[-n:], volumes[-n:]))
+        if _alerts(self.current.get(), self.threshold) and not self.next_tick.exists():
+            self._wait(timerValues.getCurrentProcessingTimeInMs())
+        return iter([])
+
+    def _wait(self, now: int) -> None:
+        tick = (now // self.period_ms + 1) * self.period_ms
+        self.next_tick.update((tick,))
+        self.handle.registerTimer(tick)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        now, state = timerValues.getCurrentProcessingTimeInMs(), self.current.get()
+        if not _alerts(state, self.threshold):
+            self.next_tick.clear()
+            return iter([])
+        ticks = range(expiredTimerInfo.getExpiryTimeInMs(), now + 1, self.period_ms)
+        self._wait(now)
+        return iter([_alert_rows(key[0], [(t, state) for t in ticks])])
+
+    def close(self) -> None:
+        pass
+
+
+def _alert_rows(symbol: str, alerts: list[tuple[int, tuple]]) -> pd.DataFrame:
+    """One row per (tick, statistics) in the columns of ``ALERT_OUTPUT``."""
+    frame = pd.DataFrame([s for _, s in alerts], columns=[
+        "last_seq", "current_price", "current_volume", "price_differential", "share_differential",
+        "average_price", "average_volume"])
+    frame.insert(0, "tick_ts", pd.to_datetime([t for t, _ in alerts], unit="ms"))
+    frame.insert(0, "symbol", symbol)
+    return frame
+
+
 def _alerts(state: tuple, threshold: float) -> bool:
     return any(d is not None and d >= threshold for d in (state[3], state[4]))
 
@@ -204,7 +264,7 @@ def running_points_stream(rewards: DataFrame) -> DataFrame:
 def moving_stats_stream(trades: DataFrame, n: int = 20) -> DataFrame:
     """Moving statistics on a stream of trades with symbol, price and shares set."""
     base = trades.where("symbol IS NOT NULL AND share_price IS NOT NULL AND shares IS NOT NULL").select(
-        "symbol", "seq", "share_price", "shares")
+        "symbol", "seq", "share_price", "shares", "record_ts")
     return base.groupBy("symbol").transformWithStateInPandas(MovingStats(n), STATS_OUTPUT, "Append", "None")
 
 
@@ -218,3 +278,11 @@ def performance_alerts_stream(trades: DataFrame, delay: str = "1 hour", period_m
                     F.unix_micros("record_ts").alias("arrival_us")))
     return base.groupBy("symbol").transformWithStateInPandas(
         PerformanceAlerts(period_ms, threshold_pct), ALERT_OUTPUT, "Append", "EventTime")
+
+
+def clock_alerts_stream(trades: DataFrame, period_ms: int = 10_000, threshold_pct: float = 0.02) -> DataFrame:
+    """Alerts on a stream of trades; ticks follow the wall clock (see ``ClockAlerts``)."""
+    base = trades.where("symbol IS NOT NULL AND share_price IS NOT NULL AND shares IS NOT NULL").select(
+        "symbol", "seq", "share_price", "shares")
+    return base.groupBy("symbol").transformWithStateInPandas(
+        ClockAlerts(period_ms, threshold_pct), ALERT_OUTPUT, "Append", "ProcessingTime")

@@ -193,9 +193,9 @@ def test_snapshot_stream_and_state_reader(spark, feeds):
     out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
     run(jobs.start_performance_snapshot(spark, feeds, out, ckpt, AVAILABLE_NOW, files_per_batch=1))
     snap = read_latest(spark, out, "symbol")
-    want = markets.moving_stats(read_table(spark, data_dir("sf0.001"), "trades"))
-    want = want.groupBy("symbol").agg(F.max("seq").alias("seq"))
-    assert same_rows(snap.select("symbol", "seq"), want)
+    want = markets.performance_snapshot(spark, data_dir("sf0.001"))
+    assert snap.columns == want.columns
+    assert same_rows(snap, want)
     counts_out, counts_ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
     run(jobs.start_sector_counts(spark, feeds, counts_out, counts_ckpt, AVAILABLE_NOW, files_per_batch=2))
     from keyfold.plans.results import sector_counts_from_state
@@ -203,14 +203,23 @@ def test_snapshot_stream_and_state_reader(spark, feeds):
     assert same_rows(got, sector_counts(read_table(spark, data_dir("sf0.001"), "trades")))
 
 
-def test_clock_alerts_run(spark, feeds):
-    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
-    q = jobs.start_performance_alerts_clock(spark, feeds, out, ckpt, period_ms=1000, files_per_batch=2)
-    q.processAllAvailable()
-    time.sleep(2.5)
-    q.processAllAvailable()
+def test_clock_alerts_go_on_while_the_feed_is_idle(spark):
+    # Made-up trades: UP ends above its average, DOWN below it.
+    rows = [(i * 2 + j, symbol, 10, last if i == 20 else 100.0)
+            for i in range(21) for j, (symbol, last) in enumerate([("UP", 110.0), ("DOWN", 90.0)])]
+    feeds, out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
+    spark.createDataFrame(rows, "seq long, symbol string, shares int, share_price double").write.parquet(
+        f"{feeds}/trades.parquet")
+    q = jobs.start_performance_alerts_clock(spark, feeds, out, ckpt, period_ms=1000)
+    deadline, alerts = time.time() + 60, []
+    while time.time() < deadline and len(alerts) < 3:
+        time.sleep(2)
+        if any(name.startswith("batch_id=") for name in os.listdir(out)):
+            alerts = spark.read.schema("symbol string, tick_ts timestamp, last_seq long, current_price double"
+                                       ).parquet(out).collect()
     q.stop()
-    assert q.exception() is None
+    assert len(alerts) >= 3 and len({a.tick_ts for a in alerts}) == len(alerts)
+    assert {(a.symbol, a.last_seq, a.current_price) for a in alerts} == {("UP", 40, 110.0)}
 
 
 def test_ticker_stream_and_table(spark):
@@ -248,12 +257,11 @@ def test_topic_ingest_stream_drops_copies(spark):
         part.write.mode("append").partitionBy("topic").parquet(topics)
     out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
     run(jobs.start_topic_ingest(spark, topics, out, ckpt, trigger=AVAILABLE_NOW))
-    for name, want in (("purchases", ingest.decode_purchases(records)),
-                       ("trades", ingest.decode_trades(records)),
-                       ("click_events", ingest.decode_clicks(records)),
-                       ("quarantine", ingest.rejects(records))):
+    for name, want in ingest.typed_tables(records).items():
         got = spark.read.parquet(f"{out}/{name}").drop("batch_id")
-        assert same_collected(got.select(*want.columns), want), name
+        assert same_collected(got, want), name
+        if name != "quarantine":
+            assert got.columns == read_table(spark, root, name).columns
 
 
 def test_session_enrichment_streams(spark):
