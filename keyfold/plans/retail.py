@@ -164,7 +164,7 @@ def employee_audit_records(spark: SparkSession, root: str) -> DataFrame:
 
 def retail_masked_fanout(spark: SparkSession, root: str) -> DataFrame:
     """The masked purchases output of the fan-out (patterns and rewards are
-    written by ``keyfold.streaming.retail.run_masked_fanout``)."""
+    written by ``keyfold.streaming.jobs.start_masked_fanout``)."""
     return masked(read_table(spark, root, "purchases"))
 
 
