@@ -1,32 +1,37 @@
 """Toxicity by nearest labelled examples under exact TF-IDF cosine.
 
-Labelled examples form an inverted index cut into blocks. Each term keeps the
-largest weight it has in every block, so a text's best possible similarity to a
-block is known before the block is read, and blocks that can't hold one of the
-nearest examples are skipped. The neighbours vote with their similarities; the
-votes are calibrated on the examples themselves, each left out in turn.
+Every text is compared with every labelled example over all terms that any example
+holds, weighted by how many documents of the corpus hold them. Its nearest examples
+vote with their similarities and are its evidence. Insults are few among a text's
+words, so a second vote compares only the terms whose use differs clearly between
+the classes. Those form an inverted index cut into blocks; each term keeps its
+largest weight in every block, so blocks that can't hold one of the nearest examples
+are skipped. Both votes are calibrated together on the examples, each left out in turn.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.common import stored
 
 EXAMPLES_PER_CLASS = 4096    # labelled texts of each class in the index at most
-MAX_TERMS = 4096             # terms in the index at most, the most telling ones first
-MIN_TEXTS = 3                # examples that must hold a term
+MAX_TELLING = 4096           # terms in the second vote at most, the most telling ones first
+MIN_TEXTS = 3                # examples that must hold a telling term
 MIN_Z = 5.0                  # standard errors by which a term's rate must differ between the classes
 MIN_LOG_ODDS = 1.0           # and how far its log odds must differ
 BLOCK = 64                   # examples per block
 NEIGHBOURS = 15
+DENSE_TERMS = 2048           # most frequent terms, whose weights are kept as a matrix
+GROUP = 128                  # texts compared at once
 
 # Everything but ASCII letters, digits and non-ASCII bytes becomes a space.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
@@ -45,22 +50,87 @@ def terms_of(word: bytes) -> tuple[bytes, ...]:
     return (word, *{f"{letters[:n]}*".encode() for n in (4, 5) if len(letters) > n})
 
 
+class WholeVectors:
+    """The examples' TF-IDF vectors over all terms, by term."""
+
+    def __init__(self, idf: np.ndarray, examples: int, example: np.ndarray, term: np.ndarray, tf: np.ndarray):
+        w = (1 + np.log(tf)) * idf[term]
+        w = w / np.sqrt(np.bincount(example, w * w, minlength=examples))[example]
+        order = np.lexsort((example, term))
+        self.idf, self.examples, self.dense = idf, examples, None
+        self.doc, self.weight = example[order].astype(np.int32), w[order].astype(np.float32)
+        self.start = np.searchsorted(term[order], np.arange(len(idf) + 1))
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"dense": None}   # each worker builds it from the postings
+
+    def _matrix(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each term's row or -1, and the rows of the most frequent terms."""
+        if self.dense is None:
+            n = np.diff(self.start)
+            often = np.argsort(-n, kind="stable")[:DENSE_TERMS]
+            row = np.full(len(n), -1)
+            row[often] = np.arange(len(often))
+            at = np.repeat(row, n)
+            matrix = np.zeros((len(often), self.examples), np.float32)
+            matrix[at[at >= 0], self.doc[at >= 0]] = self.weight[at >= 0]
+            self.dense = row, matrix
+        return self.dense
+
+    def nearest(self, texts: list[dict[int, int]], k: int, first: int | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each text's nearest examples and their cosines, best first; equal cosines by index order.
+
+        Terms that no example holds don't count towards a text's length, which
+        scales all its cosines alike. ``first``: the texts are the examples from
+        this number on, and none is its own neighbour.
+        """
+        if not self.examples or not texts:
+            return [(np.zeros(0, np.int64), np.zeros(0))] * len(texts)
+        text = np.repeat(np.arange(len(texts)), [len(c) for c in texts])
+        term = np.fromiter((t for c in texts for t in c), np.int64, len(text))
+        w = (1 + np.log(np.fromiter((n for c in texts for n in c.values()), float, len(text)))) * self.idf[term]
+        w = w / np.sqrt(np.bincount(text, w * w, minlength=len(texts)))[text]
+        row, matrix = self._matrix()
+        often = row[term] >= 0
+        wanted = np.zeros((len(texts), len(matrix)), np.float32)
+        wanted[text[often], row[term[often]]] = w[often]
+        text, term, w = text[~often], term[~often], w[~often]
+        n = self.start[term + 1] - self.start[term]
+        post = np.repeat(self.start[term] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        rare = np.bincount(np.repeat(text * self.examples, n) + self.doc[post], self.weight[post] * np.repeat(w, n),
+                           minlength=len(texts) * self.examples)
+        cosine = wanted @ matrix + rare.reshape(len(texts), -1)
+        if first is not None:
+            cosine[np.arange(len(texts)), first + np.arange(len(texts))] = 0
+        # One number holds the cosine to six digits and, for equal ones, the order.
+        ranked = np.rint(cosine * 1e6).astype(np.int64) * self.examples + np.arange(self.examples)[::-1]
+        k = min(k, self.examples)
+        top = np.sort(np.partition(ranked, self.examples - k, axis=1)[:, self.examples - k:], axis=1)[:, ::-1]
+        best, score = self.examples - 1 - top % self.examples, top // self.examples / 1e6
+        return [(b[s > 0], s[s > 0]) for b, s in zip(best, score)]
+
+
 @dataclass
 class ExampleIndex:
-    """The block-max inverted index over labelled examples."""
+    """The labelled examples: whole vectors, and the block-max inverted index over telling terms."""
 
-    terms: dict[bytes, int]
+    terms: dict[bytes, int]               # the telling ones first
+    telling: int                          # how many those are
     idf: np.ndarray                       # per term
     ids: list                             # example keys, in index order
     toxic: np.ndarray                     # example labels
     neighbours: int = NEIGHBOURS
-    curve: tuple[float, float, float] = (0.0, 1.0, 0.0)   # intercept, slope, log odds without any neighbour
-    peak: np.ndarray = field(default=None, repr=False)    # [term, block] largest weight
-    start: np.ndarray = field(default=None, repr=False)   # [term, block] first posting
+    curve: np.ndarray = field(default_factory=lambda: np.zeros(4))   # weights of what votes() returns
+    alone: float = 0.0                                    # log odds without any neighbour
+    whole: WholeVectors = field(default=None, repr=False)
+    peak: np.ndarray = field(default=None, repr=False)    # [telling term, block] largest weight
+    start: np.ndarray = field(default=None, repr=False)   # [telling term, block] first posting
     doc: np.ndarray = field(default=None, repr=False)     # postings: example number
     weight: np.ndarray = field(default=None, repr=False)  # postings: weight in the example's unit vector
 
     def load(self, example: np.ndarray, term: np.ndarray, tf: np.ndarray) -> "ExampleIndex":
+        self.whole = WholeVectors(self.idf, len(self.ids), example, term, tf)
+        example, term, tf = (x[term < self.telling] for x in (example, term, tf))
         w = (1 + np.log(tf)) * self.idf[term]
         norm = np.sqrt(np.bincount(example, w * w, minlength=len(self.ids)))
         w = w / norm[example]
@@ -68,20 +138,20 @@ class ExampleIndex:
         self.doc, term, self.weight = example[order].astype(np.int32), term[order], w[order].astype(np.float32)
         blocks = -(-max(1, len(self.ids)) // BLOCK)
         cell = term.astype(np.int64) * blocks + self.doc // BLOCK
-        self.peak = np.zeros(len(self.terms) * blocks, np.float32)
+        self.peak = np.zeros(self.telling * blocks, np.float32)
         np.maximum.at(self.peak, cell, self.weight)
         self.peak = self.peak.reshape(-1, blocks)
-        self.start = np.searchsorted(cell, np.arange(len(self.terms) * blocks + 1))
+        self.start = np.searchsorted(cell, np.arange(self.telling * blocks + 1))
         return self
 
-    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """A text's terms and their weights, of length one together."""
+    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        """A text's telling terms and their weights, of length one together."""
         term = np.fromiter(counts.keys(), np.int64, len(counts))
         w = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.idf[term]
         return term, (w / np.sqrt((w * w).sum())).astype(np.float32)
 
     def nearest(self, term: np.ndarray, w: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples and their cosines, best first; equal cosines by index order."""
+        """The nearest examples by telling terms and their cosines, best first; equal cosines by index order."""
         bound = w @ self.peak[term]
         order = np.argsort(-bound, kind="stable")
         order = order[bound[order] > 0]
@@ -106,37 +176,51 @@ class ExampleIndex:
         toxic = self.toxic[best] == 1
         return float(np.log((score[toxic].sum() + 0.05) / (score[~toxic].sum() + 0.05)))
 
-    def calibrate(self, examples: list[Counter], mass: np.ndarray) -> "ExampleIndex":
-        """Fit the curve from votes to probabilities. mass: how many labelled texts an example stands for."""
-        margins, labels, weights, alone = [], [], [], [0.5, 0.5]
-        for i, counts in enumerate(examples):
-            best = self.nearest(*self.vector(counts), without=i) if counts else ((), ())
-            if len(best[0]):
-                margins.append(self.margin(*best))
-                labels.append(self.toxic[i])
-                weights.append(mass[i])
-            else:
-                alone[self.toxic[i]] += mass[i]
-        a, b = _logistic(np.array(margins), np.array(labels, float), np.array(weights))
-        self.curve = (a, b, float(np.log(alone[1] / alone[0])))
+    def votes(self, texts: list[dict[int, int]], first: int | None = None) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """Per text: one, the whole vectors' margin, the telling terms' margin and whether these found none; and the
+        nearest examples with their cosines. ``first`` as in :meth:`WholeVectors.nearest`."""
+        near, rows = self.whole.nearest(texts, self.neighbours, first), []
+        for i, (counts, (best, cosine)) in enumerate(zip(texts, near)):
+            told = {t: n for t, n in counts.items() if t < self.telling}
+            found = self.nearest(*self.vector(told), without=-1 if first is None else first + i) if told else ((), ())
+            share = cosine / max(cosine.sum(), 1e-9)   # whatever the text's length
+            rows.append((1.0, self.margin(best, share), self.margin(*found) if len(found[0]) else 0.0, float(not len(found[0]))))
+        return np.array(rows).reshape(-1, 4), near
+
+    def calibrate(self, example: Callable[[int], dict[int, int]], mass: np.ndarray) -> "ExampleIndex":
+        """Fit the curve from votes to probabilities. example: the terms of an example by its number, read
+        group by group; mass: how many labelled texts it stands for."""
+        votes, known = [np.zeros((0, 4))], np.zeros(len(self.ids), bool)
+        for at in range(0, len(self.ids), GROUP):
+            rows, near = self.votes([example(i) for i in range(at, min(at + GROUP, len(self.ids)))], at)
+            votes.append(rows)
+            known[at:at + GROUP] = [len(best) > 0 for best, _ in near]
+        odds = lambda of: float(np.log((0.5 + mass[of & (self.toxic == 1)].sum()) / (0.5 + mass[of & (self.toxic == 0)].sum())))
+        if len(set(self.toxic.tolist())) < 2:
+            self.alone = odds(np.ones(len(self.ids), bool))
+            self.curve = np.array([self.alone, 0.0, 0.0, 0.0])
+        else:
+            self.alone = odds(~known)
+            self.curve = _logistic(np.concatenate(votes)[known], self.toxic[known].astype(float), mass[known])
         return self
 
-    def score(self, counts: Counter) -> tuple[float, np.ndarray, np.ndarray]:
-        """Probability that the text is toxic, and its nearest examples with cosines."""
-        best, cosine = self.nearest(*self.vector(counts)) if counts else (np.zeros(0, np.int64), np.zeros(0))
-        odds = self.curve[0] + self.curve[1] * self.margin(best, cosine) if len(best) else self.curve[2]
-        return float(1 / (1 + np.exp(-np.clip(odds, -30, 30)))), best, cosine
+    def score(self, texts: list[dict[int, int]]) -> list[tuple[float, np.ndarray, np.ndarray]]:
+        """Per text: probability that it is toxic, and its nearest examples with cosines."""
+        votes, near = self.votes(texts)
+        odds = np.where([len(best) > 0 for best, _ in near], votes @ self.curve, self.alone)
+        return [(float(p), *n) for p, n in zip(1 / (1 + np.exp(-np.clip(odds, -30, 30))), near)]
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, w: np.ndarray, ridge: float = 1.0) -> tuple[float, float]:
-    """Weighted logistic regression of y on x, by Newton's method."""
-    beta, design = np.array([0.0, 1.0]), np.stack([np.ones(len(x)), x], axis=1) if len(x) else np.zeros((0, 2))
+def _logistic(design: np.ndarray, y: np.ndarray, w: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+    """Weighted logistic regression of y on the columns of ``design``, by Newton's method."""
+    prior = np.array([0.0, 1.0, 1.0, 0.0])
+    beta = prior
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        slope = design.T @ (w * (y - p)) - ridge * (beta - [0, 1])
-        curve = (design * (w * p * (1 - p))[:, None]).T @ design + ridge * np.eye(2)
+        slope = design.T @ (w * (y - p)) - ridge * (beta - prior)
+        curve = (design * (w * p * (1 - p))[:, None]).T @ design + ridge * np.eye(4)
         beta = beta + np.clip(np.linalg.solve(curve, slope), -2, 2)
-    return float(beta[0]), float(max(beta[1], 0.05))
+    return beta
 
 
 def choose_examples(docs: DataFrame, labels: DataFrame, label: str, key: str, text: str,
@@ -156,12 +240,13 @@ def choose_examples(docs: DataFrame, labels: DataFrame, label: str, key: str, te
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text",
-        per_class: int = EXAMPLES_PER_CLASS, max_terms: int = MAX_TERMS) -> ExampleIndex:
+        per_class: int = EXAMPLES_PER_CLASS, max_telling: int = MAX_TELLING) -> ExampleIndex:
     """Build the index from a sample of labelled texts (``per_class`` of each class at most).
 
-    Terms are words and word beginnings whose odds differ clearly between the
-    classes. What reaches the driver is bounded by the sample and ``max_terms``.
-    Without examples of both classes every text scores the share of toxic labels.
+    Terms are all words and word beginnings of the sample; all of ``docs`` are
+    counted for the number of documents that hold them. What reaches the driver is
+    bounded by the sample. Without examples of both classes every text scores the
+    share of toxic labels.
     """
     examples, sizes = choose_examples(docs, labels, label, key, text, per_class)
 
@@ -178,48 +263,64 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "do
 
     n = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     n0, n1 = n.get(0, 0), n.get(1, 0)
-    odds = (F.log((F.col("n1") + 0.5) / (n1 - F.col("n1") + 0.5))
-            - F.log((F.col("n0") + 0.5) / (n0 - F.col("n0") + 0.5)))
-    share = (F.col("n0") + F.col("n1")) / (n0 + n1)   # under equal rates in both classes
-    error = F.sqrt(share * (1 - share) * (1 / max(n0, 1) + 1 / max(n1, 1)))
-    chosen = (examples.mapInArrow(count, "term binary, label int, n bigint").groupBy("term")
-              .agg(*[F.sum(F.when(F.col("label") == y, F.col("n")).otherwise(0)).alias(f"n{y}") for y in (0, 1)])
-              .where(F.col("n0") + F.col("n1") >= MIN_TEXTS)
-              .withColumn("odds", odds)
-              .withColumn("z", F.abs(F.col("n1") / max(n1, 1) - F.col("n0") / max(n0, 1)) / (error + 1e-9))
-              .where((F.col("z") >= MIN_Z) & (F.abs("odds") >= MIN_LOG_ODDS))
-              .orderBy(F.desc("z"), "term").limit(max_terms).collect())
-    terms = {bytes(r["term"]): i for i, r in enumerate(chosen)}
-    idf = np.log((n0 + n1 + 1) / np.array([r["n0"] + r["n1"] for r in chosen] or [1], float)) + 1
+    seen = (examples.mapInArrow(count, "term binary, label int, n bigint").groupBy("term")
+            .agg(*[F.sum(F.when(F.col("label") == y, F.col("n")).otherwise(0)).alias(f"n{y}") for y in (0, 1)]).toArrow())
+    names, k0, k1 = np.array(seen["term"].to_pylist(), object), seen["n0"].to_numpy(), seen["n1"].to_numpy()
+    odds = np.log((k1 + 0.5) / (n1 - k1 + 0.5)) - np.log((k0 + 0.5) / (n0 - k0 + 0.5))
+    share = (k0 + k1) / max(n0 + n1, 1)   # under equal rates in both classes
+    error = np.sqrt(share * (1 - share) * (1 / max(n0, 1) + 1 / max(n1, 1)))
+    z = np.abs(k1 / max(n1, 1) - k0 / max(n0, 1)) / (error + 1e-9)
+    tells = (k0 + k1 >= MIN_TEXTS) & (z >= MIN_Z) & (np.abs(odds) >= MIN_LOG_ODDS) & (min(n0, n1) > 0)
+    order = np.lexsort((names, -np.where(tells, z, 0)))
+    terms, telling = {t: i for i, t in enumerate(names[order])}, min(int(tells.sum()), max_telling)
+    shared = docs.sparkSession.sparkContext.broadcast(terms)   # bounded by the sample
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, memo = shared.value, {}
+        n = np.zeros(len(terms), np.int64)
+        for b in batches:
+            for t in b.column(0):
+                n[list(known_terms(t.as_py(), terms, memo))] += 1
+        held = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(n[held])], ["term", "n"])
+
+    held = docs.select(text).mapInArrow(holders, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    df = np.ones(len(terms))
+    df[held["term"].to_numpy()] = held["n"].to_numpy()
+    idf = np.log((docs.count() + 1) / df) + 1
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo = {}
         for b in batches:
-            counts = [known_terms(t.as_py(), terms) for t in b.column("text")]
+            counts = [known_terms(t.as_py(), shared.value, memo) for t in b.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [b.column("id"), b.column("label"), pa.array([list(c) for c in counts], pa.list_(pa.int32())),
-                 pa.array([list(c.values()) for c in counts], pa.list_(pa.int64()))], ["id", "label", "term", "tf"])
+                 pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], ["id", "label", "term", "tf"])
 
     kind = examples.schema["id"].dataType.simpleString()
-    rows = examples.mapInArrow(vectors, f"id {kind}, label int, term array<int>, tf array<bigint>").collect()
-    rows.sort(key=lambda r: (r["label"], r["id"]))
-    index = ExampleIndex(terms, idf, [r["id"] for r in rows], np.array([r["label"] for r in rows], np.int8))
-    counts = [Counter(dict(zip(r["term"], r["tf"]))) for r in rows]
-    index.load(np.repeat(np.arange(len(rows)), [len(c) for c in counts]),
-               np.array([t for c in counts for t in c], np.int64), np.array([v for c in counts for v in c.values()], float))
-    mass = np.array([sizes[r["label"]] / n[r["label"]] for r in rows])
-    return index.calibrate(counts, mass)
-
-
-def known_terms(text: str | None, terms: dict[bytes, int], memo: dict | None = None) -> Counter:
+    rows = examples.mapInArrow(vectors, f"id {kind}, label int, term array<int>, tf array<int>").toArrow()
+    rows = rows.sort_by([("label", "ascending"), ("id", "ascending")]).combine_chunks()
+    label, ids = rows["label"].to_numpy().astype(np.int8), rows["id"].to_pylist()
+    index = ExampleIndex(terms, telling, idf, ids, label)
+    sizes_of = pc.list_value_length(rows["term"]).to_numpy()
+    term, tf = (pc.list_flatten(rows[c]).to_numpy() for c in ("term", "tf"))
+    index.load(np.repeat(np.arange(len(ids), dtype=np.int32), sizes_of), term, tf)
+    cuts = np.concatenate(([0], np.cumsum(sizes_of)))
+    counts = lambda i: dict(zip(term[cuts[i]:cuts[i + 1]].tolist(), tf[cuts[i]:cuts[i + 1]].tolist()))
+    return index.calibrate(counts, np.array([sizes[y] / n[y] for y in label.tolist()]))
+
+
+def known_terms(text: str | None, terms: dict[bytes, int], memo: dict | None = None) -> dict[int, int]:
     """How often the index's terms occur in the text."""
     memo = {} if memo is None else memo
-    out: Counter = Counter()
+    out: dict[int, int] = {}
+    known = out.get
     for word, n in Counter(words_of(text)).items():
         hit = memo.get(word)
         if hit is None:
             hit = memo[word] = tuple(terms[t] for t in terms_of(word) if t in terms)
         for t in hit:
-            out[t] += n
+            out[t] = known(t, 0) + n
     return out
 
 
@@ -229,10 +330,11 @@ class Scorer:
     def __init__(self, index: ExampleIndex):
         self.index, self.memo = index, {}
 
-    def __call__(self, text: str | None) -> tuple[float, np.ndarray, np.ndarray]:
-        if len(self.memo) > 500_000:
-            self.memo.clear()
-        return self.index.score(known_terms(text, self.index.terms, self.memo))
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+        for at in range(0, len(texts), GROUP):
+            if len(self.memo) > 500_000:
+                self.memo.clear()
+            yield from self.index.score([known_terms(t.as_py(), self.index.terms, self.memo) for t in texts[at:at + GROUP]])
 
 
 def score(docs: DataFrame, index: ExampleIndex, key: str = "doc_id", text: str = "text",
@@ -243,7 +345,7 @@ def score(docs: DataFrame, index: ExampleIndex, key: str = "doc_id", text: str =
     examples' keys with their labels and cosines. Null and empty texts, and
     texts that share no term with any example, score the rate of such texts.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(index)   # bounded by the sample and the number of terms
+    shared = docs.sparkSession.sparkContext.broadcast(index)   # bounded by the sample
     kind, own = docs.schema[key].dataType.simpleString(), pa.array(index.ids[:1] or [0]).type
     label_kind = "string" if pa.types.is_string(own) else "bigint"
 
@@ -252,7 +354,7 @@ def score(docs: DataFrame, index: ExampleIndex, key: str = "doc_id", text: str =
         ids, toxic = scorer.index.ids, scorer.index.toxic
         shape = pa.list_(pa.struct([("id", own), ("label", pa.int32()), ("cosine", pa.float64())]))
         for b in batches:
-            found = [scorer(t.as_py()) for t in b.column(1)]
+            found = list(scorer(b.column(1)))
             near = [[{"id": ids[i], "label": int(toxic[i]), "cosine": float(c)} for i, c in zip(best[:evidence], cosine)]
                     for _, best, cosine in found]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array([f[0] for f in found], pa.float64()),
@@ -271,6 +373,6 @@ def without_toxic(docs: DataFrame, index: ExampleIndex, threshold: float = 0.5,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(shared.value)
         for b in batches:
-            yield b.filter(pa.array([scorer(t.as_py())[0] < threshold for t in b.column(at)], pa.bool_()))
+            yield b.filter(pa.array([p < threshold for p, _, _ in scorer(b.column(at))], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -1,0 +1,31 @@
+"""Toxicity scores from nearest labelled examples."""
+
+import numpy as np
+
+from keyfold.llm import toxicity
+
+
+def test_rare_insults_find_their_examples(spark):
+    # Made up for this test: eight mock insults, each in five of the forty toxic texts.
+    insults = [f"{a}{b}" for a in ("grumble", "muddle") for b in ("foot", "nose", "wig", "sock")]
+    plain = lambda i: f"plain{i % 7} words{i % 5} about{i % 3} weather"
+    rows = [(i, plain(i), 0) for i in range(40)] + [(40 + i, f"{plain(i)} {insults[i % 8]}", 1) for i in range(40)]
+    new = [(100 + i, f"{plain(i)} {w}", None) for i, w in enumerate(insults)] + [(200, plain(3), None)]
+    docs = spark.createDataFrame(rows + new, "doc_id long, text string, toxic int")
+    index = toxicity.fit(docs.drop("toxic"), docs.where("toxic is not null").select("doc_id", "toxic"))
+
+    term = index.terms[b"grumblefoot"]   # in five examples and one other document of 89
+    assert np.isclose(index.idf[term], np.log(90 / 6) + 1)
+    found = {r.doc_id: r for r in toxicity.score(docs.where("doc_id >= 100").select("doc_id", "text"), index).collect()}
+    for i in range(len(insults)):
+        assert found[100 + i].evidence[0].label == 1
+        assert found[100 + i].score > found[200].score
+    assert len(found[200].evidence) == 3
+
+
+def test_one_class_scores_its_share_and_empty_texts_count(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None), (3, "other words")], "doc_id long, text string")
+    clean = toxicity.fit(docs, spark.createDataFrame([(1, 0), (2, 0)], "doc_id long, toxic int"))
+    assert len({r.score for r in toxicity.score(docs, clean).collect()}) == 1
+    none = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert {r.score for r in toxicity.score(docs, none).collect()} == {0.5}
