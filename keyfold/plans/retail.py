@@ -14,6 +14,7 @@ from keyfold.functions import (convert_to_dollars, mask_card, member_name, purch
                                reward_points, route_department)
 from keyfold.operators import ordered
 from keyfold.operators.joins import interval_join
+from keyfold.session import shared_folder
 from keyfold.sources.tables import read_table
 
 AUDIT_EMPLOYEE = "000000"
@@ -195,10 +196,12 @@ def beer_currency_routing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partition_purchases_by_customer(spark: SparkSession, root: str, n: int = 16) -> DataFrame:
-    """Each purchase with its customer bucket; ``write_partitioned_by_customer``
-    lays the same rows out on disk, one folder per bucket."""
-    return read_table(spark, root, "purchases").select(
-        "seq", "customer_id", customer_bucket("customer_id", n).alias("bucket"))
+    """Write the purchases to a new shared folder, one folder per customer
+    bucket, and read each purchase back with its bucket."""
+    purchases, path = read_table(spark, root, "purchases"), shared_folder(spark, "purchases-by-customer")
+    write_partitioned_by_customer(purchases, path, n)
+    schema = purchases.withColumn("bucket", customer_bucket("customer_id", n)).schema
+    return spark.read.schema(schema).parquet(path).select("seq", "customer_id", "bucket")
 
 
 def write_partitioned_by_customer(purchases: DataFrame, path: str, n: int = 16,

@@ -51,6 +51,7 @@ def test_customer_buckets_on_disk(spark):
     assert per_customer.where("b > 1").count() == 0
     listed = retail.partition_purchases_by_customer(spark, root, n=8)
     assert same_rows(listed, stored.select("seq", "customer_id", "bucket"))
+    assert listed.inputFiles() and all("/bucket=" in f for f in listed.inputFiles())
 
 
 def test_beer_routes_written_as_two_outputs(spark):
