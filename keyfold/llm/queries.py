@@ -7,12 +7,15 @@ document or page with a digest of what its operation found.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import decontaminate, imatch, kneser_ney, mixing, pii, quality, simhash, token_store, toxicity, warc
+from keyfold.llm import bpe, decontaminate, imatch, kneser_ney, mixing, pii, quality, simhash, token_store, toxicity, warc, whitening
 from keyfold.llm.common import fold_of, read_table, shared_folder, stored
 
 
@@ -115,3 +118,31 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     model = quality.fit(docs, trusted.select("doc_id"), docs.where(~held_out).select("doc_id"))
     return quality.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding along the first 32 principal components, scaled to unit variance."""
+    vectors = (read_table(spark, root, "embeddings").where(whitening.usable(F.col("embedding")))
+               .select("vec_id", whitening.whole_numbers(F.col("embedding"), 64, 1_000_000).alias("x")))
+    model = whitening.fit(vectors, "x")
+    rows = whitening.whiten(vectors, "x", model, "vec_id", components=32)
+    error = whitening.identity_error(rows)
+    explained = F.array(*[F.lit(float(e)) for e in model.explained[:32]]).cast("array<double>")
+    return (rows.select("vec_id", F.col("deviation").try_cast("bigint").alias("deviation"), F.posexplode("whitened").alias("i", "whitened"))
+            .select("vec_id", (F.col("i") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("i")).alias("explained"), F.lit(error).cast("double").alias("identity_error")))
+
+
+@F.arrow_udf("string")
+def _ids_sha256(ids: pa.Array) -> pa.Array:
+    """SHA-256 of token ids as little-endian 32-bit integers."""
+    raw, cuts = np.asarray(ids.values).astype("<i4").tobytes(), ids.offsets.to_pylist()
+    return pa.array([hashlib.sha256(raw[4 * s:4 * e]).hexdigest() for s, e in zip(cuts, cuts[1:])])
+
+
+def byte_level_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token ids and the bytes they decode to, as counts and checksums."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    tokens = bpe.decode(bpe.encode(read_table(spark, root, "documents"), ranks), ranks)
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_sha256("ids").alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
