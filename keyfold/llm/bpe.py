@@ -1,18 +1,21 @@
 """Byte-level BPE: texts to token ids and back, every distinct word encoded once.
 
-Texts are cut into words, and blocks of texts name their distinct words and
-where each stands. Only these short lists are shuffled: the words of all blocks
-meet in one table of distinct words, are encoded there once each, and go back to
-their blocks, where the texts' ids are put together by position.
+Texts are cut into words, and blocks of texts name their distinct words and where
+each stands. The words of all blocks meet by hash and are encoded there once
+each; their ids go back to the blocks, where the texts' ids are put together by
+position. Words travel in lists, since rows of single words would take several times the space.
 """
 
 from __future__ import annotations
 
 import base64
 import re
+import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +24,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.common import stored
-
 # How a text is split before its parts are encoded one by one.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The pattern always splits before a space that something other than white space follows.
 WORD_START = re.compile(r"(?= \S)")
 # Characters whose distinct words are listed together; a longer text has a list of its own.
 BLOCK_CHARS = 1 << 24
+# Encoded words that a task remembers before it starts anew.
+KNOWN_WORDS = 2_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -68,60 +71,116 @@ def token_table(path: str) -> pa.Array:
 def encode(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, ids) for each row: the token ids of its text.
 
-    ``ranks`` is the path of a rank file that every executor can read. Null and
+    ``ranks`` is the path of a rank file that every executor can read. ``docs`` is
+    read twice, once for its words and once for their places, and must give the same rows in the
+    same order, as stored tables do; otherwise the job fails. Null and
     empty texts have no ids. Rows with equal keys or texts each have a row, null
     keys too; other columns are left out. No rows give an empty table.
     """
     kind = docs.schema[key].dataType.simpleString()
+    shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    blocks = stored(rows.mapInArrow(_list_words, f"block bigint, key {kind}, places array<int>, words array<string>"), "words")
 
-    words = blocks.where("words is not null").select("block", F.posexplode("words").alias("place", "word"))
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, shares):
+            names, cuts = block.words, np.searchsorted(block.share, np.arange(shares + 1)).astype(np.int32)
+            used = np.flatnonzero(np.diff(cuts))
+            lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(names, pa.string())).take(pa.array(used))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block.name] * len(used)), pa.array(used.astype(np.int32)), pa.array(cuts[used]), lists], ["home", "share", "first", "words"])
+
+    def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, shares):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block.name]), _one_list(block.keys), _one_list(pa.array(block.lengths)), pa.array([_packed(block.places)], pa.binary())],
+                ["block", "keys", "lengths", "places"])
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(ranks)
+        known: dict[str, array] = {}
         for b in batches:
-            ids = pa.array(map(encoder, b.column(0).to_pylist()), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([b.column(0), ids], ["word", "ids"])
-
-    encoded = words.select("word").distinct().mapInArrow(encode_words, "word string, ids array<int>")
-    returned = words.join(encoded, "word").select(F.col("block").alias("home"), "place", "ids")
+            words = b.column("words").flatten().to_pylist()
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            for w in set(words).difference(known):
+                known[w] = array("i", encoder(w))
+            ids = list(map(known.__getitem__, words))
+            sizes = np.fromiter(map(len, ids), np.int32, len(ids))
+            cuts = b.column("words").offsets.to_numpy() - b.column("words").offsets[0].as_py()
+            ends = np.concatenate(([0], np.cumsum(sizes)))[cuts].astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [b.column("home"), b.column("first"), pa.ListArray.from_arrays(pa.array(cuts), pa.array(sizes)),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))], ["home", "first", "sizes", "ids"])
 
-    texts = blocks.where("places is not null").select("block", "key", "places")
-    return (texts.groupBy("block").cogroup(returned.groupBy("home"))
+    encoded = (rows.mapInArrow(list_words, "home string, share int, first int, words array<string>").repartition("share")
+               .mapInArrow(encode_words, "home string, first int, sizes array<int>, ids array<int>"))
+    texts = rows.mapInArrow(list_places, f"block string, keys array<{kind}>, lengths array<int>, places binary")
+    return (texts.groupBy("block").cogroup(encoded.groupBy("home"))
             .applyInArrow(_put_together, f"key {kind}, ids array<int>").withColumnRenamed("key", key))
 
 
-def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text the places of its words in its block's list, then the list itself in a row without places."""
-    block = TaskContext.get().partitionId() << 32
+class Block(NamedTuple):
+    """Texts that list their distinct words together.
+
+    ``words`` are ordered by ``share``, the part of all words that one task
+    encodes; ``places`` has each text's words as places in that list, ``lengths`` how many it has.
+    """
+
+    name: str
+    keys: pa.Array
+    lengths: np.ndarray
+    places: np.ndarray
+    words: list[str]
+    share: np.ndarray
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], shares: int) -> Iterator[Block]:
+    part, number = TaskContext.get().partitionId(), 0
     for b in batches:
-        lengths = np.cumsum(pc.utf8_length(b.column(1)).to_numpy().astype(np.int64))
-        for at in np.split(np.arange(b.num_rows), np.flatnonzero(np.diff(lengths // BLOCK_CHARS)) + 1):
+        chars = np.cumsum(pc.utf8_length(b.column(1)).to_numpy().astype(np.int64))
+        for at in np.split(np.arange(b.num_rows), np.flatnonzero(np.diff(chars // BLOCK_CHARS)) + 1):
             if not len(at):
                 continue
+            rows = b.slice(at[0], len(at))
             listed: defaultdict[str, int] = defaultdict()
             listed.default_factory = listed.__len__
-            rows = b.slice(at[0], len(at))
             places = [np.fromiter(map(listed.__getitem__, WORD_START.split(t)), np.int32) for t in rows.column(1).to_pylist()]
-            cuts = np.cumsum([0, *map(len, places)], dtype=np.int32)
-            values = pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.concatenate(places)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(at), block)), rows.column(0), values, pa.nulls(len(at), pa.list_(pa.string()))],
-                ["block", "key", "places", "words"])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block]), pa.nulls(1, b.column(0).type), pa.nulls(1, values.type), pa.array([list(listed)], pa.list_(pa.string()))],
-                ["block", "key", "places", "words"])
-            block += 1
+            words = list(listed)
+            marks = np.fromiter((zlib.crc32(w.encode()) for w in words), np.int64, len(words))
+            order = np.argsort(marks % shares, kind="stable")
+            moved = np.empty(len(words), np.int32)
+            moved[order] = np.arange(len(words))
+            # The name tells whether both readings of the texts listed the same words.
+            yield Block(f"{part}-{number}-{zlib.crc32(marks.tobytes())}", rows.column(0), np.fromiter(map(len, places), np.int32),
+                        moved[np.concatenate(places)], [words[i] for i in order], (marks % shares)[order])
+            number += 1
+
+
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def _packed(places: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte: all lowest bytes first, then the next."""
+    return pa.compress(np.ascontiguousarray(places.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * n, codec="zstd"), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
 
 
 def _put_together(texts: pa.Table, words: pa.Table) -> pa.Table:
     """The ids of a block's texts from the ids of its words."""
-    ids = words["ids"].combine_chunks().take(pc.sort_indices(words["place"]))
-    places = texts["places"].combine_chunks()
-    found = ids.take(places.flatten())
-    cuts = found.offsets.to_numpy()[places.offsets.to_numpy() - places.offsets[0].as_py()]
-    return pa.table({"key": texts["key"], "ids": pa.ListArray.from_arrays(pa.array(cuts), found.values)})
+    if not len(texts) or not len(words):
+        raise RuntimeError("the texts were read in another order the second time; store them first")
+    words = words.sort_by("first").combine_chunks()
+    sizes, ids = (words[c].combine_chunks().flatten() for c in ("sizes", "ids"))
+    lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes.to_numpy()))).astype(np.int32)), ids)
+    lengths = texts["lengths"].combine_chunks().flatten().to_numpy()
+    found = lists.take(pa.array(_unpacked(texts["places"][0].as_py(), int(lengths.sum()))))
+    cuts = found.offsets.to_numpy()[np.concatenate(([0], np.cumsum(lengths)))]
+    return pa.table({"key": texts["keys"].combine_chunks().flatten(), "ids": pa.ListArray.from_arrays(pa.array(cuts), found.values)})
 
 
 def decode(tokens: DataFrame, ranks: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
