@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import re
 import zlib
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,8 +29,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WORD_START = re.compile(r"(?= \S)")
 # Characters whose distinct words are listed together; a longer text has a list of its own.
 BLOCK_CHARS = 1 << 24
-# Encoded words that a task remembers before it starts anew.
-KNOWN_WORDS = 2_000_000
+# Words that a task encodes before it hands their ids on.
+LIST_WORDS = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -97,22 +96,28 @@ def encode(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text")
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(ranks)
-        known: dict[str, array] = {}
+        share, known = None, {}
         for b in batches:
-            words = b.column("words").flatten().to_pylist()
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            for w in set(words).difference(known):
-                known[w] = array("i", encoder(w))
-            ids = list(map(known.__getitem__, words))
-            sizes = np.fromiter(map(len, ids), np.int32, len(ids))
-            cuts = b.column("words").offsets.to_numpy() - b.column("words").offsets[0].as_py()
-            ends = np.concatenate(([0], np.cumsum(sizes)))[cuts].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [b.column("home"), b.column("first"), pa.ListArray.from_arrays(pa.array(cuts), pa.array(sizes)),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))], ["home", "first", "sizes", "ids"])
-
-    encoded = (rows.mapInArrow(list_words, "home string, share int, first int, words array<string>").repartition("share")
+            shared, many = b.column("share").to_numpy(), np.cumsum(pc.list_value_length(b.column("words")).to_numpy()) // LIST_WORDS
+            for at in np.split(np.arange(b.num_rows), np.flatnonzero(np.diff(shared) | np.diff(many)) + 1):
+                if not len(at):
+                    continue
+                if shared[at[0]] != share:   # the next share has none of the words so far
+                    share, known = shared[at[0]], {}
+                rows = b.slice(at[0], len(at))
+                lists = rows.column("words")
+                words = lists.flatten().to_pylist()
+                for w in set(words).difference(known):
+                    known[w] = np.array(encoder(w), np.int32).tobytes()
+                ids = list(map(known.__getitem__, words))
+                sizes = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+                cuts = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+                ends = np.concatenate(([0], np.cumsum(sizes)))[cuts].astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("home"), rows.column("first"), pa.ListArray.from_arrays(pa.array(cuts), pa.array(sizes)),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))], ["home", "first", "sizes", "ids"])
+
+    encoded = (rows.mapInArrow(list_words, "home string, share int, first int, words array<string>").repartition("share").sortWithinPartitions("share")
                .mapInArrow(encode_words, "home string, first int, sizes array<int>, ids array<int>"))
     texts = rows.mapInArrow(list_places, f"block string, keys array<{kind}>, lengths array<int>, places binary")
     return (texts.groupBy("block").cogroup(encoded.groupBy("home"))
