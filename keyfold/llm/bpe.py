@@ -3,7 +3,8 @@
 Texts are cut into words, and blocks of texts name their distinct words and where
 each stands. The words of all blocks meet by hash and are encoded there once
 each; their ids go back to the blocks, where the texts' ids are put together by
-position. Words travel in lists, since rows of single words would take several times the space.
+position. Words and places travel in packed lists, since rows of single words
+would take several times the space.
 """
 
 from __future__ import annotations
@@ -28,9 +29,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # The pattern always splits before a space that something other than white space follows.
 WORD_START = re.compile(r"(?= \S)")
 # Characters whose distinct words are listed together; a longer text has a list of its own.
-BLOCK_CHARS = 1 << 24
-# Words that a task encodes before it hands their ids on.
-LIST_WORDS = 1 << 18
+BLOCK_CHARS = 1 << 23
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -81,110 +80,121 @@ def encode(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text")
     rows = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, shares):
-            names, cuts = block.words, np.searchsorted(block.share, np.arange(shares + 1)).astype(np.int32)
-            used = np.flatnonzero(np.diff(cuts))
-            lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(names, pa.string())).take(pa.array(used))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block.name] * len(used)), pa.array(used.astype(np.int32)), pa.array(cuts[used]), lists], ["home", "share", "first", "words"])
+        return (_word_lists(name, texts, shares) for name, texts in _blocks(batches))
 
     def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, shares):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block.name]), _one_list(block.keys), _one_list(pa.array(block.lengths)), pa.array([_packed(block.places)], pa.binary())],
-                ["block", "keys", "lengths", "places"])
+        return (_place_lists(name, texts, shares) for name, texts in _blocks(batches))
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(ranks)
         share, known = None, {}
         for b in batches:
-            shared, many = b.column("share").to_numpy(), np.cumsum(pc.list_value_length(b.column("words")).to_numpy()) // LIST_WORDS
-            for at in np.split(np.arange(b.num_rows), np.flatnonzero(np.diff(shared) | np.diff(many)) + 1):
-                if not len(at):
-                    continue
-                if shared[at[0]] != share:   # the next share has none of the words so far
-                    share, known = shared[at[0]], {}
-                rows = b.slice(at[0], len(at))
-                lists = rows.column("words")
-                words = lists.flatten().to_pylist()
+            for i in range(b.num_rows):
+                home, at, first, lengths, text = (c[i].as_py() for c in b.columns)
+                if at != share:   # the next share has none of the words so far
+                    share, known = at, {}
+                words = _split(text, _unpacked(lengths))
                 for w in set(words).difference(known):
-                    known[w] = np.array(encoder(w), np.int32).tobytes()
-                ids = list(map(known.__getitem__, words))
-                sizes = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
-                cuts = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-                ends = np.concatenate(([0], np.cumsum(sizes)))[cuts].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("home"), rows.column("first"), pa.ListArray.from_arrays(pa.array(cuts), pa.array(sizes)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))], ["home", "first", "sizes", "ids"])
-
-    encoded = (rows.mapInArrow(list_words, "home string, share int, first int, words array<string>").repartition("share").sortWithinPartitions("share")
-               .mapInArrow(encode_words, "home string, first int, sizes array<int>, ids array<int>"))
-    texts = rows.mapInArrow(list_places, f"block string, keys array<{kind}>, lengths array<int>, places binary")
+                    known[w] = np.array(encoder(w.decode()), np.int32).tobytes()
+                ids = [known[w] for w in words]
+                yield pa.RecordBatch.from_pydict({
+                    "home": [home], "first": pa.array([first], pa.int32()),
+                    "sizes": [_packed(np.fromiter(map(len, ids), np.int32, len(ids)) // 4)], "ids": [_packed(np.frombuffer(b"".join(ids), np.int32))]})
+
+    encoded = (rows.mapInArrow(list_words, "home string, share int, first int, lengths binary, words binary")
+               .repartition("share").sortWithinPartitions("share")
+               .mapInArrow(encode_words, "home string, first int, sizes binary, ids binary"))
+    texts = rows.mapInArrow(list_places, f"block string, keys array<{kind}>, lengths binary, places binary")
     return (texts.groupBy("block").cogroup(encoded.groupBy("home"))
             .applyInArrow(_put_together, f"key {kind}, ids array<int>").withColumnRenamed("key", key))
 
 
-class Block(NamedTuple):
-    """Texts that list their distinct words together.
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Texts that list their distinct words together, with a name for each such block."""
+    part, number = TaskContext.get().partitionId(), 0
+    for b in batches:
+        chars = np.cumsum(pc.utf8_length(b.column(1)).to_numpy().astype(np.int64))
+        for at in np.split(np.arange(b.num_rows), np.flatnonzero(np.diff(chars // BLOCK_CHARS)) + 1):
+            if len(at):
+                yield f"{part}-{number}", b.slice(at[0], len(at))
+                number += 1
 
-    ``words`` are ordered by ``share``, the part of all words that one task
-    encodes; ``places`` has each text's words as places in that list, ``lengths`` how many it has.
-    """
 
-    name: str
-    keys: pa.Array
-    lengths: np.ndarray
-    places: np.ndarray
-    words: list[str]
+class Listed(NamedTuple):
+    """Distinct words ordered by ``share``, the part of all words that one task encodes, and each text's words as places in that list."""
+
+    words: list[bytes]
     share: np.ndarray
+    places: list[np.ndarray]
+    mark: int
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], shares: int) -> Iterator[Block]:
-    part, number = TaskContext.get().partitionId(), 0
-    for b in batches:
-        chars = np.cumsum(pc.utf8_length(b.column(1)).to_numpy().astype(np.int64))
-        for at in np.split(np.arange(b.num_rows), np.flatnonzero(np.diff(chars // BLOCK_CHARS)) + 1):
-            if not len(at):
-                continue
-            rows = b.slice(at[0], len(at))
-            listed: defaultdict[str, int] = defaultdict()
-            listed.default_factory = listed.__len__
-            places = [np.fromiter(map(listed.__getitem__, WORD_START.split(t)), np.int32) for t in rows.column(1).to_pylist()]
-            words = list(listed)
-            marks = np.fromiter((zlib.crc32(w.encode()) for w in words), np.int64, len(words))
-            order = np.argsort(marks % shares, kind="stable")
-            moved = np.empty(len(words), np.int32)
-            moved[order] = np.arange(len(words))
-            # The name tells whether both readings of the texts listed the same words.
-            yield Block(f"{part}-{number}-{zlib.crc32(marks.tobytes())}", rows.column(0), np.fromiter(map(len, places), np.int32),
-                        moved[np.concatenate(places)], [words[i] for i in order], (marks % shares)[order])
-            number += 1
+def _listed(texts: pa.Array, shares: int) -> Listed:
+    found: defaultdict[str, int] = defaultdict()
+    found.default_factory = found.__len__
+    places = [np.fromiter(map(found.__getitem__, WORD_START.split(t.as_py())), np.int32) for t in texts]
+    words = [w.encode() for w in found]
+    marks = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
+    order = np.argsort(marks % shares, kind="stable")
+    moved = np.empty(len(words), np.int32)
+    moved[order] = np.arange(len(words))
+    return Listed([words[i] for i in order], (marks % shares)[order], [moved[p] for p in places], zlib.crc32(marks.tobytes()))
+
+
+def _word_lists(name: str, rows: pa.RecordBatch, shares: int) -> pa.RecordBatch:
+    """One row for each share of the block's words. The mark tells whether both readings listed the same words."""
+    words, share, _, mark = _listed(rows.column(1), shares)
+    used, first = np.unique(share, return_index=True)
+    parts = [words[s:e] for s, e in zip(first, [*first[1:], len(words)])]
+    return pa.RecordBatch.from_pydict({
+        "home": [f"{name}-{mark}"] * len(used), "share": used.astype(np.int32), "first": first.astype(np.int32),
+        "lengths": [_packed(np.fromiter(map(len, p), np.int32, len(p))) for p in parts],
+        "words": [_zip(b"".join(p)) for p in parts]})
+
+
+def _place_lists(name: str, rows: pa.RecordBatch, shares: int) -> pa.RecordBatch:
+    _, _, places, mark = _listed(rows.column(1), shares)
+    keys = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column(0))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([f"{name}-{mark}"]), keys, pa.array([_packed(np.fromiter(map(len, places), np.int32, len(places)))]),
+         pa.array([_packed(np.concatenate(places))])], ["block", "keys", "lengths", "places"])
+
+
+def _zip(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unzip(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed with all lowest bytes first, then the next."""
+    return _zip(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
-def _one_list(values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(_unzip(data), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
 
 
-def _packed(places: np.ndarray) -> bytes:
-    """Numbers compressed byte by byte: all lowest bytes first, then the next."""
-    return pa.compress(np.ascontiguousarray(places.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes(), codec="zstd", asbytes=True)
+def _split(data: bytes, lengths: np.ndarray) -> list[bytes]:
+    data, ends = _unzip(data), np.cumsum(lengths).tolist()
+    return [data[s:e] for s, e in zip([0, *ends], ends)]
 
 
-def _unpacked(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 4 * n, codec="zstd"), np.uint8).reshape(4, n)
-    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+def _cuts(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
 
 
 def _put_together(texts: pa.Table, words: pa.Table) -> pa.Table:
     """The ids of a block's texts from the ids of its words."""
     if not len(texts) or not len(words):
         raise RuntimeError("the texts were read in another order the second time; store them first")
-    words = words.sort_by("first").combine_chunks()
-    sizes, ids = (words[c].combine_chunks().flatten() for c in ("sizes", "ids"))
-    lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes.to_numpy()))).astype(np.int32)), ids)
-    lengths = texts["lengths"].combine_chunks().flatten().to_numpy()
-    found = lists.take(pa.array(_unpacked(texts["places"][0].as_py(), int(lengths.sum()))))
-    cuts = found.offsets.to_numpy()[np.concatenate(([0], np.cumsum(lengths)))]
+    words = words.sort_by("first")
+    sizes, ids = (np.concatenate([_unpacked(v.as_py()) for v in words[c]]) for c in ("sizes", "ids"))
+    lists = pa.ListArray.from_arrays(pa.array(_cuts(sizes)), pa.array(ids))
+    found = lists.take(pa.array(_unpacked(texts["places"][0].as_py())))
+    cuts = found.offsets.to_numpy()[_cuts(_unpacked(texts["lengths"][0].as_py()))]
     return pa.table({"key": texts["keys"].combine_chunks().flatten(), "ids": pa.ListArray.from_arrays(pa.array(cuts), found.values)})
 
 
