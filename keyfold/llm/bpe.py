@@ -30,6 +30,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WORD_START = re.compile(r"(?= \S)")
 # Characters whose distinct words are listed together; a longer text has a list of its own.
 BLOCK_CHARS = 1 << 23
+# Texts that are decoded before they are handed on.
+DECODED_TEXTS = 1000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -60,14 +62,16 @@ def worker_encoder(path: str) -> WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def token_table(path: str) -> pa.Array:
-    """The bytes of every token by id; ids without a token have none."""
+def token_table(path: str) -> np.ndarray:
+    """The bytes of every token by id; ids without a token have none, like the last entry."""
     tokens = {rank: token for token, rank in read_ranks(path).items()}
-    return pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.large_binary())
+    table = np.empty(max(tokens) + 2, object)
+    table[:] = [tokens.get(i, b"") for i in range(len(table))]
+    return table
 
 
 def encode(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, ids) for each row: the token ids of its text.
+    """(key, ids) for each row: the token ids of its text, packed as in token files (little-endian 32-bit integers).
 
     ``ranks`` is the path of a rank file that every executor can read. ``docs`` is
     read twice, once for its words and once for their places, and must give the same rows in the
@@ -106,7 +110,7 @@ def encode(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text")
                .mapInArrow(encode_words, "home string, first int, sizes binary, ids binary"))
     texts = rows.mapInArrow(list_places, f"block string, keys array<{kind}>, lengths binary, places binary")
     return (texts.groupBy("block").cogroup(encoded.groupBy("home"))
-            .applyInArrow(_put_together, f"key {kind}, ids array<int>").withColumnRenamed("key", key))
+            .applyInArrow(_put_together, f"key {kind}, ids binary").withColumnRenamed("key", key))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
@@ -195,29 +199,27 @@ def _put_together(texts: pa.Table, words: pa.Table) -> pa.Table:
     lists = pa.ListArray.from_arrays(pa.array(_cuts(sizes)), pa.array(ids))
     found = lists.take(pa.array(_unpacked(texts["places"][0].as_py())))
     cuts = found.offsets.to_numpy()[_cuts(_unpacked(texts["lengths"][0].as_py()))]
-    return pa.table({"key": texts["keys"].combine_chunks().flatten(), "ids": pa.ListArray.from_arrays(pa.array(cuts), found.values)})
+    packed = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts * np.int64(4)), found.values.buffers()[1]])
+    return pa.table({"key": texts["keys"].combine_chunks().flatten(), "ids": packed.cast(pa.binary())})
 
 
 def decode(tokens: DataFrame, ranks: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
     """(key, ids, decoded) for each row: ``decoded`` holds the bytes of its tokens, one after another.
 
-    The ids are joined with the table of token bytes, which has no more rows
+    ``ids`` are packed as :func:`encode` gives them. They are joined with the table of token bytes, which has no more rows
     than the vocabulary and stands in each worker. Ids without a token add no
-    bytes; null lists give null.
+    bytes; null ids give null.
     """
     kind = tokens.schema[key].dataType.simpleString()
 
     def join_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_table(ranks)
         for b in batches:
-            lists = b.column(1)
-            known = pc.if_else(pc.less(lists.values, len(table)), lists.values, None)
-            found = pc.fill_null(table.take(known), b"")
-            data = found.buffers()[2]
-            cuts = np.frombuffer(found.buffers()[1], np.int64)[found.offset:][lists.offsets.to_numpy()]
-            decoded = [data[s:e].to_pybytes() if ok else None
-                       for s, e, ok in zip(cuts.tolist(), cuts[1:].tolist(), lists.is_valid().to_pylist())]
-            yield pa.RecordBatch.from_arrays([b.column(0), lists, pa.array(decoded, pa.binary())], ["key", "ids", "decoded"])
+            for at in range(0, b.num_rows, DECODED_TEXTS):
+                rows = b.slice(at, DECODED_TEXTS)
+                found = [None if i is None else b"".join(table.take(np.minimum(np.frombuffer(i, "<u4"), len(table) - 1)))
+                         for i in rows.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(found, pa.binary())], ["key", "ids", "decoded"])
 
     return (tokens.select(F.col(key).alias("key"), F.col(ids).alias("ids"))
-            .mapInArrow(join_bytes, f"key {kind}, ids array<int>, decoded binary").withColumnRenamed("key", key))
+            .mapInArrow(join_bytes, f"key {kind}, ids binary, decoded binary").withColumnRenamed("key", key))

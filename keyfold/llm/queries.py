@@ -7,11 +7,8 @@ document or page with a digest of what its operation found.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,16 +130,9 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
                     F.get(explained, F.col("i")).alias("explained"), F.lit(error).cast("double").alias("identity_error")))
 
 
-@F.arrow_udf("string")
-def _ids_sha256(ids: pa.Array) -> pa.Array:
-    """SHA-256 of token ids as little-endian 32-bit integers."""
-    raw, cuts = np.asarray(ids.values).astype("<i4").tobytes(), ids.offsets.to_pylist()
-    return pa.array([hashlib.sha256(raw[4 * s:4 * e]).hexdigest() for s, e in zip(cuts, cuts[1:])])
-
-
 def byte_level_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token ids and the bytes they decode to, as counts and checksums."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     tokens = bpe.decode(bpe.encode(read_table(spark, root, "documents"), ranks), ranks)
-    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_sha256("ids").alias("ids_sha256"),
+    return tokens.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                          F.sha2("decoded", 256).alias("decoded_sha256"))
