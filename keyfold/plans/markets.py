@@ -553,15 +553,38 @@ def _merge_totals(a: dict, b: dict) -> dict:
             "total_price": a["total_price"] + b["total_price"]}
 
 
+# One record per event that the user logic reports, from either feed.
+KEYED_EVENTS = "feed string, key string, seq long, value double, previous double"
+SPENDING_STEP = 1000.0
+
+
+def keyed_values(trades: DataFrame, purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Prices by symbol and amounts by customer, as ``(key, seq, value)``; rows without one are left out."""
+    prices = trades.select(F.col("symbol").alias("key"), "seq", F.col("share_price").alias("value"))
+    amounts = purchases.select(F.col("customer_id").alias("key"), "seq", (F.col("price") * F.col("quantity")).alias("value"))
+    return prices.dropna(), amounts.dropna()
+
+
 def keyed_stateful_transform(spark: SparkSession, root: str) -> DataFrame:
-    """Per symbol, emit a record whenever the price has moved 1 % or more from
-    the last emitted price (the first trade always emits)."""
+    """User logic with a state per key, over two feeds: a symbol's price when it
+    has moved 1 % or more from the last one reported (the first always counts),
+    and a customer's spending whenever it completes another 1,000.
+    (``keyfold.streaming.jobs.start_keyed_transform`` runs the same logic on streams.)"""
     from keyfold.operators.udf import stateful_per_key
-    trades = read_table(spark, root, "trades").where(
-        F.col("symbol").isNotNull() & F.col("share_price").isNotNull())
-    return stateful_per_key(trades.select("symbol", "seq", "share_price"), "symbol", "seq",
-                            price_move_step,
-                            "symbol string, seq long, share_price double, previous_price double")
+    feeds = keyed_values(read_table(spark, root, "trades"), read_table(spark, root, "purchases"))
+    moves, spending = (stateful_per_key(df, "key", "seq", step, KEYED_EVENTS)
+                       for df, step in zip(feeds, (price_move_step, spending_step)))
+    return moves.unionByName(spending)
+
+
+def spending_step(key, rows, state: float | None):
+    """One customer's next purchases with the sum of all before: yields those that complete another 1,000."""
+    total, out = state or 0.0, []
+    for seq, amount in zip(rows["seq"].tolist(), rows["value"].tolist()):
+        before, total = total, total + amount
+        if total // SPENDING_STEP > before // SPENDING_STEP:
+            out.append(("purchases", key, seq, total, before))
+    return out, total
 
 
 def price_move_step(key, rows, state: dict | None):
@@ -569,9 +592,9 @@ def price_move_step(key, rows, state: dict | None):
     emit and returns the new state."""
     last = None if state is None else state.get("last")
     out = []
-    for seq, price in zip(rows["seq"].tolist(), rows["share_price"].tolist()):
+    for seq, price in zip(rows["seq"].tolist(), rows["value"].tolist()):
         if last is None or abs(price - last) >= 0.01 * abs(last):
-            out.append((key, seq, price, last))
+            out.append(("trades", key, seq, price, last))
             last = price
     return out, {"last": last}
 

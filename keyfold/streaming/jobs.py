@@ -21,6 +21,7 @@ from keyfold.plans.results import sector_counts
 from keyfold.session import checkpoint_root
 from keyfold.sources.tables import stream_table
 from keyfold.sources.topics import stream_topics
+from keyfold.streaming.keyed import stateful_stream, temporal_join
 from keyfold.streaming.sinks import fan_out, write_once
 from keyfold.streaming.stateful import (clock_alerts_stream, moving_stats_stream, performance_alerts_stream,
                                         running_points_stream)
@@ -458,6 +459,55 @@ def start_session_names(spark: SparkSession, feeds: str, out: str, checkpoint: s
     return _start(sessions, checkpoint, trigger, batch_fn=enrich)
 
 
+def start_keyed_transform(spark: SparkSession, feeds: str, out: str, feed: str = "trades", checkpoint: str | None = None,
+                          trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    """The user logic of ``markets.keyed_stateful_transform`` over the stream of
+    ``feed`` (trades or purchases), its state kept across restarts."""
+    checkpoint = _checkpoint(spark, checkpoint, f"keyed_transform_{feed}")
+    streams = {name: stream_table(spark, feeds, name, files_per_batch) for name in ("trades", "purchases")}
+    values = dict(zip(streams, markets.keyed_values(**streams)))[feed]
+    step = {"trades": markets.price_move_step, "purchases": markets.spending_step}[feed]
+    return _start(stateful_stream(values, "key", "seq", step, markets.KEYED_EVENTS), checkpoint, trigger, batch_fn=_batches_to(out))
+
+
+def start_trade_news(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
+                     delay: str = "1 hour", trigger: dict | None = None,
+                     files_per_batch: int | None = None) -> StreamingQuery:
+    """Each trade with the headline its industry had at the trade's event time,
+    written once neither trades nor news of that time can arrive any more."""
+    checkpoint = _checkpoint(spark, checkpoint, "trade_news")
+    trades = stream_table(spark, feeds, "trades", files_per_batch).select("seq", "symbol", "industry", "transaction_ts")
+    news = stream_table(spark, feeds, "industry_news", files_per_batch)
+    joined = temporal_join(trades, news, "industry", "transaction_ts", "news_ts", "seq", "headline", delay)
+    return _start(joined, checkpoint, trigger, batch_fn=_batches_to(out))
+
+
+def start_beer_routing(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
+                       trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    """Beer sales routed and converted as they arrive, to ``<out>/sales`` by route.
+
+    Every micro-batch leaves the last valid log time of each partition in
+    ``<out>/times``.  The next one puts these in front of its own rows, so an
+    invalid time takes the previous valid one across batches and restarts, and
+    a partition's rows are still split into ranges within a batch.
+    """
+    checkpoint = _checkpoint(spark, checkpoint, "beer_routing")
+    orders = stream_table(spark, feeds, "beer_orders", files_per_batch)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        before = _latest_version(spark, f"{out}/times", batch_id)
+        if before is not None:
+            before = before.drop("batch_id")
+            batch = batch.unionByName(before, allowMissingColumns=True)
+        first = F.lit(-1).cast("bigint")   # before every seq of the feed
+        write_once(retail.route_beer_sales(batch).where(F.col("seq") > first), f"{out}/sales", batch_id, partition_by=["route"])
+        times = (batch.where(F.col("record_ms") >= 0).groupBy("src_partition")
+                 .agg(F.max_by("record_ms", "seq").alias("record_ms")).withColumn("seq", first))
+        write_once(times, f"{out}/times", batch_id)
+
+    return _start(orders, checkpoint, trigger, batch_fn=run)
+
+
 def read_table_like(spark: SparkSession, feeds: str, name: str) -> DataFrame:
     from keyfold.sources.tables import read_table
     return read_table(spark, feeds, name)

@@ -88,17 +88,24 @@ def test_fold_batches_many_keys_across_partitions(spark):
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
 
 
-def test_stateful_per_key_equals_sequential_scan(spark):
+def test_keyed_transform_equals_sequential_scan(spark):
     root = data_dir("sf0.001")
     got = sorted(tuple(r) for r in markets.keyed_stateful_transform(spark, root).collect())
-    trades = (markets.read_table(spark, root, "trades")
-              .where(F.col("symbol").isNotNull() & F.col("share_price").isNotNull())
-              .select("symbol", "seq", "share_price").toPandas().sort_values(["symbol", "seq"]))
     want = []
-    for sym, rows in trades.groupby("symbol"):
-        out, _ = markets.price_move_step(sym, rows, None)
-        want.extend(out)
-    assert got == sorted(tuple(x) for x in want)
+    prices, amounts = markets.keyed_values(*(markets.read_table(spark, root, t) for t in ("trades", "purchases")))
+    last = {}
+    for key, seq, price in sorted(prices.collect(), key=lambda r: r.seq):
+        if key not in last or abs(price - last[key]) >= 0.01 * abs(last[key]):
+            want.append(("trades", key, seq, price, last.get(key)))
+            last[key] = price
+    total = {}
+    for key, seq, amount in sorted(amounts.collect(), key=lambda r: r.seq):
+        before = total.get(key, 0.0)
+        total[key] = before + amount
+        if total[key] // 1000 > before // 1000:
+            want.append(("purchases", key, seq, total[key], before))
+    assert {r[0] for r in want} == {"trades", "purchases"}
+    assert got == sorted(want)
 
 
 def test_stateful_chunks_carry_state(spark):
