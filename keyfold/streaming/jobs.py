@@ -9,6 +9,8 @@ same transforms as the batch job and starts a query with a checkpoint under
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +21,7 @@ from keyfold.operators.performance import latest_performance
 from keyfold.plans import markets, retail
 from keyfold.plans.results import sector_counts
 from keyfold.session import checkpoint_root
+from keyfold.sources.positions import stream_records
 from keyfold.sources.tables import stream_table
 from keyfold.sources.topics import stream_topics
 from keyfold.streaming.keyed import stateful_stream, temporal_join
@@ -387,17 +390,14 @@ def start_latest_table(spark: SparkSession, feeds: str, feed: str, key: str, col
 
 
 def start_topic_ingest(spark: SparkSession, topics_path: str, out: str, checkpoint: str | None = None,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, start: str | dict = "earliest") -> StreamingQuery:
     """Raw log records to typed purchase, trade and click tables plus a
-    quarantine table.  Copies of a record (same topic, partition, offset) are
-    dropped across all batches, however late, and no record is dropped for its
-    age; the identities seen are kept in the state store.  The checkpoint makes a
-    restart continue after the committed records."""
+    quarantine table.  The stream keeps its position per topic partition, so
+    copies of a record are dropped however late they come, and a restart
+    continues after the committed records (see ``keyfold.sources.positions``)."""
     checkpoint = _checkpoint(spark, checkpoint, "topic_ingest")
     from keyfold.plans import ingest as plans_ingest
-    records = (stream_topics(spark, topics_path, "|".join(
-        t.replace(".", "\\.") for t in plans_ingest.JSON_TOPICS))
-        .dropDuplicates(["topic", "src_partition", "src_offset"]))
+    records = stream_records(spark, topics_path, "|".join(map(re.escape, plans_ingest.JSON_TOPICS)), start)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
