@@ -117,9 +117,9 @@ def format_news_message(count: Column | str, symbol: Column | str, headline: Col
 
 
 def leaderboard_entry(rank: Column | str, symbol: Column | str, shares: Column | str) -> Column:
-    """``<rank>)<symbol>:<shares with thousands separators> `` (trailing space)."""
+    """``<rank>)<symbol>:<shares with thousands separators> `` (trailing space); no shares print as 0."""
     return F.concat(_c(rank).cast("string"), F.lit(")"), _c(symbol), F.lit(":"),
-                    F.format_number(_c(shares), 0), F.lit(" "))
+                    F.format_number(F.coalesce(_c(shares), F.lit(0)), 0), F.lit(" "))
 
 
 def upper_text(text: Column | str) -> Column:

@@ -25,7 +25,9 @@ ISO_MILLIS_WITH_OFFSET = "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
 # --- decoding -------------------------------------------------------------------------------
 
 def classified(records: DataFrame, topic: str) -> DataFrame:
-    """One topic's distinct records with their ``record_class``."""
+    """One topic's distinct records with their ``record_class``; ``records`` may have it already."""
+    if "record_class" in records.columns:
+        return records.where(F.col("topic") == F.lit(topic))
     return decode.classify(topic_from(records, topic), schemas.PAYLOADS[topic])
 
 
@@ -53,7 +55,9 @@ def decode_clicks(records: DataFrame) -> DataFrame:
 
 def classified_topics(records: DataFrame, topics: tuple[str, ...] = JSON_TOPICS) -> DataFrame:
     """Distinct records of several JSON topics with their ``record_class``,
-    in one scan and one de-duplication."""
+    in one scan and one de-duplication; ``records`` may have it already."""
+    if "record_class" in records.columns:
+        return records.where(F.col("topic").isin(*topics))
     wanted = distinct_records(records.where(F.col("topic").isin(*topics)))
     return decode.classify_by_topic(wanted, {t: schemas.PAYLOADS[t] for t in topics})
 
@@ -94,6 +98,14 @@ def write_ingested_tables(records: DataFrame, path: str) -> None:
         table.write.mode("overwrite").parquet(f"{path}/{name}")
 
 
+def parse_once(records: DataFrame) -> DataFrame:
+    """The JSON topics' records parsed and classified, stored for several readers."""
+    spark, path = records.sparkSession, shared_folder(records.sparkSession, "parsed-records")
+    parsed = classified_topics(records)
+    parsed.write.parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)
+
+
 # --- SQL views over the trade topic -------------------------------------------------------
 
 TRADE_STREAM_VIEW = "trade_stream"
@@ -185,14 +197,17 @@ def decode_click_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_corrupt_records(spark: SparkSession, root: str) -> DataFrame:
-    return rejects(read_table(spark, root, "topic_records"))
+    """Writes what can't be decoded to a quarantine table in a new shared folder and reads it back."""
+    bad, path = rejects(read_table(spark, root, "topic_records")), shared_folder(spark, "quarantine")
+    bad.write.parquet(path)
+    return spark.read.schema(bad.schema).parquet(path)
 
 
 def topic_ingest_to_tables(spark: SparkSession, root: str) -> DataFrame:
     """Write the typed and quarantine tables to a new shared folder; returns,
     per topic, how many records decoded, were rejected or were deletes.
     (``keyfold.streaming.jobs.start_topic_ingest`` keeps such tables current.)"""
-    records = read_table(spark, root, "topic_records")
+    records = parse_once(read_table(spark, root, "topic_records"))
     write_ingested_tables(records, shared_folder(spark, "ingested"))
     return class_counts(records)
 
@@ -229,11 +244,14 @@ def reshape_db_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def db_trade_ingest_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Totals after ingesting the whole table in one run from an empty mark
-    (``keyfold.sources.incremental.ingest_new_rows`` runs it incrementally)."""
-    from keyfold.sources.incremental import rows_above
-    rows = rows_above(read_table(spark, root, "trade_rows"), "txn_id", None)
-    return totals_by_symbol(reshape_rows(rows))
+    """Publishes the rows above the saved mark as keyed trades, saves the mark, and
+    totals what was published. Topic and mark lie in a new shared folder, so a
+    first run takes the whole table."""
+    path = shared_folder(spark, "trade-ingest")
+    rows = read_table(spark, root, "trade_rows")
+    if not ingest_trade_rows(spark, rows, f"{path}/trades", f"{path}/mark", "first"):
+        return totals_by_symbol(reshape_rows(rows))   # nothing was published
+    return ingested_totals(spark, f"{path}/trades")
 
 
 def append_trades_to_db(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions import local_time_text
 from keyfold.plans.markets import account_sessions, keyed_share_sums
+from keyfold.session import shared_folder
 from keyfold.sources.tables import read_table
 
 RESULT_BUCKETS = 64
@@ -76,8 +77,10 @@ def customer_sessions(sessions: DataFrame, customer_id: str, n: int = RESULT_BUC
 # --- jobs -------------------------------------------------------------------------------
 
 def live_market_results(spark: SparkSession, root: str) -> DataFrame:
-    """Sector counts (the other two results come from ``write_results``)."""
-    return sector_counts(read_table(spark, root, "trades"))
+    """Writes the three results to a new shared folder, each readable by key, and returns the stored sector counts."""
+    path = shared_folder(spark, "market-results")
+    write_results(read_table(spark, root, "trades"), path)
+    return query_sector_counts(spark, root, path)
 
 
 def query_sector_counts(spark: SparkSession, root: str, results: str | None = None) -> DataFrame:
@@ -103,11 +106,16 @@ def query_window_range(spark: SparkSession, root: str, symbol: str | None = None
     trades = read_table(spark, root, "trades")
     if symbol is None:
         symbol = default_symbol(trades)
-    if end is None:
-        end = trades.agg(F.max("record_ts")).first()[0]
+    if end is None:   # of an empty feed, any time will do
+        end = trades.agg(F.max("record_ts")).first()[0] or _dt.datetime(1970, 1, 1)
     if start is None:
         start = end - _dt.timedelta(seconds=30)
-    sums = spark.read.parquet(f"{results}/share_sums") if results else keyed_share_sums(trades)
+    if results:
+        sums = spark.read.parquet(f"{results}/share_sums")
+    else:   # only these trades fall into the key's windows that start in the range
+        sums = keyed_share_sums(trades.where(
+            (F.col("record_key") == F.lit(symbol)) & (F.col("record_ts") >= F.lit(start))
+            & (F.col("record_ts") < F.lit(end + _dt.timedelta(seconds=10)))))
     return window_range(sums, symbol, start, end).select("symbol", "window_start", "total_shares")
 
 

@@ -192,7 +192,10 @@ def correlate_purchases_outer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def beer_currency_routing(spark: SparkSession, root: str) -> DataFrame:
-    return route_beer_sales(read_table(spark, root, "beer_orders"))
+    """Writes domestic and international sales to a new shared folder, one output each, and reads both back."""
+    routed, path = route_beer_sales(read_table(spark, root, "beer_orders")), shared_folder(spark, "beer-sales")
+    write_beer_routes(routed, path)
+    return spark.read.schema(routed.schema).parquet(path).select(*routed.columns)
 
 
 def partition_purchases_by_customer(spark: SparkSession, root: str, n: int = 16) -> DataFrame:

@@ -75,11 +75,13 @@ def _with_class(parsed: DataFrame, ok: Column, payload: str) -> DataFrame:
 def parsed_object(payload: str) -> Column:
     """The payload as VARIANT; null unless it is one whole JSON value with nothing after it.
 
-    The parser stops after the first value, so the payload is parsed as the first
-    of two elements of an array.
+    The parser ignores what follows the first value, so the payload is parsed as
+    the first of two elements of an array. The second is the payload's own hash, which text
+    behind the value can't contain.
     """
-    both = f"try_variant_get(try_parse_json(concat('[', {payload}, ',0]')), '$', 'array<variant>')"
-    return F.expr(f"if(size({both}) = 2, get({both}, 0), null)")
+    both = f"try_parse_json(concat('[', {payload}, ',', xxhash64({payload}), ']'))"
+    whole = f"try_variant_get({both}, '$[1]', 'bigint') = xxhash64({payload})"
+    return F.expr(f"if({whole}, try_variant_get({both}, '$[0]', 'variant'), null)")
 
 
 def classify(records: DataFrame, fields: Sequence[Field], payload: str = "payload") -> DataFrame:

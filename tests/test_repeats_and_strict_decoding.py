@@ -43,7 +43,7 @@ def test_unmatched_purchase_finds_its_partner_later(spark, tmp_path):
 @pytest.mark.parametrize("payload,kind", [
     ('{"shares": 1}', "decoded"), (' {"shares": null} ', "decoded"), ('{"shares": 5000000000}', "decoded"), (None, "delete"),
     ('{"shares": 1} trailing', "reject"), ('{"shares": 1}{"shares": 2}', "reject"), ('{"shares": 1},{"shares": 2}', "reject"),
-    ('{"shares": 1},0', "reject"), ("", "reject"), ("[]", "reject"), ('{"shares": "1"}', "reject"), ('{"shares": 1', "reject")])
+    ('{"shares": 1},0', "reject"), ('{"shares": 1},1] trailing', "reject"), ('{"shares": 1},0]', "reject"), ("", "reject"), ("[]", "reject"), ('{"shares": "1"}', "reject"), ('{"shares": 1', "reject")])
 def test_payload_is_one_object(spark, payload, kind):
     from pyspark.sql.types import IntegerType
     fields = [("shares", "shares", "int", IntegerType())]
