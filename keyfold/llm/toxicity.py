@@ -12,13 +12,13 @@ are skipped. Both votes are calibrated together on the examples, each left out i
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.llm.common import stored
@@ -128,6 +128,12 @@ class ExampleIndex:
     doc: np.ndarray = field(default=None, repr=False)     # postings: example number
     weight: np.ndarray = field(default=None, repr=False)  # postings: weight in the example's unit vector
 
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"terms": pa.array(self.terms, pa.binary())}   # packed, for broadcasting
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__ |= state | {"terms": _numbered(state["terms"])}
+
     def load(self, example: np.ndarray, term: np.ndarray, tf: np.ndarray) -> "ExampleIndex":
         self.whole = WholeVectors(self.idf, len(self.ids), example, term, tf)
         example, term, tf = (x[term < self.telling] for x in (example, term, tf))
@@ -187,21 +193,19 @@ class ExampleIndex:
             rows.append((1.0, self.margin(best, share), self.margin(*found) if len(found[0]) else 0.0, float(not len(found[0]))))
         return np.array(rows).reshape(-1, 4), near
 
-    def calibrate(self, example: Callable[[int], dict[int, int]], mass: np.ndarray) -> "ExampleIndex":
-        """Fit the curve from votes to probabilities. example: the terms of an example by its number, read
-        group by group; mass: how many labelled texts it stands for."""
-        votes, known = [np.zeros((0, 4))], np.zeros(len(self.ids), bool)
-        for at in range(0, len(self.ids), GROUP):
-            rows, near = self.votes([example(i) for i in range(at, min(at + GROUP, len(self.ids)))], at)
-            votes.append(rows)
-            known[at:at + GROUP] = [len(best) > 0 for best, _ in near]
+    def calibrate(self, votes: np.ndarray, known: np.ndarray, mass: np.ndarray) -> "ExampleIndex":
+        """Fit the curve from votes to probabilities.
+
+        votes: those on each example by all others; known: whether it has neighbours;
+        mass: how many labelled texts it stands for.
+        """
         odds = lambda of: float(np.log((0.5 + mass[of & (self.toxic == 1)].sum()) / (0.5 + mass[of & (self.toxic == 0)].sum())))
         if len(set(self.toxic.tolist())) < 2:
             self.alone = odds(np.ones(len(self.ids), bool))
             self.curve = np.array([self.alone, 0.0, 0.0, 0.0])
         else:
             self.alone = odds(~known)
-            self.curve = _logistic(np.concatenate(votes)[known], self.toxic[known].astype(float), mass[known])
+            self.curve = _logistic(votes[known], self.toxic[known].astype(float), mass[known])
         return self
 
     def score(self, texts: list[dict[int, int]]) -> list[tuple[float, np.ndarray, np.ndarray]]:
@@ -211,6 +215,10 @@ class ExampleIndex:
         return [(float(p), *n) for p, n in zip(1 / (1 + np.exp(-np.clip(odds, -30, 30))), near)]
 
 
+def _numbered(terms: pa.Array) -> dict[bytes, int]:
+    return dict(zip(terms.to_pylist(), range(len(terms))))
+
+
 def _logistic(design: np.ndarray, y: np.ndarray, w: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Weighted logistic regression of y on the columns of ``design``, by Newton's method."""
     prior = np.array([0.0, 1.0, 1.0, 0.0])
@@ -265,18 +273,20 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "do
     n0, n1 = n.get(0, 0), n.get(1, 0)
     seen = (examples.mapInArrow(count, "term binary, label int, n bigint").groupBy("term")
             .agg(*[F.sum(F.when(F.col("label") == y, F.col("n")).otherwise(0)).alias(f"n{y}") for y in (0, 1)]).toArrow())
-    names, k0, k1 = np.array(seen["term"].to_pylist(), object), seen["n0"].to_numpy(), seen["n1"].to_numpy()
+    names, k0, k1 = seen["term"].combine_chunks(), seen["n0"].to_numpy(), seen["n1"].to_numpy()
     odds = np.log((k1 + 0.5) / (n1 - k1 + 0.5)) - np.log((k0 + 0.5) / (n0 - k0 + 0.5))
     share = (k0 + k1) / max(n0 + n1, 1)   # under equal rates in both classes
     error = np.sqrt(share * (1 - share) * (1 / max(n0, 1) + 1 / max(n1, 1)))
     z = np.abs(k1 / max(n1, 1) - k0 / max(n0, 1)) / (error + 1e-9)
     tells = (k0 + k1 >= MIN_TEXTS) & (z >= MIN_Z) & (np.abs(odds) >= MIN_LOG_ODDS) & (min(n0, n1) > 0)
-    order = np.lexsort((names, -np.where(tells, z, 0)))
-    terms, telling = {t: i for i, t in enumerate(names[order])}, min(int(tells.sum()), max_telling)
-    shared = docs.sparkSession.sparkContext.broadcast(terms)   # bounded by the sample
+    ranked = pa.table({"told": np.where(tells, z, 0), "term": names})
+    names = names.take(pc.sort_indices(ranked, [("told", "descending"), ("term", "ascending")]))
+    telling = min(int(tells.sum()), max_telling)
+    shared = docs.sparkSession.sparkContext.broadcast(names)   # bounded by the sample
+    del seen, ranked
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, memo = shared.value, {}
+        terms, memo = _numbered(shared.value), {}
         n = np.zeros(len(terms), np.int64)
         for b in batches:
             for t in b.column(0):
@@ -285,14 +295,14 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "do
         yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(n[held])], ["term", "n"])
 
     held = docs.select(text).mapInArrow(holders, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    df = np.ones(len(terms))
+    df = np.ones(len(names))
     df[held["term"].to_numpy()] = held["n"].to_numpy()
     idf = np.log((docs.count() + 1) / df) + 1
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = {}
+        terms, memo = _numbered(shared.value), {}
         for b in batches:
-            counts = [known_terms(t.as_py(), shared.value, memo) for t in b.column("text")]
+            counts = [known_terms(t.as_py(), terms, memo) for t in b.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [b.column("id"), b.column("label"), pa.array([list(c) for c in counts], pa.list_(pa.int32())),
                  pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], ["id", "label", "term", "tf"])
@@ -301,13 +311,37 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "do
     rows = examples.mapInArrow(vectors, f"id {kind}, label int, term array<int>, tf array<int>").toArrow()
     rows = rows.sort_by([("label", "ascending"), ("id", "ascending")]).combine_chunks()
     label, ids = rows["label"].to_numpy().astype(np.int8), rows["id"].to_pylist()
-    index = ExampleIndex(terms, telling, idf, ids, label)
+    index = ExampleIndex(_numbered(names), telling, idf, ids, label)
     sizes_of = pc.list_value_length(rows["term"]).to_numpy()
     term, tf = (pc.list_flatten(rows[c]).to_numpy() for c in ("term", "tf"))
     index.load(np.repeat(np.arange(len(ids), dtype=np.int32), sizes_of), term, tf)
-    cuts = np.concatenate(([0], np.cumsum(sizes_of)))
-    counts = lambda i: dict(zip(term[cuts[i]:cuts[i + 1]].tolist(), tf[cuts[i]:cuts[i + 1]].tolist()))
-    return index.calibrate(counts, np.array([sizes[y] / n[y] for y in label.tolist()]))
+    votes, known = votes_on_examples(docs.sparkSession, index, term, tf, np.concatenate(([0], np.cumsum(sizes_of))))
+    return index.calibrate(votes, known, np.array([sizes[y] / n[y] for y in label.tolist()]))
+
+
+def votes_on_examples(spark: SparkSession, index: ExampleIndex, term: np.ndarray, tf: np.ndarray,
+                      cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The votes on each example by all others, and whether it has neighbours.
+
+    Example i holds the terms ``term[cuts[i]:cuts[i + 1]]``. Tasks take the examples group by group.
+    """
+    if not index.ids:
+        return np.zeros((0, 4)), np.zeros(0, bool)
+    shared = spark.sparkContext.broadcast((index, term, tf, cuts))   # bounded by the sample
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, term, tf, cuts = shared.value
+        for b in batches:
+            for at in b.column(0).to_pylist():
+                inside = [slice(s, e) for s, e in zip(cuts[at:at + GROUP], cuts[at + 1:at + GROUP + 1])]
+                votes, near = index.votes([dict(zip(term[i].tolist(), tf[i].tolist())) for i in inside], at)
+                yield pa.RecordBatch.from_pydict({"at": list(range(at, at + len(near))), "votes": votes.tolist(),
+                                                  "known": [len(best) > 0 for best, _ in near]})
+
+    found = (spark.range(0, len(index.ids), GROUP).mapInArrow(run, "at bigint, votes array<double>, known boolean")
+             .toArrow().sort_by("at").combine_chunks())   # a row per example
+    shared.destroy()
+    return found["votes"].combine_chunks().flatten().to_numpy().reshape(-1, 4), found["known"].to_numpy()
 
 
 def known_terms(text: str | None, terms: dict[bytes, int], memo: dict | None = None) -> dict[int, int]:

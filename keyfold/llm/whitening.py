@@ -73,7 +73,7 @@ def fit(vectors: DataFrame, column: str) -> Whitening:
             total = trace
         if trace == 0:
             break
-        near_one = np.linalg.eigvalsh(gram)
+        near_one = np.linalg.eigvalsh(gram) if factors else np.zeros(width)   # from the second pass on, at most one
         shift = 0.0 if near_one[0] > 0.5 else SHIFT * trace
         factors.append(np.linalg.cholesky(gram + shift * np.eye(width)).T)
         # A direction of any variance has grown to one by the third pass; constant ones stay at zero.

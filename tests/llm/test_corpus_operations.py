@@ -343,7 +343,7 @@ def test_nearest_examples_equal_all_cosines():
     rng = np.random.default_rng(0)
     n, terms = 400, 60
     counts = [Counter({int(t): int(rng.integers(1, 5)) for t in rng.choice(terms, rng.integers(1, 9), replace=False)}) for _ in range(n)]
-    index = toxicity.ExampleIndex({bytes([i]): i for i in range(terms)}, rng.uniform(1, 5, terms), list(range(n)), np.zeros(n, np.int8))
+    index = toxicity.ExampleIndex({bytes([i]): i for i in range(terms)}, terms, rng.uniform(1, 5, terms), list(range(n)), np.zeros(n, np.int8))
     index.load(np.repeat(np.arange(n), [len(c) for c in counts]), np.array([t for c in counts for t in c]),
                np.array([v for c in counts for v in c.values()], float))
     dense = np.zeros((n, terms))
