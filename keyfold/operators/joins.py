@@ -33,13 +33,15 @@ def _micros(seconds: float) -> int:
 
 
 def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                  left_time: str, right_time: str, within_seconds: float) -> DataFrame:
+                  left_time: str, right_time: str, within_seconds: float,
+                  stream_how: str = "inner") -> DataFrame:
     """Inner join: every pair with ``left_key == right_key`` and
     ``|right_time - left_time| <= within_seconds`` (both bounds included).
 
     Column names of the two sides must not collide.  Null keys or times never
     pair.  On streaming inputs the time bound is stated as a range so that
-    Spark can expire state once both watermarks have passed.
+    Spark can expire state once both watermarks have passed; ``stream_how`` may
+    then be ``full_outer``, which also emits rows that found no partner by that time.
     """
     lt, rt = F.col(left_time), F.col(right_time)
     l = left.where(F.col(left_key).isNotNull() & lt.isNotNull())
@@ -48,7 +50,7 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     if left.isStreaming or right.isStreaming:
         cond = (l[left_key] == r[right_key]) & r[right_time].between(
             l[left_time] - within, l[left_time] + within)
-        return l.join(r, cond, "inner")
+        return l.join(r, cond, stream_how)
     w = F.lit(_micros(within_seconds))
     l = l.withColumn("_ij_b", F.floor(F.unix_micros(lt) / w).cast("long"))
     r = (r.withColumn("_ij_b0", F.floor(F.unix_micros(rt) / w).cast("long"))

@@ -173,16 +173,17 @@ def start_late_tolerant_counts(spark: SparkSession, feeds: str, out: str, checkp
 
 def start_correlated_purchases(spark: SparkSession, feeds: str, out: str, checkpoint: str | None = None,
                                delay: str = "1 hour", trigger: dict | None = None,
-                               files_per_batch: int | None = None) -> StreamingQuery:
+                               files_per_batch: int | None = None, unmatched: bool = False) -> StreamingQuery:
     """Coffee and electronics purchases within 20 minutes, joined stream to
-    stream; state is dropped once both watermarks pass."""
-    checkpoint = _checkpoint(spark, checkpoint, "correlated_purchases")
+    stream; state is dropped once both watermarks pass.  With ``unmatched``,
+    purchases that have found no partner by then are written too."""
+    checkpoint = _checkpoint(spark, checkpoint, "correlated_purchases_outer" if unmatched else "correlated_purchases")
     purchases = retail.masked(stream_table(spark, feeds, "purchases", files_per_batch))
     coffee, electronics = retail.coffee_and_electronics(purchases)
     coffee = coffee.withWatermark("c_purchase_date", delay)
     electronics = electronics.withWatermark("e_purchase_date", delay)
     pairs = interval_join(coffee, electronics, "c_customer_id", "e_customer_id", "c_purchase_date",
-                          "e_purchase_date", retail.CORRELATION_WINDOW_SECONDS)
+                          "e_purchase_date", retail.CORRELATION_WINDOW_SECONDS, "full_outer" if unmatched else "inner")
     return _start(retail.correlated_record(pairs), checkpoint, trigger, batch_fn=_batches_to(out))
 
 

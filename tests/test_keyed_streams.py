@@ -84,3 +84,20 @@ def test_late_news_reaches_the_trades_of_its_time(spark):
     assert same_collected(got, want)
     assert {r.seq: r.headline for r in got.collect()} == {
         0: "first", 5: "first", 10: "tie", 15: None, 107: "tie", 111: "tie", 120: None, 203: None}
+
+
+def test_unmatched_purchases_are_emitted_behind_the_watermark(spark):
+    feeds, out, ckpt = chunked_feeds(spark, ["purchases"], chunks=3), tempfile.mkdtemp(), tempfile.mkdtemp()
+    purchases = read_table(spark, feeds, "purchases")
+    run(jobs.start_correlated_purchases(spark, feeds, out, ckpt, "6 days", AVAILABLE_NOW, files_per_batch=1, unmatched=True))
+    # Two made-up purchases months later move the watermark past all others.
+    end = dt.datetime(2026, 9, 1)
+    rows = [tuple({"seq": 10**9 + i, "customer_id": f"late-{i}", "department": d, "item_purchased": "x", "store_id": "s",
+                   "purchase_date": end, "record_ts": end}.get(f.name) for f in purchases.schema) for i, d in enumerate(("coffee", "electronics"))]
+    want = retail.correlate_outer(retail.masked(read_table(spark, data_dir("sf0.001"), "purchases")))
+    spark.createDataFrame(rows, purchases.schema).coalesce(1).write.mode("append").parquet(f"{feeds}/purchases.parquet")
+    run(jobs.start_correlated_purchases(spark, feeds, out, ckpt, "6 days", AVAILABLE_NOW, files_per_batch=1, unmatched=True))
+    got = spark.read.parquet(out).drop("batch_id")
+    assert want.where("electronics_seq is null").count() > 0
+    items = F.to_json("items_purchased")
+    assert same_collected(got.withColumn("items_purchased", items), want.withColumn("items_purchased", items))
