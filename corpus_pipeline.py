@@ -40,10 +40,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The mix by source weights: documents of scarce sources may stand twice."""
+    """The mix by source weights, stored shard by shard in shuffled order: documents of scarce sources may stand twice."""
     texts = docs.select(*COLUMNS, F.col("doc_id").alias("key"), mixing.word_count(F.col("text")).alias("size"))
     drawn = mixing.mix(texts, stored(texts.select("key", "source", "size"), "sizes"))
-    return drawn.select(*COLUMNS, F.explode("draws")).select(COLUMNS)
+    return mixing.shuffled(drawn.select(*COLUMNS, "draws")).select(COLUMNS)
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -148,13 +148,22 @@ def mix(texts: DataFrame, sizes: DataFrame | None = None, seed: int = SEED, **op
     source comes as near to its target as whole texts allow, and no text is drawn
     more often than the targets' limit. The same rows give the same mix. Texts of
     size 0 are never drawn; rows with equal keys are drawn together; null sources
-    are one source, and null keys one key. ``sizes`` may give the key, source and size
+    are one source, and null keys one key. Other columns may have any names but
+    those of the results, which replace them. ``sizes`` may give the key, source and size
     of the same rows from a stored table, so that planning doesn't count them anew.
     """
     sizes = (texts if sizes is None else sizes).select("key", "source", F.coalesce("size", F.lit(0)).alias("size"))
     sources, draws = plan_mix(sizes, seed=seed, **options)
     own = F.expr(f"""transform(filter(draws, d -> size > 0 and (d.only is null or array_contains(d.only, id))),
         d -> named_struct('pass', d.pass, 'shard', d.shard, 'place', xxhash64({seed}, d.shard, d.pass, id)))""")
-    return (_placed(texts, sources, seed).join(_small(draws), ["number", "block"], "left")
+    results = ["source_size", "target", "draws"]
+    rows = texts.select("key", "source", "size", F.struct(*[c for c in texts.columns if c not in results]).alias("row"))
+    return (_placed(rows, sources, seed).join(_small(draws), ["number", "block"], "left")
             .withColumn("draws", F.coalesce(own, F.expr("cast(array() as array<struct<pass:int,shard:int,place:bigint>>)")))
-            .drop("number", "block", "blocks", "id"))
+            .select("row.*", *results))
+
+
+def shuffled(mixed: DataFrame) -> DataFrame:
+    """The mix itself: a row for each draw of :func:`mix`, every shard in one partition and in its own random order."""
+    draw = mixed.withColumn("draw", F.explode("draws")).drop("draws")
+    return draw.repartition(F.col("draw.shard")).sortWithinPartitions("draw.shard", "draw.place").drop("draw")

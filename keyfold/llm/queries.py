@@ -90,10 +90,13 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     pages = (read_table(spark, root, "pages")
              .select("page_id", F.col("url").alias("uri"), F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
              .withColumn("sha", F.sha1("payload")))
-    repeated = stored(pages.groupBy("sha").agg(F.max("page_id").alias("latest"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated")
-    name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
+    repeated = stored(pages.groupBy("sha", "page_id").agg(F.count("*").alias("n")).groupBy("sha").agg(
+        F.max("page_id").alias("latest"), F.sum("n").alias("n"), F.max_by("n", "page_id").alias("copies")).where("n > 1").drop("n"), "repeated")
+    # A page's name holds its payload's hash, so a revisit can name the response without looking it up.
+    name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(":"), F.col("sha"))
+    again = F.when((F.col("type") == "response") & (F.col("copies") > 1), F.concat(F.lit(":"), F.monotonically_increasing_id()))
     records = pages.join(repeated, "sha", "left").withColumn("type", F.when(F.col("page_id") < F.col("latest"), "revisit").otherwise("response")).select(
-        F.concat(name("page_id"), F.lit(":"), F.monotonically_increasing_id()).alias("record_id"), "type", "uri",
+        F.concat(name("page_id"), F.coalesce(again, F.lit(""))).alias("record_id"), "type", "uri",
         F.when(F.col("type") == "revisit", name("latest")).alias("refers_to"), "payload")
     path = shared_folder(spark, "archives")
     warc.write_archives(records, path, date="2026-01-01T00:00:00Z")

@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from keyfold.llm import (components, decontaminate, imatch, kneser_ney, mixing, pii, quality, simhash, token_store,
+from keyfold.llm import (components, decontaminate, imatch, kneser_ney, mixing, pii, quality, queries, simhash, token_store,
                          toxicity, warc)
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -143,6 +143,28 @@ def test_quotas_stay_exact_over_shards(spark):
     assert all(abs(sum(r["quotas"]) - 167 / 7) <= 2 for r in rows)
 
 
+def test_mixed_rows_keep_their_columns_and_lie_shuffled(spark):
+    rows = [(i, "ab"[i % 2], 10, f"t{i}", -i) for i in range(400)]
+    texts = spark.createDataFrame(rows, "key bigint, source string, size bigint, block string, id bigint")
+    mixed = mixing.mix(texts, block_words=200, shard_words=1000)
+    assert {(r["key"], r["block"], r["id"]) for r in mixed.collect()} == {(r[0], r[3], r[4]) for r in rows}
+    order = [r["key"] for r in mixing.shuffled(mixed).collect()]
+    assert Counter(order) == {r["key"]: len(r["draws"]) for r in mixed.collect() if r["draws"]}
+    assert sum(abs(a - b) == 1 for a, b in zip(order, order[1:])) < 20
+
+
+def test_revisits_name_a_stored_response(spark, tmp_path, monkeypatch):
+    pages = [(1, "u", "same"), (2, "u", "same"), (5, "u", "same"), (3, "u", "other"), (4, "u", None), (6, "u", ""), (7, "u", "x"), (7, "u", "x")]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    monkeypatch.setattr(queries, "shared_folder", lambda s, label: str(tmp_path / label))
+    found = sorted((r.page_id, r.record_type, r.refers_to or 0, r.payload_bytes, r.error) for r in queries.archived_pages(spark, str(tmp_path)).collect())
+    assert found == [(1, "revisit", 5, 4, None), (2, "revisit", 5, 4, None), (3, "response", 0, 5, None), (4, "revisit", 6, 0, None),
+                     (5, "response", 0, 4, None), (6, "response", 0, 0, None), (7, "response", 0, 1, None), (7, "response", 0, 1, None)]
+    stored = warc.reassembled(warc.read_records(spark, str(tmp_path / "archives"))).collect()
+    responses = {r.record_id for r in stored if r.type == "response"}
+    assert len(responses) == 5 and {r.refers_to for r in stored if r.type == "revisit"} <= responses
+
+
 def test_mix_of_nothing(spark):
     assert mixing.mix(spark.createDataFrame([], "key bigint, source string, size bigint")).count() == 0
 
