@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ BLOCK = 64                   # examples per block
 NEIGHBOURS = 15
 DENSE_TERMS = 2048           # most frequent terms, whose weights are kept as a matrix
 GROUP = 128                  # texts compared at once
+MEMO_WORDS = 100_000         # words whose terms a task remembers
 
 # Everything but ASCII letters, digits and non-ASCII bytes becomes a space.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
@@ -327,7 +328,8 @@ def votes_on_examples(spark: SparkSession, index: ExampleIndex, term: np.ndarray
     """
     if not index.ids:
         return np.zeros((0, 4)), np.zeros(0, bool)
-    shared = spark.sparkContext.broadcast((index, term, tf, cuts))   # bounded by the sample
+    # Bounded by the sample. The terms themselves aren't needed, since examples name them by number.
+    shared = spark.sparkContext.broadcast((replace(index, terms={}), term, tf, cuts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, term, tf, cuts = shared.value
@@ -347,6 +349,8 @@ def votes_on_examples(spark: SparkSession, index: ExampleIndex, term: np.ndarray
 def known_terms(text: str | None, terms: dict[bytes, int], memo: dict | None = None) -> dict[int, int]:
     """How often the index's terms occur in the text."""
     memo = {} if memo is None else memo
+    if len(memo) > MEMO_WORDS:
+        memo.clear()
     out: dict[int, int] = {}
     known = out.get
     for word, n in Counter(words_of(text)).items():
@@ -366,8 +370,6 @@ class Scorer:
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
         for at in range(0, len(texts), GROUP):
-            if len(self.memo) > 500_000:
-                self.memo.clear()
             yield from self.index.score([known_terms(t.as_py(), self.index.terms, self.memo) for t in texts[at:at + GROUP]])
 
 
