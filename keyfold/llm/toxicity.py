@@ -18,6 +18,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +52,26 @@ def terms_of(word: bytes) -> tuple[bytes, ...]:
     return (word, *{f"{letters[:n]}*".encode() for n in (4, 5) if len(letters) > n})
 
 
+class TermTable:
+    """Terms and their numbers, as sorted 64-bit hashes: a tenth of a dictionary's memory."""
+
+    def __init__(self, terms: list[bytes]):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, terms), np.uint64, len(terms))
+        self.number = np.argsort(hashes, kind="stable").astype(np.int32)
+        self.hashes = hashes[self.number]
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def find(self, terms: list[bytes]) -> np.ndarray:
+        """Each term's number, or -1."""
+        if not len(self) or not terms:
+            return np.full(len(terms), -1)
+        wanted = np.fromiter(map(xxhash.xxh64_intdigest, terms), np.uint64, len(terms))
+        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self) - 1)
+        return np.where(self.hashes[at] == wanted, self.number[at], -1)
+
+
 class WholeVectors:
     """The examples' TF-IDF vectors over all terms, by term."""
 
@@ -115,7 +136,7 @@ class WholeVectors:
 class ExampleIndex:
     """The labelled examples: whole vectors, and the block-max inverted index over telling terms."""
 
-    terms: dict[bytes, int]               # the telling ones first
+    terms: TermTable                      # the telling ones first
     telling: int                          # how many those are
     idf: np.ndarray                       # per term
     ids: list                             # example keys, in index order
@@ -129,12 +150,6 @@ class ExampleIndex:
     doc: np.ndarray = field(default=None, repr=False)     # postings: example number
     weight: np.ndarray = field(default=None, repr=False)  # postings: weight in the example's unit vector
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"terms": pa.array(self.terms, pa.binary())}   # packed, for broadcasting
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__ |= state | {"terms": _numbered(state["terms"])}
-
     def load(self, example: np.ndarray, term: np.ndarray, tf: np.ndarray) -> "ExampleIndex":
         self.whole = WholeVectors(self.idf, len(self.ids), example, term, tf)
         example, term, tf = (x[term < self.telling] for x in (example, term, tf))
@@ -216,10 +231,6 @@ class ExampleIndex:
         return [(float(p), *n) for p, n in zip(1 / (1 + np.exp(-np.clip(odds, -30, 30))), near)]
 
 
-def _numbered(terms: pa.Array) -> dict[bytes, int]:
-    return dict(zip(terms.to_pylist(), range(len(terms))))
-
-
 def _logistic(design: np.ndarray, y: np.ndarray, w: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Weighted logistic regression of y on the columns of ``design``, by Newton's method."""
     prior = np.array([0.0, 1.0, 1.0, 0.0])
@@ -283,11 +294,12 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "do
     ranked = pa.table({"told": np.where(tells, z, 0), "term": names})
     names = names.take(pc.sort_indices(ranked, [("told", "descending"), ("term", "ascending")]))
     telling = min(int(tells.sum()), max_telling)
-    shared = docs.sparkSession.sparkContext.broadcast(names)   # bounded by the sample
-    del seen, ranked
+    terms = TermTable(names.to_pylist())
+    shared = docs.sparkSession.sparkContext.broadcast(terms)   # bounded by the sample
+    del seen, ranked, names
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, memo = _numbered(shared.value), {}
+        terms, memo = shared.value, {}
         n = np.zeros(len(terms), np.int64)
         for b in batches:
             for t in b.column(0):
@@ -296,12 +308,12 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "do
         yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(n[held])], ["term", "n"])
 
     held = docs.select(text).mapInArrow(holders, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    df = np.ones(len(names))
+    df = np.ones(len(terms))
     df[held["term"].to_numpy()] = held["n"].to_numpy()
     idf = np.log((docs.count() + 1) / df) + 1
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, memo = _numbered(shared.value), {}
+        terms, memo = shared.value, {}
         for b in batches:
             counts = [known_terms(t.as_py(), terms, memo) for t in b.column("text")]
             yield pa.RecordBatch.from_arrays(
@@ -312,7 +324,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "do
     rows = examples.mapInArrow(vectors, f"id {kind}, label int, term array<int>, tf array<int>").toArrow()
     rows = rows.sort_by([("label", "ascending"), ("id", "ascending")]).combine_chunks()
     label, ids = rows["label"].to_numpy().astype(np.int8), rows["id"].to_pylist()
-    index = ExampleIndex(_numbered(names), telling, idf, ids, label)
+    index = ExampleIndex(terms, telling, idf, ids, label)
     sizes_of = pc.list_value_length(rows["term"]).to_numpy()
     term, tf = (pc.list_flatten(rows[c]).to_numpy() for c in ("term", "tf"))
     index.load(np.repeat(np.arange(len(ids), dtype=np.int32), sizes_of), term, tf)
@@ -329,7 +341,7 @@ def votes_on_examples(spark: SparkSession, index: ExampleIndex, term: np.ndarray
     if not index.ids:
         return np.zeros((0, 4)), np.zeros(0, bool)
     # Bounded by the sample. The terms themselves aren't needed, since examples name them by number.
-    shared = spark.sparkContext.broadcast((replace(index, terms={}), term, tf, cuts))
+    shared = spark.sparkContext.broadcast((replace(index, terms=None), term, tf, cuts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, term, tf, cuts = shared.value
@@ -346,18 +358,19 @@ def votes_on_examples(spark: SparkSession, index: ExampleIndex, term: np.ndarray
     return found["votes"].combine_chunks().flatten().to_numpy().reshape(-1, 4), found["known"].to_numpy()
 
 
-def known_terms(text: str | None, terms: dict[bytes, int], memo: dict | None = None) -> dict[int, int]:
-    """How often the index's terms occur in the text."""
-    memo = {} if memo is None else memo
+def known_terms(text: str | None, terms: TermTable, memo: dict[bytes, tuple[int, ...]]) -> dict[int, int]:
+    """How often the index's terms occur in the text. memo: the terms' numbers for words seen before."""
     if len(memo) > MEMO_WORDS:
         memo.clear()
+    words = Counter(words_of(text))
+    new = [(w, terms_of(w)) for w in words if w not in memo]
+    found = iter(terms.find([t for _, own in new for t in own]).tolist())
+    for word, own in new:
+        memo[word] = tuple(n for n in (next(found) for _ in own) if n >= 0)
     out: dict[int, int] = {}
     known = out.get
-    for word, n in Counter(words_of(text)).items():
-        hit = memo.get(word)
-        if hit is None:
-            hit = memo[word] = tuple(terms[t] for t in terms_of(word) if t in terms)
-        for t in hit:
+    for word, n in words.items():
+        for t in memo[word]:
             out[t] = known(t, 0) + n
     return out
 

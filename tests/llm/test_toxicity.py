@@ -14,7 +14,7 @@ def test_rare_insults_find_their_examples(spark):
     docs = spark.createDataFrame(rows + new, "doc_id long, text string, toxic int")
     index = toxicity.fit(docs.drop("toxic"), docs.where("toxic is not null").select("doc_id", "toxic"))
 
-    term = index.terms[b"grumblefoot"]   # in five examples and one other document of 89
+    term = index.terms.find([b"grumblefoot"])[0]   # in five examples and one other document of 89
     assert np.isclose(index.idf[term], np.log(90 / 6) + 1)
     found = {r.doc_id: r for r in toxicity.score(docs.where("doc_id >= 100").select("doc_id", "text"), index).collect()}
     for i in range(len(insults)):
