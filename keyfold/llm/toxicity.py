@@ -1,19 +1,22 @@
 """Toxicity by nearest labelled examples under exact TF-IDF cosine.
 
-Every text is compared with every labelled example over all terms that any example
+Every text is compared with the labelled examples over all terms that any example
 holds, weighted by how many documents of the corpus hold them. Its nearest examples
 vote with their similarities and are its evidence. Insults are few among a text's
 words, so a second vote compares only the terms whose use differs clearly between
-the classes. Those form an inverted index cut into blocks; each term keeps its
-largest weight in every block, so blocks that can't hold one of the nearest examples
-are skipped. Both votes are calibrated together on the examples, each left out in turn.
+the classes. Both searches use inverted indexes cut into blocks of like examples;
+each term keeps its largest weight in every block, so blocks that can't hold one of
+the nearest examples are skipped. Both votes are calibrated together on the
+examples, each left out in turn.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from copy import copy
+from dataclasses import InitVar, dataclass, field
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,6 @@ from pyspark.sql import functions as F
 from keyfold.llm.common import stored
 
 EXAMPLES_PER_CLASS = 4096    # labelled texts of each class in the index at most
-MAX_TELLING = 4096           # terms in the second vote at most, the most telling ones first
 MIN_TEXTS = 3                # examples that must hold a telling term
 MIN_Z = 5.0                  # standard errors by which a term's rate must differ between the classes
 MIN_LOG_ODDS = 1.0           # and how far its log odds must differ
@@ -33,7 +35,7 @@ BLOCK = 64                   # examples per block
 NEIGHBOURS = 15
 DENSE_TERMS = 2048           # most frequent terms, whose weights are kept as a matrix
 GROUP = 128                  # texts compared at once
-MEMO_WORDS = 100_000         # words whose terms a task remembers
+MEMO_WORDS = 200_000         # words whose terms a task remembers
 
 # Everything but ASCII letters, digits and non-ASCII bytes becomes a space.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
@@ -48,6 +50,8 @@ def terms_of(word: bytes) -> tuple[bytes, ...]:
     """The word and its first four and five characters, which stand for its inflected forms."""
     if len(word) < 5:
         return (word,)
+    if word.isascii():
+        return (word, word[:4] + b"*", word[:5] + b"*") if len(word) > 5 else (word, word[:4] + b"*")
     letters = word.decode("utf-8", "replace")
     return (word, *{f"{letters[:n]}*".encode() for n in (4, 5) if len(letters) > n})
 
@@ -72,142 +76,221 @@ class TermTable:
         return np.where(self.hashes[at] == wanted, self.number[at], -1)
 
 
-class WholeVectors:
-    """The examples' TF-IDF vectors over all terms, by term."""
+class TermCounter:
+    """Counts the index's terms in texts, remembering which terms a word stands for."""
+
+    def __init__(self, terms: TermTable):
+        self.terms = terms
+        self._forget()
+
+    def _forget(self) -> None:
+        self.word = defaultdict()
+        self.word.default_factory = self.word.__len__   # a new word gets the next number
+        self.first, self.own = np.zeros(1, np.int64), np.zeros(0, np.int64)   # each word's terms
+
+    def _learn(self) -> None:
+        """Look up the terms of the words met since the last call."""
+        new = list(islice(reversed(self.word), len(self.word) - len(self.first) + 1))[::-1]
+        own = [terms_of(w) for w in new]
+        found = self.terms.find([t for ts in own for t in ts])
+        word = np.repeat(np.arange(len(own)), [len(ts) for ts in own])[found >= 0]
+        ends = self.first[-1] + np.cumsum(np.bincount(word, minlength=len(own)))
+        self.first, self.own = np.concatenate([self.first, ends]), np.concatenate([self.own, found[found >= 0]])
+
+    def __call__(self, texts: list[str | None]) -> "Terms":
+        if len(self.word) > MEMO_WORDS:
+            self._forget()
+        words = [words_of(t) for t in texts]
+        sizes = [len(w) for w in words]
+        number = np.fromiter(map(self.word.__getitem__, chain.from_iterable(words)), np.int64, sum(sizes))
+        self._learn()
+        kinds = max(1, len(self.word))
+        pair, times = np.unique(np.repeat(np.arange(len(texts)), sizes) * kinds + number, return_counts=True)
+        text, word = pair // kinds, pair % kinds
+        n = self.first[word + 1] - self.first[word]
+        term = self.own[_ranges(self.first[word], n)]
+        kinds = max(1, len(self.terms))
+        pair, where = np.unique(np.repeat(text, n) * kinds + term, return_inverse=True)
+        return Terms(len(texts), pair // kinds, pair % kinds, np.bincount(where, np.repeat(times, n), minlength=len(pair)))
+
+
+def _ranges(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The numbers ``first[i] .. first[i] + n[i] - 1`` for every i, one after another."""
+    return np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
 
-    def __init__(self, idf: np.ndarray, examples: int, example: np.ndarray, term: np.ndarray, tf: np.ndarray):
-        w = (1 + np.log(tf)) * idf[term]
-        w = w / np.sqrt(np.bincount(example, w * w, minlength=examples))[example]
-        order = np.lexsort((example, term))
-        self.idf, self.examples, self.dense = idf, examples, None
-        self.doc, self.weight = example[order].astype(np.int32), w[order].astype(np.float32)
-        self.start = np.searchsorted(term[order], np.arange(len(idf) + 1))
+
+@dataclass
+class Terms:
+    """How often (``tf``) which terms occur in which of ``texts`` texts, ordered by text."""
+
+    texts: int
+    text: np.ndarray
+    term: np.ndarray
+    tf: np.ndarray
+
+    def weights(self, idf: np.ndarray) -> np.ndarray:
+        """TF-IDF weights, of length one for each text."""
+        w = (1 + np.log(self.tf)) * idf[self.term]
+        return w / np.sqrt(np.bincount(self.text, w * w, minlength=self.texts))[self.text]
+
+    def below(self, limit: int) -> "Terms":
+        """Only the terms with smaller numbers than ``limit``."""
+        keep = self.term < limit
+        return Terms(self.texts, self.text[keep], self.term[keep], self.tf[keep])
+
+
+@dataclass
+class Neighbours:
+    """The nearest examples of ``texts`` texts: ordered by text, best first."""
+
+    texts: int
+    text: np.ndarray
+    example: np.ndarray
+    cosine: np.ndarray
+
+    def counts(self) -> np.ndarray:
+        return np.bincount(self.text, minlength=self.texts)
+
+
+class BlockMaxIndex:
+    """Inverted index of the examples' unit vectors, cut into blocks of ``BLOCK`` examples.
+
+    Each term keeps its largest weight in every block. These bound the cosines in
+    a block, and blocks that can't hold one of a text's nearest examples are skipped.
+    The postings of the most frequent terms are laid out as a matrix per block.
+    """
+
+    def __init__(self, vectors: Terms, idf: np.ndarray):
+        order = np.lexsort((vectors.text, vectors.term))
+        self.examples, self.idf, self.dense = vectors.texts, idf, None
+        self.example, self.weight = vectors.text[order].astype(np.int32), vectors.weights(idf)[order].astype(np.float32)
+        self.start = np.searchsorted(vectors.term[order], np.arange(len(idf) + 1))
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"dense": None}   # each worker builds it from the postings
 
-    def _matrix(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each term's row or -1, and the rows of the most frequent terms."""
+    def _blocks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each term's row or -1; the weights [block, row, example]; the largest ones [row, block]."""
         if self.dense is None:
             n = np.diff(self.start)
             often = np.argsort(-n, kind="stable")[:DENSE_TERMS]
             row = np.full(len(n), -1)
             row[often] = np.arange(len(often))
-            at = np.repeat(row, n)
-            matrix = np.zeros((len(often), self.examples), np.float32)
-            matrix[at[at >= 0], self.doc[at >= 0]] = self.weight[at >= 0]
-            self.dense = row, matrix
+            at, blocks = np.repeat(row, n), -(-self.examples // BLOCK)
+            matrix = np.zeros((blocks, len(often), BLOCK), np.float32)
+            example = self.example[at >= 0]
+            matrix[example // BLOCK, at[at >= 0], example % BLOCK] = self.weight[at >= 0]
+            self.dense = row, matrix, np.ascontiguousarray(matrix.max(axis=2).T)
         return self.dense
 
-    def nearest(self, texts: list[dict[int, int]], k: int, first: int | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Each text's nearest examples and their cosines, best first; equal cosines by index order.
+    def nearest(self, vectors: Terms, k: int, first: int | None = None) -> Neighbours:
+        """Each text's ``k`` nearest examples by exact cosine; equal cosines (to six digits) by index order.
 
         Terms that no example holds don't count towards a text's length, which
         scales all its cosines alike. ``first``: the texts are the examples from
         this number on, and none is its own neighbour.
         """
-        if not self.examples or not texts:
-            return [(np.zeros(0, np.int64), np.zeros(0))] * len(texts)
-        text = np.repeat(np.arange(len(texts)), [len(c) for c in texts])
-        term = np.fromiter((t for c in texts for t in c), np.int64, len(text))
-        w = (1 + np.log(np.fromiter((n for c in texts for n in c.values()), float, len(text)))) * self.idf[term]
-        w = w / np.sqrt(np.bincount(text, w * w, minlength=len(texts)))[text]
-        row, matrix = self._matrix()
+        texts = vectors.texts
+        if not self.examples or not len(vectors.text):
+            return Neighbours(texts, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        row, matrix, peak = self._blocks()
+        text, term, w = vectors.text, vectors.term, vectors.weights(self.idf)
         often = row[term] >= 0
-        wanted = np.zeros((len(texts), len(matrix)), np.float32)
+        wanted = np.zeros((texts, len(peak)), np.float32)
         wanted[text[often], row[term[often]]] = w[often]
         text, term, w = text[~often], term[~often], w[~often]
-        n = self.start[term + 1] - self.start[term]
-        post = np.repeat(self.start[term] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        rare = np.bincount(np.repeat(text * self.examples, n) + self.doc[post], self.weight[post] * np.repeat(w, n),
-                           minlength=len(texts) * self.examples)
-        cosine = wanted @ matrix + rare.reshape(len(texts), -1)
-        if first is not None:
-            cosine[np.arange(len(texts)), first + np.arange(len(texts))] = 0
-        # One number holds the cosine to six digits and, for equal ones, the order.
-        ranked = np.rint(cosine * 1e6).astype(np.int64) * self.examples + np.arange(self.examples)[::-1]
-        k = min(k, self.examples)
-        top = np.sort(np.partition(ranked, self.examples - k, axis=1)[:, self.examples - k:], axis=1)[:, ::-1]
-        best, score = self.examples - 1 - top % self.examples, top // self.examples / 1e6
-        return [(b[s > 0], s[s > 0]) for b, s in zip(best, score)]
+        w, n = w.astype(np.float32), self.start[term + 1] - self.start[term]
+        post, slots = _ranges(self.start[term], n), len(matrix) * BLOCK
+        rare = np.bincount(np.repeat(text * slots, n) + self.example[post], self.weight[post] * np.repeat(w, n), minlength=texts * slots)
+        rare = rare.astype(np.float32).reshape(texts, len(matrix), BLOCK)
+        bound = wanted @ peak + rare.max(axis=2)
+        cosine = np.zeros_like(rare)
+
+        def compare(todo: np.ndarray) -> None:
+            for block in np.flatnonzero(todo.any(axis=0)):
+                these = np.flatnonzero(todo[:, block])
+                cosine[these, block] = wanted[these] @ matrix[block] + rare[these, block]
+            if first is not None:
+                cosine.reshape(texts, -1)[np.arange(texts), first + np.arange(texts)] = 0
+
+        # The blocks with the highest bounds give a cosine that the others must be able to reach.
+        k = min(k, slots)
+        few = min(len(matrix), -(-k // BLOCK) + 1)
+        best = np.argpartition(-bound, few - 1, axis=1)[:, :few]
+        done = np.zeros(bound.shape, bool)
+        np.put_along_axis(done, best, True, axis=1)
+        compare(done)
+        seen = np.take_along_axis(cosine, best[:, :, None], axis=1).reshape(texts, -1)
+        least = np.partition(seen, -k, axis=1)[:, -k] - 2e-6
+        compare((bound >= np.maximum(least, 5e-7)[:, None]) & ~done)
+
+        cosine = cosine.reshape(texts, -1)
+        text, example = np.nonzero(cosine >= np.maximum(least, 5e-7)[:, None])
+        found = np.rint(cosine[text, example].astype(float) * 1e6) / 1e6
+        order = np.lexsort((example, -found, text))
+        rank = np.arange(len(text)) - np.searchsorted(text, text)   # ``text`` is sorted already
+        order = order[rank < k]
+        order = order[found[order] > 0]
+        return Neighbours(texts, text[order], example[order], found[order])
+
+
+def likeness_order(vectors: Terms, idf: np.ndarray, width: int = 64) -> np.ndarray:
+    """An order in which like texts share blocks, which makes the blocks' bounds tight.
+
+    The vectors are projected to ``width`` random signs per term and halved along
+    their main direction until a block is left.
+    """
+    sign, w = np.random.default_rng(0), vectors.weights(idf)
+    points = np.empty((vectors.texts, width))
+    for i in range(width):
+        points[:, i] = np.bincount(vectors.text, w * sign.choice((-1.0, 1.0), len(idf))[vectors.term], minlength=vectors.texts)
+    out, todo = [], [np.arange(vectors.texts)]
+    while todo:
+        part = todo.pop()
+        if len(part) <= BLOCK:
+            out.append(part)
+            continue
+        own = points[part] - points[part].mean(axis=0)
+        main = np.linalg.eigh(own.T @ own)[1][:, -1]
+        part = part[np.argsort(own @ main, kind="stable")]
+        half = -(-len(part) // (2 * BLOCK)) * BLOCK
+        todo += [part[half:], part[:half]]
+    return np.concatenate(out) if out else np.zeros(0, np.int64)
 
 
 @dataclass
 class ExampleIndex:
-    """The labelled examples: whole vectors, and the block-max inverted index over telling terms."""
+    """The labelled examples, searched by all their terms and by the telling ones."""
 
     terms: TermTable                      # the telling ones first
     telling: int                          # how many those are
     idf: np.ndarray                       # per term
     ids: list                             # example keys, in index order
     toxic: np.ndarray                     # example labels
+    vectors: InitVar[Terms]               # the examples' terms
     neighbours: int = NEIGHBOURS
     curve: np.ndarray = field(default_factory=lambda: np.zeros(4))   # weights of what votes() returns
-    alone: float = 0.0                                    # log odds without any neighbour
-    whole: WholeVectors = field(default=None, repr=False)
-    peak: np.ndarray = field(default=None, repr=False)    # [telling term, block] largest weight
-    start: np.ndarray = field(default=None, repr=False)   # [telling term, block] first posting
-    doc: np.ndarray = field(default=None, repr=False)     # postings: example number
-    weight: np.ndarray = field(default=None, repr=False)  # postings: weight in the example's unit vector
-
-    def load(self, example: np.ndarray, term: np.ndarray, tf: np.ndarray) -> "ExampleIndex":
-        self.whole = WholeVectors(self.idf, len(self.ids), example, term, tf)
-        example, term, tf = (x[term < self.telling] for x in (example, term, tf))
-        w = (1 + np.log(tf)) * self.idf[term]
-        norm = np.sqrt(np.bincount(example, w * w, minlength=len(self.ids)))
-        w = w / norm[example]
-        order = np.lexsort((example, term))
-        self.doc, term, self.weight = example[order].astype(np.int32), term[order], w[order].astype(np.float32)
-        blocks = -(-max(1, len(self.ids)) // BLOCK)
-        cell = term.astype(np.int64) * blocks + self.doc // BLOCK
-        self.peak = np.zeros(self.telling * blocks, np.float32)
-        np.maximum.at(self.peak, cell, self.weight)
-        self.peak = self.peak.reshape(-1, blocks)
-        self.start = np.searchsorted(cell, np.arange(self.telling * blocks + 1))
-        return self
+    alone: float = 0.0                    # log odds without any neighbour
+
+    def __post_init__(self, vectors: Terms):
+        self.whole = BlockMaxIndex(vectors, self.idf)
+        self.told = BlockMaxIndex(vectors.below(self.telling), self.idf[:self.telling])
 
-    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """A text's telling terms and their weights, of length one together."""
-        term = np.fromiter(counts.keys(), np.int64, len(counts))
-        w = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.idf[term]
-        return term, (w / np.sqrt((w * w).sum())).astype(np.float32)
-
-    def nearest(self, term: np.ndarray, w: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples by telling terms and their cosines, best first; equal cosines by index order."""
-        bound = w @ self.peak[term]
-        order = np.argsort(-bound, kind="stable")
-        order = order[bound[order] > 0]
-        blocks = self.peak.shape[1]
-        best, score = np.zeros(0, np.int64), np.zeros(0)
-        for at in range(0, len(order), 8):
-            if len(best) >= self.neighbours and bound[order[at]] < score[self.neighbours - 1] - 1e-6:
-                break
-            cell = (term[:, None] * blocks + order[None, at:at + 8]).ravel()
-            first, n = self.start[cell], self.start[cell + 1] - self.start[cell]
-            post = np.repeat(first - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())
-            found, where = np.unique(self.doc[post], return_inverse=True)
-            cosine = np.bincount(where, self.weight[post] * np.repeat(np.repeat(w, len(order[at:at + 8])), n))
-            keep = found != without
-            best, score = np.concatenate([best, found[keep]]), np.concatenate([score, cosine[keep]])
-            top = np.lexsort((best, -score))[:self.neighbours]
-            best, score = best[top], score[top]
-        return best, score
-
-    def margin(self, best: np.ndarray, score: np.ndarray) -> float:
-        """Log ratio of the neighbours' votes."""
-        toxic = self.toxic[best] == 1
-        return float(np.log((score[toxic].sum() + 0.05) / (score[~toxic].sum() + 0.05)))
-
-    def votes(self, texts: list[dict[int, int]], first: int | None = None) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    def margin(self, near: Neighbours, weight: np.ndarray) -> np.ndarray:
+        """Per text, the log ratio of the neighbours' votes."""
+        toxic = self.toxic[near.example] == 1
+        votes = [np.bincount(near.text[of], weight[of], minlength=near.texts) + 0.05 for of in (toxic, ~toxic)]
+        return np.log(votes[0] / votes[1])
+
+    def votes(self, texts: Terms, first: int | None = None) -> tuple[np.ndarray, Neighbours]:
         """Per text: one, the whole vectors' margin, the telling terms' margin and whether these found none; and the
-        nearest examples with their cosines. ``first`` as in :meth:`WholeVectors.nearest`."""
-        near, rows = self.whole.nearest(texts, self.neighbours, first), []
-        for i, (counts, (best, cosine)) in enumerate(zip(texts, near)):
-            told = {t: n for t, n in counts.items() if t < self.telling}
-            found = self.nearest(*self.vector(told), without=-1 if first is None else first + i) if told else ((), ())
-            share = cosine / max(cosine.sum(), 1e-9)   # whatever the text's length
-            rows.append((1.0, self.margin(best, share), self.margin(*found) if len(found[0]) else 0.0, float(not len(found[0]))))
-        return np.array(rows).reshape(-1, 4), near
+        nearest examples with their cosines. ``first`` as in :meth:`BlockMaxIndex.nearest`."""
+        near = self.whole.nearest(texts, self.neighbours, first)
+        told = self.told.nearest(texts.below(self.telling), self.neighbours, first)
+        total = np.bincount(near.text, near.cosine, minlength=near.texts)
+        share = near.cosine / np.maximum(total, 1e-9)[near.text]   # whatever the text's length
+        return np.column_stack([np.ones(texts.texts), self.margin(near, share), self.margin(told, told.cosine),
+                                told.counts() == 0]), near
 
     def calibrate(self, votes: np.ndarray, known: np.ndarray, mass: np.ndarray) -> "ExampleIndex":
         """Fit the curve from votes to probabilities.
@@ -224,11 +307,11 @@ class ExampleIndex:
             self.curve = _logistic(votes[known], self.toxic[known].astype(float), mass[known])
         return self
 
-    def score(self, texts: list[dict[int, int]]) -> list[tuple[float, np.ndarray, np.ndarray]]:
-        """Per text: probability that it is toxic, and its nearest examples with cosines."""
+    def score(self, texts: Terms) -> tuple[np.ndarray, Neighbours]:
+        """Per text the probability that it is toxic; and the texts' nearest examples with cosines."""
         votes, near = self.votes(texts)
-        odds = np.where([len(best) > 0 for best, _ in near], votes @ self.curve, self.alone)
-        return [(float(p), *n) for p, n in zip(1 / (1 + np.exp(-np.clip(odds, -30, 30))), near)]
+        odds = np.where(near.counts() > 0, votes @ self.curve, self.alone)
+        return 1 / (1 + np.exp(-np.clip(odds, -30, 30))), near
 
 
 def _logistic(design: np.ndarray, y: np.ndarray, w: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -260,7 +343,7 @@ def choose_examples(docs: DataFrame, labels: DataFrame, label: str, key: str, te
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text",
-        per_class: int = EXAMPLES_PER_CLASS, max_telling: int = MAX_TELLING) -> ExampleIndex:
+        per_class: int = EXAMPLES_PER_CLASS) -> ExampleIndex:
     """Build the index from a sample of labelled texts (``per_class`` of each class at most).
 
     Terms are all words and word beginnings of the sample; all of ``docs`` are
@@ -293,17 +376,17 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "do
     tells = (k0 + k1 >= MIN_TEXTS) & (z >= MIN_Z) & (np.abs(odds) >= MIN_LOG_ODDS) & (min(n0, n1) > 0)
     ranked = pa.table({"told": np.where(tells, z, 0), "term": names})
     names = names.take(pc.sort_indices(ranked, [("told", "descending"), ("term", "ascending")]))
-    telling = min(int(tells.sum()), max_telling)
+    telling = int(tells.sum())
     terms = TermTable(names.to_pylist())
     shared = docs.sparkSession.sparkContext.broadcast(terms)   # bounded by the sample
     del seen, ranked, names
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, memo = shared.value, {}
-        n = np.zeros(len(terms), np.int64)
+        count = TermCounter(shared.value)
+        n = np.zeros(len(count.terms), np.int64)
         for b in batches:
-            for t in b.column(0):
-                n[list(known_terms(t.as_py(), terms, memo))] += 1
+            for at in range(0, len(b), GROUP):
+                np.add.at(n, count(b.column(0)[at:at + GROUP].to_pylist()).term, 1)
         held = np.flatnonzero(n)
         yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(n[held])], ["term", "n"])
 
@@ -313,44 +396,48 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "do
     idf = np.log((docs.count() + 1) / df) + 1
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, memo = shared.value, {}
+        count = TermCounter(shared.value)
         for b in batches:
-            counts = [known_terms(t.as_py(), terms, memo) for t in b.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [b.column("id"), b.column("label"), pa.array([list(c) for c in counts], pa.list_(pa.int32())),
-                 pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], ["id", "label", "term", "tf"])
+            for at in range(0, len(b), GROUP):
+                part = b.slice(at, GROUP)
+                found = count(part.column("text").to_pylist())
+                cuts = np.searchsorted(found.text, np.arange(found.texts + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), part.column("label"), *[pa.ListArray.from_arrays(cuts, x.astype(np.int32))
+                                                                for x in (found.term, found.tf)]], ["id", "label", "term", "tf"])
 
     kind = examples.schema["id"].dataType.simpleString()
     rows = examples.mapInArrow(vectors, f"id {kind}, label int, term array<int>, tf array<int>").toArrow()
-    rows = rows.sort_by([("label", "ascending"), ("id", "ascending")]).combine_chunks()
-    label, ids = rows["label"].to_numpy().astype(np.int8), rows["id"].to_pylist()
-    index = ExampleIndex(terms, telling, idf, ids, label)
-    sizes_of = pc.list_value_length(rows["term"]).to_numpy()
-    term, tf = (pc.list_flatten(rows[c]).to_numpy() for c in ("term", "tf"))
-    index.load(np.repeat(np.arange(len(ids), dtype=np.int32), sizes_of), term, tf)
-    votes, known = votes_on_examples(docs.sparkSession, index, term, tf, np.concatenate(([0], np.cumsum(sizes_of))))
+    rows = rows.sort_by([("label", "ascending"), ("id", "ascending")])
+    rows = rows.take(likeness_order(_terms_in(rows), idf)).combine_chunks()
+    label, vectors = rows["label"].to_numpy().astype(np.int8), _terms_in(rows)
+    index = ExampleIndex(terms, telling, idf, rows["id"].to_pylist(), label, vectors)
+    votes, known = votes_on_examples(docs.sparkSession, index, vectors)
     return index.calibrate(votes, known, np.array([sizes[y] / n[y] for y in label.tolist()]))
 
 
-def votes_on_examples(spark: SparkSession, index: ExampleIndex, term: np.ndarray, tf: np.ndarray,
-                      cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The votes on each example by all others, and whether it has neighbours.
+def _terms_in(rows: pa.Table) -> Terms:
+    text = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["term"]).to_numpy())
+    return Terms(len(rows), text, *[pc.list_flatten(rows[c]).to_numpy() for c in ("term", "tf")])
 
-    Example i holds the terms ``term[cuts[i]:cuts[i + 1]]``. Tasks take the examples group by group.
-    """
+
+def votes_on_examples(spark: SparkSession, index: ExampleIndex, vectors: Terms) -> tuple[np.ndarray, np.ndarray]:
+    """The votes on each example by all others, and whether it has neighbours. Tasks take the examples group by group."""
     if not index.ids:
         return np.zeros((0, 4)), np.zeros(0, bool)
     # Bounded by the sample. The terms themselves aren't needed, since examples name them by number.
-    shared = spark.sparkContext.broadcast((replace(index, terms=None), term, tf, cuts))
+    bare = copy(index)
+    bare.terms = None
+    shared = spark.sparkContext.broadcast((bare, vectors))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, term, tf, cuts = shared.value
+        index, every = shared.value
         for b in batches:
             for at in b.column(0).to_pylist():
-                inside = [slice(s, e) for s, e in zip(cuts[at:at + GROUP], cuts[at + 1:at + GROUP + 1])]
-                votes, near = index.votes([dict(zip(term[i].tolist(), tf[i].tolist())) for i in inside], at)
-                yield pa.RecordBatch.from_pydict({"at": list(range(at, at + len(near))), "votes": votes.tolist(),
-                                                  "known": [len(best) > 0 for best, _ in near]})
+                end = min(at + GROUP, every.texts)
+                own = slice(*np.searchsorted(every.text, [at, end]))
+                votes, near = index.votes(Terms(end - at, every.text[own] - at, every.term[own], every.tf[own]), at)
+                yield pa.RecordBatch.from_pydict({"at": list(range(at, end)), "votes": votes.tolist(), "known": near.counts() > 0})
 
     found = (spark.range(0, len(index.ids), GROUP).mapInArrow(run, "at bigint, votes array<double>, known boolean")
              .toArrow().sort_by("at").combine_chunks())   # a row per example
@@ -358,32 +445,13 @@ def votes_on_examples(spark: SparkSession, index: ExampleIndex, term: np.ndarray
     return found["votes"].combine_chunks().flatten().to_numpy().reshape(-1, 4), found["known"].to_numpy()
 
 
-def known_terms(text: str | None, terms: TermTable, memo: dict[bytes, tuple[int, ...]]) -> dict[int, int]:
-    """How often the index's terms occur in the text. memo: the terms' numbers for words seen before."""
-    if len(memo) > MEMO_WORDS:
-        memo.clear()
-    words = Counter(words_of(text))
-    new = [(w, terms_of(w)) for w in words if w not in memo]
-    found = iter(terms.find([t for _, own in new for t in own]).tolist())
-    for word, own in new:
-        memo[word] = tuple(n for n in (next(found) for _ in own) if n >= 0)
-    out: dict[int, int] = {}
-    known = out.get
-    for word, n in words.items():
-        for t in memo[word]:
-            out[t] = known(t, 0) + n
-    return out
-
-
-class Scorer:
-    """Scores texts of one task, remembering which index terms a word stands for."""
-
-    def __init__(self, index: ExampleIndex):
-        self.index, self.memo = index, {}
-
-    def __call__(self, texts: pa.Array) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
-        for at in range(0, len(texts), GROUP):
-            yield from self.index.score([known_terms(t.as_py(), self.index.terms, self.memo) for t in texts[at:at + GROUP]])
+def _scored(index: ExampleIndex, batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Neighbours]]:
+    """The batches in groups, with the scores and nearest examples of the texts in column ``text``."""
+    count = TermCounter(index.terms)
+    for b in batches:
+        for at in range(0, len(b), GROUP):
+            part = b.slice(at, GROUP)
+            yield part, *index.score(count(part.column(text).to_pylist()))
 
 
 def score(docs: DataFrame, index: ExampleIndex, key: str = "doc_id", text: str = "text",
@@ -399,15 +467,16 @@ def score(docs: DataFrame, index: ExampleIndex, key: str = "doc_id", text: str =
     label_kind = "string" if pa.types.is_string(own) else "bigint"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(shared.value)
-        ids, toxic = scorer.index.ids, scorer.index.toxic
-        shape = pa.list_(pa.struct([("id", own), ("label", pa.int32()), ("cosine", pa.float64())]))
-        for b in batches:
-            found = list(scorer(b.column(1)))
-            near = [[{"id": ids[i], "label": int(toxic[i]), "cosine": float(c)} for i, c in zip(best[:evidence], cosine)]
-                    for _, best, cosine in found]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([f[0] for f in found], pa.float64()),
-                                              pa.array(near, shape)], ["id", "score", "evidence"])
+        index = shared.value
+        ids, toxic = pa.array(index.ids, own), pa.array(index.toxic, pa.int32())
+        for b, scores, near in _scored(index, batches, 1):
+            shown = np.arange(len(near.text)) - np.searchsorted(near.text, near.text) < evidence
+            which = near.example[shown]
+            found = pa.StructArray.from_arrays([ids.take(pa.array(which)), toxic.take(pa.array(which)), pa.array(near.cosine[shown])],
+                                               ["id", "label", "cosine"])
+            cuts = np.searchsorted(near.text[shown], np.arange(near.texts + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(scores), pa.ListArray.from_arrays(cuts, found)],
+                                             ["id", "score", "evidence"])
 
     return (docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
             .mapInArrow(run, f"id {kind}, score double, "
@@ -420,8 +489,7 @@ def without_toxic(docs: DataFrame, index: ExampleIndex, threshold: float = 0.5,
     shared, at = docs.sparkSession.sparkContext.broadcast(index), docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(shared.value)
-        for b in batches:
-            yield b.filter(pa.array([p < threshold for p, _, _ in scorer(b.column(at))], pa.bool_()))
+        for b, scores, _ in _scored(shared.value, batches, at):
+            yield b.filter(pa.array(scores < threshold))
 
     return docs.mapInArrow(run, docs.schema)

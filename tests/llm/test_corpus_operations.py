@@ -361,23 +361,6 @@ def test_toxic_texts_are_found(spark, odd, empty):
     assert toxicity.score(odd, toxicity.fit(empty, labels)).count() == odd.count()
 
 
-def test_nearest_examples_equal_all_cosines():
-    rng = np.random.default_rng(0)
-    n, terms = 400, 60
-    counts = [Counter({int(t): int(rng.integers(1, 5)) for t in rng.choice(terms, rng.integers(1, 9), replace=False)}) for _ in range(n)]
-    index = toxicity.ExampleIndex({bytes([i]): i for i in range(terms)}, terms, rng.uniform(1, 5, terms), list(range(n)), np.zeros(n, np.int8))
-    index.load(np.repeat(np.arange(n), [len(c) for c in counts]), np.array([t for c in counts for t in c]),
-               np.array([v for c in counts for v in c.values()], float))
-    dense = np.zeros((n, terms))
-    for i, c in enumerate(counts):
-        t, w = index.vector(c)
-        dense[i, t] = w
-    for i in range(40):
-        best, cosine = index.nearest(*index.vector(counts[i]), without=i)
-        every = np.delete(dense @ dense[i], i)
-        assert np.allclose(cosine, np.sort(every)[::-1][:len(cosine)], atol=1e-5) and i not in best
-
-
 def test_quality_needs_no_bad_examples(spark, odd, empty):
     docs, labels = labelled(spark)
     model = quality.fit(docs, labels.where("quality = 1 and doc_id % 3 != 0"), labels.where("doc_id % 3 != 0"))

@@ -1,6 +1,7 @@
 """Toxicity scores from nearest labelled examples."""
 
 import numpy as np
+import pytest
 
 from keyfold.llm import toxicity
 
@@ -29,3 +30,51 @@ def test_one_class_scores_its_share_and_empty_texts_count(spark):
     assert len({r.score for r in toxicity.score(docs, clean).collect()}) == 1
     none = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert {r.score for r in toxicity.score(docs, none).collect()} == {0.5}
+
+
+@pytest.mark.parametrize("dense_terms", [0, 20, 500])
+def test_nearest_examples_equal_all_cosines(monkeypatch, dense_terms):
+    """Blocks are skipped, yet the result is that of comparing all, for frequent and rare terms alike."""
+    monkeypatch.setattr(toxicity, "DENSE_TERMS", dense_terms)
+    rng = np.random.default_rng(0)
+    examples, terms = 700, 300
+    tf = np.zeros((examples, terms), int)
+    for i in range(examples):   # seven topics with words of their own; some texts are empty, some repeated
+        topic = 40 * (i % 7)
+        tf[i, topic + rng.choice(60, rng.integers(0, 12), replace=False)] = rng.integers(1, 5)
+    tf[600:650] = tf[50:100]
+    idf = rng.uniform(1, 5, terms)
+    of = lambda rows: toxicity.Terms(len(rows), *np.nonzero(rows), rows[np.nonzero(rows)])
+    order = toxicity.likeness_order(of(tf), idf)
+    assert sorted(order.tolist()) == list(range(examples))
+    tf = tf[order]
+    unit = np.where(tf > 0, 1 + np.log(np.maximum(tf, 1)), 0) * idf
+    unit = unit / np.maximum(np.linalg.norm(unit, axis=1), 1e-9)[:, None]
+    index = toxicity.BlockMaxIndex(of(tf), idf)
+    for first in (None, 128):
+        near = index.nearest(of(tf[128:256]), 15, first)
+        for i in range(128):
+            every = unit @ unit[128 + i]
+            if first is not None:
+                every[128 + i] = 0
+            want = np.sort(every[every > 1e-6])[::-1][:15]
+            found = near.example[near.text == i]
+            assert np.allclose(near.cosine[near.text == i], want, atol=2e-6) and np.allclose(every[found], want, atol=2e-6)
+            assert len(set(found.tolist())) == len(found)
+
+
+def test_terms_are_counted_alike_after_forgetting(monkeypatch):
+    texts = ["Planning plans, PLANNED twice: plans", None, "", "été étendue étendu", "plan " * 5000, "unknown"]
+    terms = sorted({t for x in texts[:5] for w in toxicity.words_of(x) for t in toxicity.terms_of(w)})
+    monkeypatch.setattr(toxicity, "MEMO_WORDS", 3)
+    count = toxicity.TermCounter(toxicity.TermTable(terms))
+    for _ in range(3):
+        found = count(texts)
+        got = {(t, terms[n]): k for t, n, k in zip(found.text.tolist(), found.term.tolist(), found.tf.tolist())}
+        want = {}
+        for i, x in enumerate(texts):
+            for w in toxicity.words_of(x):
+                for t in toxicity.terms_of(w):
+                    if t in terms:
+                        want[i, t] = want.get((i, t), 0) + 1
+        assert got == want
