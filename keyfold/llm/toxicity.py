@@ -33,7 +33,7 @@ MIN_Z = 5.0                  # standard errors by which a term's rate must diffe
 MIN_LOG_ODDS = 1.0           # and how far its log odds must differ
 BLOCK = 64                   # examples per block
 NEIGHBOURS = 15
-DENSE_TERMS = 2048           # most frequent terms, whose weights are kept as a matrix
+DENSE_TERMS = 1024           # most frequent terms, whose weights are kept as a matrix
 GROUP = 128                  # texts compared at once
 MEMO_WORDS = 200_000         # words whose terms a task remembers
 
@@ -199,10 +199,13 @@ class BlockMaxIndex:
         wanted = np.zeros((texts, len(peak)), np.float32)
         wanted[text[often], row[term[often]]] = w[often]
         text, term, w = text[~often], term[~often], w[~often]
-        w, n = w.astype(np.float32), self.start[term + 1] - self.start[term]
-        post, slots = _ranges(self.start[term], n), len(matrix) * BLOCK
-        rare = np.bincount(np.repeat(text * slots, n) + self.example[post], self.weight[post] * np.repeat(w, n), minlength=texts * slots)
-        rare = rare.astype(np.float32).reshape(texts, len(matrix), BLOCK)
+        w, n, slots = w.astype(np.float32), self.start[term + 1] - self.start[term], len(matrix) * BLOCK
+        rare, cuts = np.zeros((texts, slots), np.float32), np.searchsorted(text, np.arange(texts + 1))
+        for i in range(texts):   # one text's postings fit the processor's cache
+            own = slice(cuts[i], cuts[i + 1])
+            post = _ranges(self.start[term[own]], n[own])
+            rare[i] = np.bincount(self.example[post], self.weight[post] * np.repeat(w[own], n[own]), minlength=slots)
+        rare = rare.reshape(texts, len(matrix), BLOCK)
         bound = wanted @ peak + rare.max(axis=2)
         cosine = np.zeros_like(rare)
 
