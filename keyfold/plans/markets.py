@@ -21,7 +21,7 @@ from keyfold.operators.latest import changelog_per_interval, latest_by_key
 from keyfold.operators.performance import alerts_on_ticks, latest_performance, moving_stats
 from keyfold.operators.ranking import render_leaderboard, top_k
 from keyfold.operators.sessions import session_aggregate
-from keyfold.operators.windows import window_aggregate
+from keyfold.operators.windows import hopping_counts, window_aggregate
 from keyfold.sources.tables import read_table
 
 TOP_K = 5
@@ -128,8 +128,9 @@ def account_sessions(trades: DataFrame, gap_seconds: float = ACCOUNT_SESSION_GAP
 def windowed_trade_counts(trades: DataFrame, size: str = COUNT_WINDOW,
                           slide: str | None = None) -> DataFrame:
     keyed = trades.where(F.col("customer_id").isNotNull() & F.col("symbol").isNotNull())
-    return window_aggregate(keyed, SUMMARY_KEYS, event_time(), size,
-                            {"trade_count": F.count(F.lit(1))}, slide)
+    if slide:
+        return hopping_counts(keyed, SUMMARY_KEYS, event_time(), size, slide, "trade_count")
+    return window_aggregate(keyed, SUMMARY_KEYS, event_time(), size, {"trade_count": F.count(F.lit(1))})
 
 
 def keyed_share_sums(trades: DataFrame, size: str = SHARE_SUM_WINDOW) -> DataFrame:

@@ -12,7 +12,7 @@ from keyfold.operators.latest import changelog_per_interval, latest_by_key
 from keyfold.operators.performance import alerts_on_ticks, moving_stats
 from keyfold.operators.ranking import render_leaderboard, top_k
 from keyfold.operators.sessions import session_aggregate
-from keyfold.operators.windows import window_aggregate
+from keyfold.operators.windows import hopping_counts, window_aggregate
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
@@ -75,6 +75,29 @@ def test_hopping_window_membership(spark):
     assert starts == [5, 10, 15, 20]
 
 
+def test_hopping_counts_equal_plain_windows(spark):
+    import random
+    rnd = random.Random(5)
+    # Made-up rows: some before 1970, many at one moment, some keys null.
+    rows = [(rnd.choice(["a", "b", None]), at(rnd.choice([0, rnd.randrange(-400_000, 900_000)]))) for _ in range(600)]
+    df = spark.createDataFrame(rows + [("a", None)], "k string, t timestamp")
+    for size, slide in (("20 seconds", "5 seconds"), ("5 seconds", "5 seconds"), ("7 seconds", "3 seconds")):
+        got = hopping_counts(df, ["k"], "t", size, slide, "n")
+        want = window_aggregate(df, ["k"], "t", size, {"n": F.count(F.lit(1))}, slide)
+        assert got.schema.simpleString() == want.schema.simpleString()
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_hopping_trade_counts_repeat_no_row_before_the_shuffle(spark):
+    from keyfold.plans.markets import windowed_trade_counts
+    trades = spark.createDataFrame([("c", "s", None, at(22_000), at(0))],
+                                   "customer_id string, symbol string, industry string, transaction_ts timestamp, record_ts timestamp")
+    counts = windowed_trade_counts(trades, slide="5 seconds")
+    assert [r.trade_count for r in counts.collect()] == [1] * 4
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and "HashAggregate" not in plan
+
+
 def test_interval_join_bounds(spark):
     left = spark.createDataFrame([(1, "c", at(1_200_000))], "ls long, lk string, lt timestamp")
     right = spark.createDataFrame([(10, "c", at(0)), (11, "c", at(2_400_000)), (12, "c", at(2_400_001)),
