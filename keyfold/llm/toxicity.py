@@ -100,18 +100,33 @@ class TermCounter:
     def __call__(self, texts: list[str | None]) -> "Terms":
         if len(self.word) > MEMO_WORDS:
             self._forget()
-        words = [words_of(t) for t in texts]
-        sizes = [len(w) for w in words]
-        number = np.fromiter(map(self.word.__getitem__, chain.from_iterable(words)), np.int64, sum(sizes))
-        self._learn()
-        kinds = max(1, len(self.word))
-        pair, times = np.unique(np.repeat(np.arange(len(texts)), sizes) * kinds + number, return_counts=True)
-        text, word = pair // kinds, pair % kinds
+        text, word, times = self._words(texts)
         n = self.first[word + 1] - self.first[word]
-        term = self.own[_ranges(self.first[word], n)]
+        term, times = self.own[_ranges(self.first[word], n)], np.repeat(times, n)
         kinds = max(1, len(self.terms))
-        pair, where = np.unique(np.repeat(text, n) * kinds + term, return_inverse=True)
-        return Terms(len(texts), pair // kinds, pair % kinds, np.bincount(where, np.repeat(times, n), minlength=len(pair)))
+        pair = np.repeat(text, n) * kinds + term
+        order = np.argsort(pair)
+        pair, times = pair[order], times[order]
+        first = np.flatnonzero(np.diff(pair, prepend=-1))
+        tf = np.add.reduceat(times, first) if len(first) else times
+        return Terms(len(texts), pair[first] // kinds, pair[first] % kinds, tf)
+
+    def _words(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which words occur in which text, by number, and how often. Cuts words as ``words_of`` does, all texts at once."""
+        raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+        data = np.frombuffer((b" ".join(raw) + b" ").translate(_LETTERS), np.uint8)
+        letter = data != 32
+        edge = np.flatnonzero(np.diff(letter, prepend=False))
+        start, end = edge[::2], edge[1::2]
+        cuts = np.concatenate([[0], np.cumsum(end - start)])
+        words = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(start), [None, pa.py_buffer(cuts), pa.py_buffer(data[letter])]).dictionary_encode()
+        number = np.fromiter(map(self.word.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), np.int64, len(words.dictionary))
+        self._learn()
+        text = np.searchsorted(np.cumsum([len(r) + 1 for r in raw]), start, side="right")
+        kinds = max(1, len(self.word))
+        pair, times = np.unique(text * kinds + number[words.indices.to_numpy()], return_counts=True)
+        return pair // kinds, pair % kinds, times
 
 
 def _ranges(first: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -157,12 +172,14 @@ class BlockMaxIndex:
 
     Each term keeps its largest weight in every block. These bound the cosines in
     a block, and blocks that can't hold one of a text's nearest examples are skipped.
-    The postings of the most frequent terms are laid out as a matrix per block.
+    The postings of the ``dense`` most frequent terms are laid out as a matrix,
+    which pays for terms that many texts hold.
     """
 
-    def __init__(self, vectors: Terms, idf: np.ndarray):
+    def __init__(self, vectors: Terms, idf: np.ndarray, dense: int | None = None):
         order = np.lexsort((vectors.text, vectors.term))
         self.examples, self.idf, self.dense = vectors.texts, idf, None
+        self.dense_terms = DENSE_TERMS if dense is None else dense
         self.example, self.weight = vectors.text[order].astype(np.int32), vectors.weights(idf)[order].astype(np.float32)
         self.start = np.searchsorted(vectors.term[order], np.arange(len(idf) + 1))
 
@@ -170,17 +187,18 @@ class BlockMaxIndex:
         return self.__dict__ | {"dense": None}   # each worker builds it from the postings
 
     def _blocks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each term's row or -1; the weights [block, row, example]; the largest ones [row, block]."""
+        """Each term's row or -1; the weights [row, example]; the largest ones [row, block]."""
         if self.dense is None:
             n = np.diff(self.start)
-            often = np.argsort(-n, kind="stable")[:DENSE_TERMS]
+            often = np.argsort(-n, kind="stable")[:self.dense_terms]
             row = np.full(len(n), -1)
             row[often] = np.arange(len(often))
-            at, blocks = np.repeat(row, n), -(-self.examples // BLOCK)
-            matrix = np.zeros((blocks, len(often), BLOCK), np.float32)
-            example = self.example[at >= 0]
-            matrix[example // BLOCK, at[at >= 0], example % BLOCK] = self.weight[at >= 0]
-            self.dense = row, matrix, np.ascontiguousarray(matrix.max(axis=2).T)
+            blocks = -(-self.examples // BLOCK)
+            matrix = np.zeros((len(often), blocks * BLOCK), np.float32)
+            for at, term in enumerate(often):
+                own = slice(self.start[term], self.start[term + 1])
+                matrix[at, self.example[own]] = self.weight[own]
+            self.dense = row, matrix, matrix.reshape(len(often), blocks, BLOCK).max(axis=2)
         return self.dense
 
     def nearest(self, vectors: Terms, k: int, first: int | None = None) -> Neighbours:
@@ -190,51 +208,65 @@ class BlockMaxIndex:
         scales all its cosines alike. ``first``: the texts are the examples from
         this number on, and none is its own neighbour.
         """
-        texts = vectors.texts
-        if not self.examples or not len(vectors.text):
+        return self._search(vectors.texts, vectors.text, vectors.term, vectors.weights(self.idf).astype(np.float32), k, first)
+
+    def nearest_to_examples(self, first: int, end: int, k: int) -> Neighbours:
+        """The same for the examples ``first`` to ``end - 1``, whose vectors are read from the index."""
+        own = np.flatnonzero((self.example >= first) & (self.example < end))
+        own = own[np.argsort(self.example[own], kind="stable")]
+        term = np.searchsorted(self.start, own, side="right") - 1
+        return self._search(end - first, self.example[own] - first, term, self.weight[own], k, first)
+
+    def _search(self, texts: int, text: np.ndarray, term: np.ndarray, w: np.ndarray, k: int, first: int | None) -> Neighbours:
+        """``text``, ``term``, ``w``: the texts' weights, ordered by text."""
+        if not self.examples or not len(text):
             return Neighbours(texts, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         row, matrix, peak = self._blocks()
-        text, term, w = vectors.text, vectors.term, vectors.weights(self.idf)
         often = row[term] >= 0
         wanted = np.zeros((texts, len(peak)), np.float32)
         wanted[text[often], row[term[often]]] = w[often]
         text, term, w = text[~often], term[~often], w[~often]
-        w, n, slots = w.astype(np.float32), self.start[term + 1] - self.start[term], len(matrix) * BLOCK
+        n, slots = self.start[term + 1] - self.start[term], matrix.shape[1]
         rare, cuts = np.zeros((texts, slots), np.float32), np.searchsorted(text, np.arange(texts + 1))
         for i in range(texts):   # one text's postings fit the processor's cache
             own = slice(cuts[i], cuts[i + 1])
             post = _ranges(self.start[term[own]], n[own])
             rare[i] = np.bincount(self.example[post], self.weight[post] * np.repeat(w[own], n[own]), minlength=slots)
-        rare = rare.reshape(texts, len(matrix), BLOCK)
-        bound = wanted @ peak + rare.max(axis=2)
-        cosine = np.zeros_like(rare)
+        blocks = slots // BLOCK
+        bound = wanted @ peak + rare.reshape(texts, blocks, BLOCK).max(axis=2)
+        cosine = np.zeros_like(rare) if len(peak) else rare   # without frequent terms these are whole already
 
         def compare(todo: np.ndarray) -> None:
-            for block in np.flatnonzero(todo.any(axis=0)):
-                these = np.flatnonzero(todo[:, block])
-                cosine[these, block] = wanted[these] @ matrix[block] + rare[these, block]
+            """Fill in the cosines of the blocks that each text needs. Neighbouring blocks that most texts need go together."""
+            share = todo.mean(axis=0) if len(peak) else np.zeros(blocks)
+            edge = np.flatnonzero(np.diff(share >= 0.4, prepend=False, append=False)) * BLOCK
+            for a, b in zip(edge[::2], edge[1::2]):
+                np.add(wanted @ matrix[:, a:b], rare[:, a:b], out=cosine[:, a:b])
+            for block in np.flatnonzero((share > 0) & (share < 0.4)):
+                these, own = np.flatnonzero(todo[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
+                cosine[these, own] = wanted[these] @ matrix[:, own] + rare[these, own]
             if first is not None:
-                cosine.reshape(texts, -1)[np.arange(texts), first + np.arange(texts)] = 0
+                cosine[np.arange(texts), first + np.arange(texts)] = 0
 
         # The blocks with the highest bounds give a cosine that the others must be able to reach.
         k = min(k, slots)
-        few = min(len(matrix), -(-k // BLOCK) + 1)
+        few = min(blocks, -(-k // BLOCK) + 1)
         best = np.argpartition(-bound, few - 1, axis=1)[:, :few]
         done = np.zeros(bound.shape, bool)
         np.put_along_axis(done, best, True, axis=1)
         compare(done)
-        seen = np.take_along_axis(cosine, best[:, :, None], axis=1).reshape(texts, -1)
+        seen = np.take_along_axis(cosine.reshape(texts, blocks, BLOCK), best[:, :, None], axis=1).reshape(texts, -1)
         least = np.partition(seen, -k, axis=1)[:, -k] - 2e-6
         compare((bound >= np.maximum(least, 5e-7)[:, None]) & ~done)
 
-        cosine = cosine.reshape(texts, -1)
         text, example = np.nonzero(cosine >= np.maximum(least, 5e-7)[:, None])
-        found = np.rint(cosine[text, example].astype(float) * 1e6) / 1e6
-        order = np.lexsort((example, -found, text))
-        rank = np.arange(len(text)) - np.searchsorted(text, text)   # ``text`` is sorted already
-        order = order[rank < k]
-        order = order[found[order] > 0]
-        return Neighbours(texts, text[order], example[order], found[order])
+        found = np.rint(cosine[text, example].astype(float) * 1e6).astype(np.int64)
+        # Text, falling cosine and example in one number each, which sorts faster than three columns.
+        scale = 1 << 21
+        ranked = np.sort((text * scale + (scale - 1 - found)) * slots + example)
+        text, found, example = ranked // slots // scale, scale - 1 - ranked // slots % scale, ranked % slots
+        best = (np.arange(len(text)) - np.searchsorted(text, text) < k) & (found > 0)
+        return Neighbours(texts, text[best], example[best], found[best] / 1e6)
 
 
 def likeness_order(vectors: Terms, idf: np.ndarray, width: int = 64) -> np.ndarray:
@@ -277,7 +309,7 @@ class ExampleIndex:
 
     def __post_init__(self, vectors: Terms):
         self.whole = BlockMaxIndex(vectors, self.idf)
-        self.told = BlockMaxIndex(vectors.below(self.telling), self.idf[:self.telling])
+        self.told = BlockMaxIndex(vectors.below(self.telling), self.idf[:self.telling], dense=0)   # few texts hold one
 
     def margin(self, near: Neighbours, weight: np.ndarray) -> np.ndarray:
         """Per text, the log ratio of the neighbours' votes."""
@@ -285,14 +317,16 @@ class ExampleIndex:
         votes = [np.bincount(near.text[of], weight[of], minlength=near.texts) + 0.05 for of in (toxic, ~toxic)]
         return np.log(votes[0] / votes[1])
 
-    def votes(self, texts: Terms, first: int | None = None) -> tuple[np.ndarray, Neighbours]:
+    def votes_on_examples(self, first: int, end: int) -> tuple[np.ndarray, Neighbours]:
+        """:meth:`votes` on the examples ``first`` to ``end - 1`` by all others."""
+        return self.votes(*[by.nearest_to_examples(first, end, self.neighbours) for by in (self.whole, self.told)])
+
+    def votes(self, near: Neighbours, told: Neighbours) -> tuple[np.ndarray, Neighbours]:
         """Per text: one, the whole vectors' margin, the telling terms' margin and whether these found none; and the
-        nearest examples with their cosines. ``first`` as in :meth:`BlockMaxIndex.nearest`."""
-        near = self.whole.nearest(texts, self.neighbours, first)
-        told = self.told.nearest(texts.below(self.telling), self.neighbours, first)
+        nearest examples with their cosines."""
         total = np.bincount(near.text, near.cosine, minlength=near.texts)
         share = near.cosine / np.maximum(total, 1e-9)[near.text]   # whatever the text's length
-        return np.column_stack([np.ones(texts.texts), self.margin(near, share), self.margin(told, told.cosine),
+        return np.column_stack([np.ones(near.texts), self.margin(near, share), self.margin(told, told.cosine),
                                 told.counts() == 0]), near
 
     def calibrate(self, votes: np.ndarray, known: np.ndarray, mass: np.ndarray) -> "ExampleIndex":
@@ -312,7 +346,8 @@ class ExampleIndex:
 
     def score(self, texts: Terms) -> tuple[np.ndarray, Neighbours]:
         """Per text the probability that it is toxic; and the texts' nearest examples with cosines."""
-        votes, near = self.votes(texts)
+        votes, near = self.votes(self.whole.nearest(texts, self.neighbours),
+                                 self.told.nearest(texts.below(self.telling), self.neighbours))
         odds = np.where(near.counts() > 0, votes @ self.curve, self.alone)
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30))), near
 
@@ -413,9 +448,10 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "do
     rows = examples.mapInArrow(vectors, f"id {kind}, label int, term array<int>, tf array<int>").toArrow()
     rows = rows.sort_by([("label", "ascending"), ("id", "ascending")])
     rows = rows.take(likeness_order(_terms_in(rows), idf)).combine_chunks()
-    label, vectors = rows["label"].to_numpy().astype(np.int8), _terms_in(rows)
-    index = ExampleIndex(terms, telling, idf, rows["id"].to_pylist(), label, vectors)
-    votes, known = votes_on_examples(docs.sparkSession, index, vectors)
+    label = rows["label"].to_numpy().astype(np.int8)
+    index = ExampleIndex(terms, telling, idf, rows["id"].to_pylist(), label, _terms_in(rows))
+    del rows
+    votes, known = votes_on_examples(docs.sparkSession, index)
     return index.calibrate(votes, known, np.array([sizes[y] / n[y] for y in label.tolist()]))
 
 
@@ -424,25 +460,23 @@ def _terms_in(rows: pa.Table) -> Terms:
     return Terms(len(rows), text, *[pc.list_flatten(rows[c]).to_numpy() for c in ("term", "tf")])
 
 
-def votes_on_examples(spark: SparkSession, index: ExampleIndex, vectors: Terms) -> tuple[np.ndarray, np.ndarray]:
+def votes_on_examples(spark: SparkSession, index: ExampleIndex) -> tuple[np.ndarray, np.ndarray]:
     """The votes on each example by all others, and whether it has neighbours. Tasks take the examples group by group."""
     if not index.ids:
         return np.zeros((0, 4)), np.zeros(0, bool)
-    # Bounded by the sample. The terms themselves aren't needed, since examples name them by number.
+    # Bounded by the sample. The examples' vectors are read from the index, which names terms by number.
     bare = copy(index)
-    bare.terms = None
-    shared = spark.sparkContext.broadcast((bare, vectors))
+    bare.terms = bare.ids = None
+    examples, shared = len(index.ids), spark.sparkContext.broadcast(bare)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, every = shared.value
         for b in batches:
             for at in b.column(0).to_pylist():
-                end = min(at + GROUP, every.texts)
-                own = slice(*np.searchsorted(every.text, [at, end]))
-                votes, near = index.votes(Terms(end - at, every.text[own] - at, every.term[own], every.tf[own]), at)
+                end = min(at + GROUP, examples)
+                votes, near = shared.value.votes_on_examples(at, end)
                 yield pa.RecordBatch.from_pydict({"at": list(range(at, end)), "votes": votes.tolist(), "known": near.counts() > 0})
 
-    found = (spark.range(0, len(index.ids), GROUP).mapInArrow(run, "at bigint, votes array<double>, known boolean")
+    found = (spark.range(0, examples, GROUP).mapInArrow(run, "at bigint, votes array<double>, known boolean")
              .toArrow().sort_by("at").combine_chunks())   # a row per example
     shared.destroy()
     return found["votes"].combine_chunks().flatten().to_numpy().reshape(-1, 4), found["known"].to_numpy()

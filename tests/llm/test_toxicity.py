@@ -78,3 +78,15 @@ def test_terms_are_counted_alike_after_forgetting(monkeypatch):
                     if t in terms:
                         want[i, t] = want.get((i, t), 0) + 1
         assert got == want
+
+
+def test_examples_are_searched_without_their_texts():
+    """The index holds the examples' vectors, so judging each by all others needs nothing else."""
+    rng = np.random.default_rng(1)
+    tf = rng.integers(1, 4, (200, 90)) * (rng.random((200, 90)) < 0.1)
+    of = lambda rows: toxicity.Terms(len(rows), *np.nonzero(rows), rows[np.nonzero(rows)])
+    index = toxicity.BlockMaxIndex(of(tf), rng.uniform(1, 5, 90))
+    for first, end in ((0, 128), (128, 200)):
+        own, given = index.nearest_to_examples(first, end, 15), index.nearest(of(tf[first:end]), 15, first)
+        assert np.array_equal(own.text, given.text) and np.array_equal(own.example, given.example)
+        assert np.allclose(own.cosine, given.cosine, atol=2e-6) and not np.any(own.example == own.text + first)
