@@ -423,8 +423,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "do
         count = TermCounter(shared.value)
         n = np.zeros(len(count.terms), np.int64)
         for b in batches:
-            for at in range(0, len(b), GROUP):
-                np.add.at(n, count(b.column(0)[at:at + GROUP].to_pylist()).term, 1)
+            for at in range(0, len(b), 4 * GROUP):   # larger groups look up fewer words
+                np.add.at(n, count(b.column(0)[at:at + 4 * GROUP].to_pylist()).term, 1)
         held = np.flatnonzero(n)
         yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(n[held])], ["term", "n"])
 
