@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Hashable
+from typing import TypeVar
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +14,9 @@ from keyfold.session import shared_folder
 # A word: characters other than ASCII white space. `bytes.split()` cuts alike.
 WORD = r"[^\x20\x09-\x0D]+"
 
+T = TypeVar("T")
+_kept: dict = {}   # of this worker process
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -32,3 +39,20 @@ def lower_ascii(text: Column) -> Column:
 def fold_of(key: Column, folds: int) -> Column:
     """The key's fold for held-out checks: crc32 of its text, modulo ``folds``."""
     return F.pmod(F.crc32(key.cast("string").cast("binary")), F.lit(folds))
+
+
+def kept_in_worker(key: Hashable, build: Callable[[], T]) -> T:
+    """``build()``, kept for the later tasks of this worker process. Only the last key's value is kept."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = build()
+    return _kept[key]
+
+
+def free_worker() -> None:
+    """Give back what earlier tasks left in this worker process, so that two jobs' memory doesn't add up.
+
+    That is the kept value, and memory that Arrow holds but no longer uses.
+    """
+    _kept.clear()
+    pa.default_memory_pool().release_unused()

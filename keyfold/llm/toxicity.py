@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm.common import stored
+from keyfold.llm.common import free_worker, stored
 
 EXAMPLES_PER_CLASS = 4096    # labelled texts of each class in the index at most
 MIN_TEXTS = 3                # examples that must hold a telling term
@@ -392,6 +392,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "do
     examples, sizes = choose_examples(docs, labels, label, key, text, per_class)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         seen = (Counter(), Counter())
         for b in batches:
             for t, y in zip(b.column("text"), b.column("label").to_pylist()):
@@ -420,6 +421,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "do
     del seen, ranked, names
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         count = TermCounter(shared.value)
         n = np.zeros(len(count.terms), np.int64)
         for b in batches:
@@ -484,11 +486,13 @@ def votes_on_examples(spark: SparkSession, index: ExampleIndex) -> tuple[np.ndar
 
 def _scored(index: ExampleIndex, batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Neighbours]]:
     """The batches in groups, with the scores and nearest examples of the texts in column ``text``."""
+    free_worker()
     count = TermCounter(index.terms)
     for b in batches:
         for at in range(0, len(b), GROUP):
             part = b.slice(at, GROUP)
             yield part, *index.score(count(part.column(text).to_pylist()))
+    pa.default_memory_pool().release_unused()   # the worker may wait long for its next task
 
 
 def score(docs: DataFrame, index: ExampleIndex, key: str = "doc_id", text: str = "text",

@@ -1,9 +1,13 @@
 """Toxicity scores from nearest labelled examples."""
 
+import os
+import weakref
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
-from keyfold.llm import toxicity
+from keyfold.llm import token_store, toxicity
 
 
 def test_rare_insults_find_their_examples(spark):
@@ -90,3 +94,11 @@ def test_examples_are_searched_without_their_texts():
         own, given = index.nearest_to_examples(first, end, 15), index.nearest(of(tf[first:end]), 15, first)
         assert np.array_equal(own.text, given.text) and np.array_equal(own.example, given.example)
         assert np.allclose(own.cosine, given.cosine, atol=2e-6) and not np.any(own.example == own.text + first)
+
+
+def test_workers_drop_the_token_encoder_before_scoring():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder = weakref.ref(token_store.worker_encoder(path))
+    assert token_store.worker_encoder(path) is encoder()   # kept for the next task
+    assert not list(toxicity._scored(SimpleNamespace(terms=toxicity.TermTable([])), iter([]), 0))
+    assert encoder() is None
