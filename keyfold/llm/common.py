@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Hashable
 from typing import TypeVar
 
@@ -14,6 +15,8 @@ from keyfold.session import shared_folder
 # A word: characters other than ASCII white space. `bytes.split()` cuts alike.
 WORD = r"[^\x20\x09-\x0D]+"
 
+FILE_ROWS = 1 << 18   # rows of a small stored table that make another file worthwhile
+
 T = TypeVar("T")
 _kept: dict = {}   # of this worker process
 
@@ -22,10 +25,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to shared storage and read it back, cutting its lineage."""
+def stored(df: DataFrame, label: str, rows: int | None = None) -> DataFrame:
+    """Write ``df`` once to shared storage and read it back, cutting its lineage.
+
+    ``rows``: about how many narrow rows it has, if known. A small table then goes to
+    a file per core instead of one per partition, as each file costs time to open
+    and, on a mounted file system, processes that set its permissions.
+    """
     spark = df.sparkSession
     path = shared_folder(spark, label)
+    if rows is not None:
+        df = df.coalesce(max(spark.sparkContext.defaultParallelism, -(-rows // FILE_ROWS)))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -44,7 +54,7 @@ def fold_of(key: Column, folds: int) -> Column:
 def kept_in_worker(key: Hashable, build: Callable[[], T]) -> T:
     """``build()``, kept for the later tasks of this worker process. Only the last key's value is kept."""
     if key not in _kept:
-        _kept.clear()
+        free_worker()
         _kept[key] = build()
     return _kept[key]
 
@@ -52,7 +62,14 @@ def kept_in_worker(key: Hashable, build: Callable[[], T]) -> T:
 def free_worker() -> None:
     """Give back what earlier tasks left in this worker process, so that two jobs' memory doesn't add up.
 
-    That is the kept value, and memory that Arrow holds but no longer uses.
+    That is the kept value, and memory that is held but no longer used.
     """
     _kept.clear()
+    release_unused()
+
+
+def release_unused() -> None:
+    """Return memory that Arrow and the C library hold but no longer use. A worker may wait long for its next task."""
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):   # glibc only
+        trim(0)

@@ -10,7 +10,7 @@ from keyfold.llm.common import stored
 MAX_ROUNDS = 60
 
 
-def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+def connected_components(links: DataFrame, a: str = "a", b: str = "b", size: int | None = None) -> DataFrame:
     """(node, component) for every node that has a link; component: its smallest node.
 
     Alternates two steps until nothing changes: every node hands its larger
@@ -19,11 +19,12 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     stars around each component's smallest node, in a number of rounds that
     grows with the logarithm of the longest chain. Minima are pre-aggregated,
     and a hub meets its links in a join, which adaptive execution can split.
-    Links with a null end are ignored; no links give an empty table.
+    Links with a null end are ignored; no links give an empty table. ``size``: about
+    how many links there are, if known, so that few are stored in few files.
     """
     edges = (links.where(F.col(a) != F.col(b))
              .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
-    edges = stored(edges, "links")
+    edges = stored(edges, "links", size)
     mark = _mark(edges)
     for _ in range(MAX_ROUNDS):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -32,7 +33,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         low = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(low, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(low.select("u", F.col("m").alias("v"))).distinct())
-        edges = stored(small, "links")
+        edges = stored(small, "links", mark[0])
         before, mark = mark, _mark(edges)
         if mark == before:
             break

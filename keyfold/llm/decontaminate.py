@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.common import stored
+from keyfold.llm.common import free_worker, stored
 from keyfold.llm.toxicity import words_of
 
 WINDOW = 10
@@ -41,6 +41,7 @@ def build_index(docs: DataFrame, vocabulary: set[bytes] | None = None, key: str
                                                      {w: i for i, w in enumerate(sorted(vocabulary))})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         codes = known.value
         ids, lengths, parts, size = [], [], [], 0
         names: dict[bytes, int] = {}
@@ -165,7 +166,8 @@ def phrase_matches(index: DataFrame, items: list[tuple[object, str]], item_type:
     spark = index.sparkSession
     kind = index.schema["docs"].dataType.elementType.simpleString()
     phrases = Phrases(items, window)
-    terms = spark.createDataFrame([(bytearray(t),) for t in phrases.codes], "term binary")
+    # Arrow tables, unlike lists of rows, need no Python workers of their own.
+    terms = spark.createDataFrame(pa.table({"term": pa.array(list(phrases.codes), pa.binary())}), "term binary")
     counts = (index.select(F.posexplode("terms").alias("i", "term"), "counts")
               .select("term", F.conv(F.hex(F.reverse(F.expr("substring(counts, i * 8 + 1, 8)"))), 16, 10).cast("long").alias("n"))
               .join(F.broadcast(terms), "term").groupBy("term").agg(F.sum("n").alias("n")).collect())
@@ -199,7 +201,7 @@ def phrase_matches(index: DataFrame, items: list[tuple[object, str]], item_type:
                     ["id", "n_words", "spans", "found"])
 
     found = index.mapInArrow(run, f"id {kind}, n_words bigint, spans array<struct<first:bigint,end:bigint>>, found array<bigint>")
-    names = spark.createDataFrame([(phrases.ids,)], f"names array<{item_type}>")
+    names = spark.createDataFrame(pa.table({"names": [phrases.ids]}), f"names array<{item_type}>")
     return (found.crossJoin(F.broadcast(names))   # one row: the keys of this pass's items
             .select("id", "n_words", "spans",
                     F.array_distinct(F.transform("found", lambda i: F.get("names", i.cast("int")))).alias("items")))

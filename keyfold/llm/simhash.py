@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.common import stored
+from keyfold.llm.common import free_worker, stored
 from keyfold.llm.components import connected_components
 
 BITS = 64
@@ -47,6 +47,7 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", width
     kind = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         for b in batches:
             fps = pa.array((fingerprint(t.as_py(), width) for t in b.column(1)), pa.int64())
             yield pa.RecordBatch.from_arrays([b.column(0), fps], ["id", "fp"])
@@ -143,14 +144,15 @@ def band_masks(count: int, radius: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(bands, b - radius)]
 
 
-def near_links(fps: DataFrame, radius: int = 4, group_rows: int = GROUP_ROWS) -> DataFrame:
+def near_links(fps: DataFrame, radius: int = 4, group_rows: int = GROUP_ROWS, count: int | None = None) -> DataFrame:
     """Links (a, b) between distinct fingerprints (column fp) at most ``radius`` bits apart.
 
     The links connect exactly what all such pairs connect, but number at most one
     per fingerprint and key. A key with more than ``group_rows`` fingerprints is
-    cut into parts, and every two parts meet in a task of their own.
+    cut into parts, and every two parts meet in a task of their own. ``count``: the
+    number of fingerprints, if known.
     """
-    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in band_masks(fps.count(), radius)]
+    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in band_masks(fps.count() if count is None else count, radius)]
     keyed = fps.select("fp", F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(m)) for m in signed]))) \
         .select("fp", F.xxhash64("pos", "col").alias("g"))
     large = (keyed.groupBy("g").count().where(F.col("count") > group_rows)
@@ -202,7 +204,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     kind = docs.schema[key].dataType.simpleString()
     fps = stored(fingerprints(docs, key, text, width), "fingerprints")
     distinct = fps.groupBy("fp").agg(F.min("id").alias("least"))
-    nodes = connected_components(near_links(distinct.select("fp"), radius))
+    count = distinct.count()
+    nodes = connected_components(near_links(distinct.select("fp"), radius, count=count), size=count)
     named = (distinct.join(nodes, distinct["fp"] == nodes["node"], "left")
              .select("fp", "least", F.coalesce("component", "fp").alias("root")))
     roots = named.groupBy("root").agg(F.min("least").alias("component"))

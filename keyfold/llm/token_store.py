@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyfold.llm.common import kept_in_worker, shared_folder
+from keyfold.llm.common import kept_in_worker, release_unused, shared_folder
 
 END_ID = 2
 ORC_OPTIONS = {"compression": "zstd", "orc.stripe.size": str(16 << 20), "orc.row.index.stride": "1000",
@@ -178,7 +178,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
                     [rows.column(0), pa.array([part] * len(ids), pa.int32()), pa.array(first + cuts[:-1]),
                      pa.array(np.diff(cuts)), ids], ["key", "part", "first", "n", "ids"])
                 first += int(cuts[-1])
-        pa.default_memory_pool().release_unused()   # the worker may wait long for its next task
+        release_unused()
 
     rows = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     (rows.repartitionByRange(files, "key").sortWithinPartitions("key", "text")

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm.common import free_worker, stored
+from keyfold.llm.common import free_worker, release_unused, stored
 
 EXAMPLES_PER_CLASS = 4096    # labelled texts of each class in the index at most
 MIN_TEXTS = 3                # examples that must hold a telling term
@@ -492,7 +492,7 @@ def _scored(index: ExampleIndex, batches: Iterator[pa.RecordBatch], text: int) -
         for at in range(0, len(b), GROUP):
             part = b.slice(at, GROUP)
             yield part, *index.score(count(part.column(text).to_pylist()))
-    pa.default_memory_pool().release_unused()   # the worker may wait long for its next task
+    release_unused()
 
 
 def score(docs: DataFrame, index: ExampleIndex, key: str = "doc_id", text: str = "text",

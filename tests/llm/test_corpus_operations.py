@@ -6,12 +6,13 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import count
 
 import numpy as np
 import pytest
 
-from keyfold.llm import (components, decontaminate, imatch, kneser_ney, mixing, pii, quality, queries, simhash, token_store,
-                         toxicity, warc)
+from keyfold.llm import (common, components, decontaminate, imatch, kneser_ney, mixing, pii, quality, queries, simhash,
+                         token_store, toxicity, warc)
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -69,6 +70,27 @@ def test_components_of_a_chain_and_no_links(spark):
     assert components.connected_components(chain.limit(0)).count() == 0
 
 
+def test_few_links_are_stored_in_few_files(spark, tmp_path, monkeypatch):
+    """However many partitions a shuffle has, a small table of links gets a file per core at most."""
+    folders = count()
+    monkeypatch.setattr(common, "shared_folder", lambda _, label: f"{tmp_path}/{label}-{next(folders)}")
+    settings = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    rng = random.Random(4)
+    text = prose(rng, 300)
+    docs = docs_of(spark, [f"{text} {prose(rng, 2)}" for _ in range(120)])
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = simhash.near_duplicate_groups(docs).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r["component"] for r in found} == {0} and len({r["fp"] for r in found}) > 24
+    files = [len(list(d.glob("part-*"))) for d in tmp_path.glob("links-*")]
+    assert len(files) > 1 and max(files) <= spark.sparkContext.defaultParallelism
+
+
 def test_near_duplicates_of_odd_rows(spark, odd, empty):
     found = {r["doc_id"]: r for r in simhash.near_duplicate_groups(odd).collect()}
     assert [found[i]["component"] for i in (0, 1, 2)] == [0, 0, 0] and found[1]["fp"] == 0
